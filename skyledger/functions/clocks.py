@@ -26,8 +26,8 @@ def four_digit_clock(clock: Column) -> Column:
 def clock_hour(clock: Column) -> Column:
     """The hour, 0-23, of a clock, else null. ``2400`` gives 23, which keeps a flight on its date."""
     hhmm = to_integer(clock)
-    usual = F.when(clock.rlike(r"\A(?:[01][0-9]|2[0-3])[0-9]{2}\z"), F.substring(clock, 1, 2).try_cast("int"))
-    return usual.when(hhmm.between(0, END_OF_DAY), F.least((hhmm / 100).cast("int"), F.lit(23)))
+    usual = F.when(clock.rlike(r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"), F.substring(clock, 1, 2).try_cast("int"))
+    return usual.when(hhmm.between(0, 2359), (hhmm / 100).cast("int")).when(hhmm == END_OF_DAY, 23)
 
 
 def wall_clock_time(day: Column, hhmm: Column) -> Column:
