@@ -71,10 +71,11 @@ def approx_busiest_routes(flights: DataFrame, share: float = 0.002, error: float
     partial = routes.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(route, {capacity}) AS sketch"), F.count("*").alias("flights")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(flights) AS network_flights")
-    counted = merged.where("network_flights > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {candidates}))", "network_flights"
+    # Grouping by a constant gives no row for no flights, where a global merge of no sketches would fail.
+    merged = partial.groupBy(F.lit("network")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("flights").alias("network_flights")
     )
+    counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "network_flights")
     heavy = counted.where(F.col("count") >= F.col("network_flights") * (share - error / 2))
     return heavy.selectExpr(
         "int(substring_index(item, ':', 1)) AS origin_length",

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import zoneinfo
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import to_integer
@@ -38,12 +37,13 @@ def wall_clock_time(day: Column, hhmm: Column) -> Column:
 
 
 def known_zone(name: Column) -> Column:
-    """The name if it is an IANA time zone that the JVM also has rules for, else null."""
-    is_iana = F.array_contains(F.split(F.lit(_zone_names()), " "), name)
-    any_moment = F.try_make_timestamp_ltz(*map(F.lit, (2000, 1, 1, 0, 0, 0)), name)
-    return F.when(is_iana & any_moment.isNotNull(), name)
+    """The name if it is an IANA time zone, else null. Spark fails on a zone that it does not know."""
+    return F.when(F.array_contains(F.split(F.lit(_zone_names()), " "), name), name)
 
 
 @cache
 def _zone_names() -> str:
-    return " ".join(sorted(zoneinfo.available_timezones()))
+    """The JVM's zones, less those that are only Java's, plus three IANA names that it treats as offsets."""
+    java = SparkSession.active()._jvm.java
+    known = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    return " ".join(["EST", "HST", "MST", *sorted(name for name in known if not name.startswith("SystemV/"))])

@@ -102,6 +102,15 @@ class Table:
         kept = self.read(months).join(rows, list(key), "left_anti")
         return self.replace(kept.unionByName(rows))
 
+    def compact(self, months: Collection[str] | None = None) -> None:
+        """Rewrite the table, or some of its months, as one write, so that reading it opens fewer files."""
+        self.replace(self.read(months if self.spec.by_month else None))
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that later writes hide. They can be removed once no running job reads them."""
+        written = {folder for write in self._newest_writes() for folder in write.folders.values()}
+        return sorted(written.difference(self._current_folders(None)[0]))
+
     def _newest_writes(self) -> Iterator[_Write]:
         for folder in reversed(self._folders):
             for name, path in reversed(self._started_writes(folder)):
@@ -123,8 +132,8 @@ class Table:
             return literal_table(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*map(files.literal_path, paths))
 
-    def _open(self, months: Collection[str] | None) -> DataFrame:
-        """The adopted rows and the written folders of ``months``, less whatever was replaced since."""
+    def _current_folders(self, months: Collection[str] | None) -> tuple[list[str], set[str]]:
+        """The written folders of ``months`` that no later write hides, and all months ever replaced."""
         folders, replaced = [], set()
         for write in self._newest_writes():
             current = write.folders.keys() - replaced
@@ -133,6 +142,10 @@ class Table:
                 replaced |= current
             if _WHOLE_TABLE in replaced:
                 break
+        return folders, replaced
+
+    def _open(self, months: Collection[str] | None) -> DataFrame:
+        folders, replaced = self._current_folders(months)
         if _WHOLE_TABLE in replaced or not files.exists(self.spark, self._export):
             return self._scan(folders)
         adopted = self._scan([self._export])

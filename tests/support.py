@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.operators.flight_feed import with_departure_hour
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import TABLES
 from skyledger.specs import specification
 
@@ -126,3 +130,41 @@ def assert_meets_specification(result: DataFrame, sql_file: Path, folder: Path)
 
 def _comparable(row) -> tuple:
     return tuple(float(f"{value:.14g}") if isinstance(value, float) else value for value in row)
+
+
+@contextmanager
+def settings(spark, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def land(folder: Path, files: dict[str, str]) -> None:
+    """Write text files, given by their path within the folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_write(table_name: str) -> Iterator[None]:
+    """Within the block, any attempt to write the named table stops the job."""
+    write = Table._write
+
+    def failing(self, *args):
+        if self.spec.name == table_name:
+            raise Stopped(table_name)
+        return write(self, *args)
+
+    with mock.patch.object(Table, "_write", failing):
+        yield
