@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import exact_mean
 from skyledger.functions.clocks import END_OF_DAY
-from skyledger.functions.text import to_integer
+from skyledger.functions.text import parsed_once, to_integer
 from skyledger.operators.ordered_groups import MAX_GROUP_ROWS, OrderedGroups
 from skyledger.operators.tallies import LATE_MINUTES
 from skyledger.sources.warehouse import read_table
@@ -18,10 +18,13 @@ def _rotations(flights: DataFrame, columns: list[str], max_group_rows: int) -> O
 
     A real aircraft flies a handful of legs, but a placeholder tail number can stand for a whole fleet.
     """
-    flown = flights.where("NOT cancelled AND tail_number != ''").withColumn("hhmm", to_integer(F.col("scheduled_dep")))
-    keys, order, inbound = ["tail_number", "flight_date"], ["hhmm", "flight_id"], ["dest_airport", "arr_delay", "diverted"]
-    legs = flown.where(F.col("hhmm").between(0, END_OF_DAY)).select(*keys, *order, *inbound, "origin_airport", *columns)
-    return OrderedGroups.of(legs, keys, order, max_group_rows).with_previous("inbound", F.struct(*inbound))
+    keys, order = ["tail_number", "flight_date"], ["hhmm", "flight_id"]
+    inbound = ["dest_airport", "arr_delay", "diverted"]
+    flown = flights.where("NOT cancelled AND tail_number != ''")
+    timed = flown.withColumn("hhmm", parsed_once(to_integer(F.col("scheduled_dep"))))
+    legs = timed.where(F.col("hhmm").between(0, END_OF_DAY)).select(*keys, *order, *inbound, "origin_airport", *columns)
+    rotations = OrderedGroups.of(legs, keys, order, max_group_rows, sized_by=flown)
+    return rotations.with_previous("inbound", F.struct(*inbound))
 
 
 def aircraft_turnarounds(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:

@@ -2,7 +2,8 @@ WITH RECURSIVE routes AS (
     SELECT DISTINCT origin_airport AS a, dest_airport AS b
     FROM flights
     WHERE NOT cancelled AND NOT diverted AND origin_airport <> dest_airport
-        AND origin_airport IN (SELECT airport_code FROM airports) AND dest_airport IN (SELECT airport_code FROM airports)
+        AND origin_airport IN (SELECT airport_code FROM airports)
+        AND dest_airport IN (SELECT airport_code FROM airports)
 ), search (origin, hops, frontier, seen) AS (
     SELECT DISTINCT a, 0, [a], [a] FROM routes
     UNION ALL

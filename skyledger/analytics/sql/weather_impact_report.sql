@@ -10,10 +10,10 @@ SELECT
     label,
     count(*) AS total_flights,
     if(section = 'by_condition', count(*) FILTER (cancelled), NULL) AS cancelled,
-    if(section = 'by_condition', round((100 * count(*) FILTER (cancelled) / count(*))::DECIMAL(28, 10), 1)::DOUBLE, NULL)
-        AS cancel_pct,
-    if(section = 'by_condition', NULL, round((100 * count(*) FILTER (cancelled) / count(*))::DECIMAL(28, 10), 2)::DOUBLE)
-        AS cancel_rate,
+    CASE WHEN section = 'by_condition'
+        THEN round((100 * count(*) FILTER (cancelled) / count(*))::DECIMAL(28, 10), 1)::DOUBLE END AS cancel_pct,
+    CASE WHEN section <> 'by_condition'
+        THEN round((100 * count(*) FILTER (cancelled) / count(*))::DECIMAL(28, 10), 2)::DOUBLE END AS cancel_rate,
     round(avg(arr_delay)::DECIMAL(28, 10), 1)::DOUBLE AS avg_delay
 FROM labelled
 WHERE label IS NOT NULL

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import wall_clock_time
 from skyledger.functions.text import to_integer
 from skyledger.functions.weather import TEMPERATURE_BANDS, VISIBILITY_BANDS, WIND_BANDS, reading_conditions
-from skyledger.operators.hourly_weather import HOURLY_MEASURES, airport_zones, read_flights_and_weather, with_weather
+from skyledger.operators.hourly_weather import (
+    HOURLY_MEASURES,
+    airport_zones,
+    current_hourly_weather,
+    read_flights_and_weather,
+    with_weather,
+)
 from skyledger.operators.ordered_groups import MAX_GROUP_ROWS, OrderedGroups
 from skyledger.schemas import HOUR_KEY
 from skyledger.sources.scratch import materialize
-from skyledger.sources.warehouse import read_table, read_tables
+from skyledger.sources.warehouse import Warehouse, read_table, read_tables
 
 _LEG = ["flight_id", "flight_date", "origin_airport", "dest_airport", "dep_hour"]
 _READING = ["observation_time", "avg_temperature", "avg_wind_speed", "avg_visibility", "precipitation"]
-_MINUTES_PER_DAY = 24 * 60
+_BANDS = {"temp_range": TEMPERATURE_BANDS, "visibility_range": VISIBILITY_BANDS, "wind_range": WIND_BANDS}
+_PERIOD_DAYS = 16
 
 
 def _hour_lookup(hourly: DataFrame) -> DataFrame:
@@ -51,32 +60,36 @@ def weather_at_departure(
 ) -> DataFrame:
     """Each flight's scheduled departure in UTC and the origin's last reading that is recent enough.
 
-    Departures and readings are merged into one timeline per airport and UTC day, along which the last
-    reading is carried forward; no flight is paired with more than one reading. A reading from just
-    before midnight is placed on the next day's timeline too.
+    Departures and readings are merged into one timeline per airport and period of flight dates, along
+    which the last reading is carried forward, so no flight is paired with more than one reading. A
+    reading near the edge of a period is placed on the neighbouring timeline too.
     """
-    if not 0 <= max_age_minutes <= _MINUTES_PER_DAY:
-        raise ValueError("max_age_minutes must be between zero and one day")
     max_age = f"INTERVAL {max_age_minutes} MINUTES"
 
+    def period(day: str) -> str:
+        return f"floor(unix_date({day}) / {_PERIOD_DAYS})"
+
     local_time = wall_clock_time(F.col("flight_date"), F.col("hhmm"))
     timed = (
         flights.select("flight_id", "flight_date", "origin_airport", to_integer(F.col("scheduled_dep")).alias("hhmm"))
         .withColumnRenamed("origin_airport", "airport_code")
         .join(airport_zones(airports), "airport_code", "left")
         .withColumn("moment", F.convert_timezone(F.col("zone"), F.lit("UTC"), local_time))
-        .selectExpr("airport_code", "coalesce(date(moment), flight_date) AS day", "moment", "flight_id AS id")
+        .selectExpr("airport_code", f"{period('flight_date')} AS period", "moment", "flight_id AS id")
     )
+    # A local date is within a day of the UTC date, in any zone.
+    earliest = period("date(observation_time) - 1")
+    latest = period(f"date(observation_time) + {1 + math.ceil(max_age_minutes / (24 * 60))}")
     offered = readings.selectExpr(
         "airport_code",
-        f"explode(array_distinct(array(date(observation_time), date(observation_time + {max_age})))) AS day",
+        f"explode(sequence({earliest}, {latest})) AS period",
         "observation_time AS moment",
         "observation_id AS id",
         f"struct({', '.join(_READING)}) AS reading",
     )
     events = offered.unionByName(timed, allowMissingColumns=True).withColumn("is_flight", F.isnull("reading"))
 
-    timelines = OrderedGroups.of(events, ["airport_code", "day"], ["moment", "is_flight", "id"], max_group_rows)
+    timelines = OrderedGroups.of(events, ["airport_code", "period"], ["moment", "is_flight", "id"], max_group_rows)
     return (
         timelines.with_previous("latest", F.col("reading"))
         .rows.where("is_flight")
@@ -85,21 +98,16 @@ def weather_at_departure(
     )
 
 
-def band_weather(readings: DataFrame) -> DataFrame:
-    """Add each reading's temperature, visibility and wind band; a null measure has no band."""
-    return readings.withColumns(
-        {
-            "temp_range": TEMPERATURE_BANDS.label(F.col("avg_temperature")),
-            "visibility_range": VISIBILITY_BANDS.label(F.col("avg_visibility")),
-            "wind_range": WIND_BANDS.label(F.col("avg_wind_speed")),
-        }
-    )
+def band_weather(weather: DataFrame, temperature: str, visibility: str, wind_speed: str) -> DataFrame:
+    """Add the bands of the three named columns; a null measure has no band."""
+    measured = zip(_BANDS.items(), (temperature, visibility, wind_speed), strict=True)
+    return weather.withColumns({name: bands.label(F.col(column)) for (name, bands), column in measured})
 
 
-def label_weather_readings(readings: DataFrame, trust_zero_visibility: bool = False) -> DataFrame:
+def label_weather_readings(readings: DataFrame) -> DataFrame:
     """Each reading's condition label and its three bands."""
-    label = reading_conditions(trust_zero_visibility=trust_zero_visibility).alias("conditions")
-    return band_weather(readings).select("observation_id", label, "temp_range", "visibility_range", "wind_range")
+    banded = band_weather(readings, "avg_temperature", "avg_visibility", "avg_wind_speed")
+    return banded.select("observation_id", reading_conditions().alias("conditions"), *_BANDS)
 
 
 def query_join_origin_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +130,21 @@ def query_weather_at_departure(spark: SparkSession, root: str) -> DataFrame:
     return weather_at_departure(*read_tables(spark, root, "flights", "airports", "weather_observations"))
 
 
+def query_classify_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored reading's condition label, and what it would be if zero visibility counted as fog."""
+    return read_table(spark, root, "weather_observations").select(
+        "observation_id",
+        reading_conditions().alias("conditions"),
+        reading_conditions(trust_zero_visibility=True).alias("conditions_trusting_zero"),
+    )
+
+
+def query_band_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every airport and hour with the temperature, visibility and wind band that reports put it in."""
+    hourly = current_hourly_weather(Warehouse.open(spark, root))
+    return band_weather(hourly, "temperature", "visibility", "wind_speed").select(*HOUR_KEY, *_BANDS)
+
+
 def query_label_weather_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every stored reading with its condition and its temperature, visibility and wind bands."""
     return label_weather_readings(read_table(spark, root, "weather_observations"))

@@ -29,9 +29,10 @@ def feed_column_profile(feed: DataFrame) -> DataFrame:
     Cells are counted per distinct value first, so each value of a column is trimmed and parsed once.
     """
     fields = [name for name in feed.columns if name not in FILE_ORDER]
-    values = feed.unpivot("file_name", fields, "column_name", "text").groupBy("file_name", "column_name", "text").count()
-    value = present(F.col("text"))
-    described = values.withColumns({"value": value, "padded": trimmed(value) != value, "number": to_number(F.col("text"))})
+    cells = feed.unpivot("file_name", fields, "column_name", "text")
+    values = cells.groupBy(cells.columns).count().withColumn("value", present(F.col("text")))
+    value = F.col("value")
+    described = values.withColumns({"padded": trimmed(value) != value, "number": to_number(value)})
     return described.groupBy("file_name", "column_name").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("sum(if(value IS NULL, count, 0)) AS missing_count"),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import four_digit_clock
+from skyledger.operators.keys import narrowed_to
 from skyledger.operators.tallies import CANCELLATION_CODES, LATE_MINUTES
 from skyledger.schemas import DELAY_CAUSES, FLIGHT_KEY
-from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import read_table
 
 # Causes are reported in whole minutes, so their sum may miss the delay by this much.
@@ -45,12 +45,11 @@ def flight_key_conflicts(flights: DataFrame) -> DataFrame:
     what a unique constraint on the short key would refuse, which is nothing without a flight number.
     """
     short_key = [name for name in FLIGHT_KEY if name != "scheduled_dep"]
-    # Nearly every key is unique. Finding the others by hash first keeps the distinct counts off the
-    # whole table; a hash collision only lets a few more flights through to the exact grouping.
-    hashed = flights.withColumn("key_hash", F.xxhash64(*short_key))
-    shared = materialize(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    # Nearly every key is unique, so the distinct counts are taken only where one is not.
+    key_hash = F.xxhash64(*short_key)
+    shared = flights.groupBy(key_hash).count().where("count > 1").drop("count")
     groups = (
-        hashed.join(shared, "key_hash", "left_semi")
+        narrowed_to(flights, key_hash, shared)
         .groupBy(*short_key)
         .agg(
             F.min("flight_id").alias("first_flight_id"),

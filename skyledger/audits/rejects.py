@@ -73,7 +73,9 @@ def recoverable_rejects(rejects: DataFrame, airports: DataFrame, airport_feed: D
     reasons = _with_reasons(distinct_rejects(rejects.where(F.col("source") == FLIGHTS_SOURCE)))
     reasons = with_membership(reasons, "now_known", F.col("bad_value"), known)
     resolved = F.col("now_known") & F.col("reason").isin(UNKNOWN_ORIGIN, UNKNOWN_DEST)
-    rows = reasons.groupBy("file_name", "reject_id").agg(F.every(resolved).alias("wholly"), F.some(resolved).alias("partly"))
+    rows = reasons.groupBy("file_name", "reject_id").agg(
+        F.every(resolved).alias("wholly"), F.some(resolved).alias("partly")
+    )
     return rows.groupBy("file_name").agg(
         F.count("*").alias("rejected_rows"),
         F.expr("count_if(wholly) AS recoverable"),

@@ -5,7 +5,8 @@ WITH outcomes AS (
         WHEN observation_time IS NULL THEN 'bad_time'
         WHEN observation_time::DATE NOT IN (SELECT date_id FROM v_calendar) THEN 'no_flight_date'
         WHEN EXISTS (
-            FROM weather_observations w WHERE w.airport_code = m.airport_code AND w.observation_time = r.observation_time
+            FROM weather_observations w
+            WHERE w.airport_code = m.airport_code AND w.observation_time = r.observation_time
         ) THEN 'already_stored'
         WHEN reading_num > min(reading_num) OVER (PARTITION BY station, observation_time) THEN 'repeated'
         ELSE 'loaded'

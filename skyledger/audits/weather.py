@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import percent
 from skyledger.functions.dates import hour_number, hour_start
-from skyledger.operators.hourly_weather import DEPARTURE_HOUR_KEY, read_flights_and_weather, with_weather
+from skyledger.operators.hourly_weather import DEPARTURE_HOUR_KEY, read_flights_and_weather, with_hour, with_weather
 from skyledger.schemas import DATE, INT, struct
 from skyledger.sources.literals import literal_table
 from skyledger.sources.scratch import materialize
@@ -52,7 +52,7 @@ def station_outages(readings: DataFrame) -> DataFrame:
     the stretches of covered days that they span, so no grid of all expected hours is ever built.
     """
     reported = materialize(
-        readings.selectExpr("airport_code", "date(observation_time) AS day", "hour(observation_time) AS hour").distinct()
+        with_hour(readings).selectExpr("airport_code", "date(observation_time) AS day", "hour").distinct()
     )
     covered_days = list(_in_stretches(dates_in(reported, "day")))
     covered = literal_table(readings.sparkSession, _COVERED_DAYS, covered_days)

@@ -38,9 +38,9 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
-def year_month(day: Column | str) -> Column:
+def year_month(date_column: str) -> Column:
     """A date's month as ``yyyy-MM``."""
-    return F.concat_ws("-", F.lpad(F.year(day), 4, "0"), F.lpad(F.month(day), 2, "0"))
+    return F.substring(F.col(date_column).cast("string"), 1, 7)
 
 
 def calendar_attributes(day: Column) -> dict[str, Column]:

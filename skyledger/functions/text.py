@@ -24,7 +24,15 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def trimmed(text: Column) -> Column:
-    """The text without Unicode white space at either end."""
+    """The text without Unicode white space at either end.
+
+    Searching for 25 kinds of space is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(_stripped(text))
+
+
+def _stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
@@ -35,7 +43,7 @@ def present(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
 
 def to_string(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for a missing token, else the trimmed text, so that blanks give the empty string."""
-    return trimmed(present(text, missing))
+    return F.when(~text.isin(*missing), trimmed(text))
 
 
 def to_number(text: Column) -> Column:
@@ -44,7 +52,7 @@ def to_number(text: Column) -> Column:
     A bare cast would also accept ``inf``, ``NaN``, ``1d`` and hexadecimal. Nearly every value is a
     short unpadded number, which the first branch casts without trimming or an overflow check.
     """
-    value = trimmed(text).try_cast("double")
+    value = _stripped(text).try_cast("double")
     plain = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
     return plain.when(text.rlike(_ANY_NUMBER), F.when(F.abs(value) < math.inf, value))
 
@@ -66,10 +74,18 @@ def to_integer(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """The trimmed text if it is a real date written ``yyyy-MM-dd``, else null."""
-    bare = trimmed(text)
-    return F.when(bare.rlike(rf"\A{_ISO_DATE}\z"), bare.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_PADDING}{_ISO_DATE}{_PADDING}\z"), trimmed(text).try_cast("date"))
 
 
 def to_minute(text: Column) -> Column:
     """The text as a zoneless timestamp if it is exactly a real ``yyyy-MM-dd HH:mm``, else null."""
     return F.when(text.rlike(rf"\A{_ISO_DATE} [0-9]{{2}}:[0-9]{{2}}\z"), text.try_cast("timestamp_ntz"))
+
+
+def parsed_once(value: Column) -> Column:
+    """The value, for a new column that will be filtered or joined on.
+
+    Spark pushes a filter below the projection that defines its column and repeats the parsing in it,
+    once for each mention. It cannot push one below a generator, here of exactly one row.
+    """
+    return F.explode(F.array(value))

@@ -72,7 +72,7 @@ def fit(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineMod
 
 def score(model_folder: str, examples: DataFrame) -> DataFrame:
     """Add the saved model's ``probability`` to rows that have its feature columns."""
-    scored = PipelineModel.load(model_folder).transform(examples)
+    scored = PipelineModel.load(model_folder).transform(examples.hint("rebalance"))
     return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -100,7 +100,8 @@ def backtest(examples: DataFrame, label: str, features: Sequence[str], cutoff: d
     """
     is_past = F.col("flight_date") < cutoff
     fit(examples.where(is_past), label, features).save(f"{folder}/model")
-    scores = score(f"{folder}/model", examples.where(~is_past)).select("flight_id", label, "probability")
+    later = examples.where(~is_past).select("flight_id", label, *features)
+    scores = score(f"{folder}/model", later).select("flight_id", label, "probability")
     scores.write.parquet(f"{folder}/scores")
     written = examples.sparkSession.read.schema(scores.schema).parquet(f"{folder}/scores")
     quality = judge(written, label)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import DataType
 from skyledger.functions import text
 from skyledger.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING
 
-_LAST_STEP = {INT: text.as_integer, BOOLEAN: text.as_flag, DATE: text.to_date}
+_FROM_NUMBER = {INT: text.as_integer, BOOLEAN: text.as_flag}
 
 
 def map_columns(rows: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
@@ -34,7 +35,12 @@ def coerce_columns(
     What cannot be read becomes null, or false for a boolean; see :mod:`skyledger.functions.text`.
     """
     numbers = [name for name, kind in types.items() if kind in (DOUBLE, INT, BOOLEAN)]
-    strings = [name for name, kind in types.items() if kind == STRING]
-    typed = map_columns(raw, numbers, text.to_number)
-    typed = map_columns(typed, strings, lambda value: text.to_string(value, missing))
-    return typed.withColumns({name: _LAST_STEP[kind](F.col(name)) for name, kind in types.items() if kind in _LAST_STEP})
+    strings = {name: _string(name, tuple(missing)) for name, kind in types.items() if kind == STRING}
+    dates = {name: text.to_date(F.col(name)) for name, kind in types.items() if kind == DATE}
+    narrowed = {name: _FROM_NUMBER[kind](F.col(name)) for name, kind in types.items() if kind in _FROM_NUMBER}
+    return map_columns(raw.withColumns(strings | dates), numbers, text.to_number).withColumns(narrowed)
+
+
+@cache
+def _string(name: str, missing: tuple[str, ...]) -> Column:
+    return text.to_string(F.col(name), missing)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import calendar_attributes
-from skyledger.functions.text import to_date, to_integer, to_string
+from skyledger.functions.text import parsed_once, to_date, to_integer, to_string
 from skyledger.sources.landing import flight_file_rows
 from skyledger.sources.warehouse import read_table, read_tables
 
@@ -37,8 +37,7 @@ def new_carriers(feed: DataFrame, stored: DataFrame, names: DataFrame) -> DataFr
 def feed_dates(feed: DataFrame) -> DataFrame:
     """The distinct valid dates of all flight files, as ``date_id``. Each spelling is parsed once."""
     spellings = flight_file_rows(feed).select("flightdate").distinct()
-    dates = spellings.select(F.explode(F.array(to_date(F.col("flightdate")))).alias("date_id"))
-    return dates.dropna().distinct()
+    return spellings.select(parsed_once(to_date(F.col("flightdate"))).alias("date_id")).dropna().distinct()
 
 
 def flown_dates(flights: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
 
-_STEPS_PER_PLAN = 8
+# How many steps are chained in one plan before their result is written down and checked.
+_STEPS_PER_PLAN = 10
+_HOPS_PER_PLAN = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,28 +56,44 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     per word, so a pass moves a row per edge and word rather than per edge and target. The nodes are
     numbered in one task: they must be a dimension, such as airports.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
+    edges = materialize(edges.select("src", "dst"))
     number = F.row_number().over(Window.orderBy("node")) - 1
-    targets = materialize(edges.selectExpr("dst AS node").distinct().withColumn("number", number))
-
-    frontier = targets.selectExpr("node", "number div 64 AS word", "shiftleft(1L, number % 64) AS bits", "0 AS hops")
-    levels = []
-    while not levels or not frontier.isEmpty():
-        levels.append(frontier)
-        offered = edges.join(frontier, F.col("dst") == F.col("node")).selectExpr("src", "word", "bits", "0L")
-        known = reduce(DataFrame.union, levels).selectExpr("node", "word", "0L AS offered", "bits AS known")
-        fresh = known.union(offered).groupBy("node", "word").agg(F.expr("bit_or(offered) & ~bit_or(known) AS bits"))
-        frontier = materialize(fresh.where("bits != 0").withColumn("hops", F.lit(len(levels))))
-
-    # For a word with more than its sign bit set, bits ^ (bits - 1) marks everything up to its lowest bit.
+    nodes = materialize(_nodes(edges).withColumn("number", number))
+    links = edges.selectExpr("src", "dst", "false AS is_loop").union(nodes.selectExpr("node", "node", "true"))
+
+    state = nodes.selectExpr("node", "number div 64 AS word", "shiftleft(1L, number % 64) AS known", "known AS at0")
+    levels, hops = [], 0
+    while not levels or not state.where(f"at{hops} != 0").isEmpty():
+        state, first = state.select("node", "word", "known", f"at{hops}"), hops + 1
+        for hops in range(first, first + _HOPS_PER_PLAN):
+            state = _one_hop_further(links, state, hops)
+        state = materialize(state)
+        by_distance = ", ".join(f"{distance}, at{distance}" for distance in range(first, hops + 1))
+        levels.append(state.selectExpr("node", "word", f"explode(map({by_distance})) AS (hops, bits)"))
+
+    # Unless only the sign bit is set, bits ^ (bits - 1) marks everything up to the lowest set bit.
     lowest_bit = F.expr("if(shiftleft(bits, 1) = 0, 63, bit_count(bits ^ (bits - 1)) - 1)")
     counts = (
         reduce(DataFrame.union, levels)
-        .where("hops > 0")
+        .where("bits != 0")
         .groupBy("node", "hops")
         .agg(F.sum(F.bit_count("bits")).alias("reached"), F.min(F.col("word") * 64 + lowest_bit).alias("number"))
     )
-    return counts.join(targets.withColumnRenamed("node", "first_reached"), "number").drop("number")
+    return counts.join(nodes.withColumnRenamed("node", "first_reached"), "number").drop("number")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+
+
+def _one_hop_further(links: DataFrame, state: DataFrame, hops: int) -> DataFrame:
+    """Add ``at<hops>``: what a node's neighbours reached last and it has not. Its loop brings its own row along."""
+    last = f"at{hops - 1}"
+    carried = [f"bit_or(if(is_loop, {name}, 0)) AS {name}" for name in state.columns if name.startswith("at")]
+    known = f"bit_or(if(is_loop, known, {last})) AS known"
+    reached = f"bit_or({last}) & ~bit_or(if(is_loop, known, 0)) AS at{hops}"
+    offered = links.join(state, F.expr(f"dst = node AND (is_loop OR {last} != 0)"))
+    return offered.groupBy(F.expr("src AS node"), "word").agg(*map(F.expr, [known, *carried, reached]))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -87,18 +105,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ``tolerance`` is spent on that and half on the final scaling to a sum of one.
     """
     outflow = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outflow")))
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct().join(outflow, "src", "left")
+    nodes = _nodes(edges).toDF("src").join(outflow, "src", "left")
     # A loop that passes nothing keeps every node, and its previous score, in the result of each step.
     loops = nodes.selectExpr("src", "src AS dst", "0D AS share", "outflow IS NOT NULL AS passes_on")
     flows = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow", "NULL")
     links = materialize(loops.union(flows))
 
-    size = links.where("passes_on IS NOT NULL").count()
     scores = links.where("passes_on IS NOT NULL").selectExpr("src", "1D AS score")
+    size = scores.count()
     base, total = 1 - damping, size
     while size:
+        scores = scores.withColumn("base", F.lit(base))
         for _ in range(_STEPS_PER_PLAN):
-            scores = _pass_scores(links, scores, base)
+            scores = _pass_scores(links, scores)
         scores = materialize(scores)
         movement, total, passed = scores.selectExpr(
             "max(abs(score - previous))", "sum(score)", "sum(if(passes_on, score, 0))"
@@ -109,10 +128,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return scores.select(F.col("src").alias("node"), F.try_divide("score", F.lit(total)).alias("score"))
 
 
-def _pass_scores(links: DataFrame, scores: DataFrame, base: float) -> DataFrame:
-    received = links.join(scores.select("src", "score"), "src").groupBy(F.expr("dst AS src"))
+def _pass_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
+    received = scores.select("src", "score", "base").join(links, "src").groupBy(F.expr("dst AS src"))
     return received.agg(
-        F.expr(f"{base!r}D + sum(score * share) AS score"),
+        F.expr("max(base) AS base"),
+        F.expr("max(base) + sum(score * share) AS score"),
         F.expr("max(if(passes_on IS NOT NULL, score, NULL)) AS previous"),
         F.expr("any(passes_on) AS passes_on"),
     )

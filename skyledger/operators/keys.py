@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import materialize
+
 _IDENTITY = ["_identity_hash", "_identity"]
 
 
@@ -49,6 +51,15 @@ def rows_to_insert(
     return firsts.join(taken, _IDENTITY, "left_anti").drop(*_IDENTITY)
 
 
+def narrowed_to(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame) -> DataFrame:
+    """The rows whose ``key_hash`` is wanted: a first pass that spares an exact step most of a wide table.
+
+    While the distinct ``wanted_hashes`` are few enough to broadcast, the table is filtered as it is
+    scanned. A hash collision only lets a few more rows through.
+    """
+    return rows.join(materialize(wanted_hashes.toDF("_wanted")), key_hash == F.col("_wanted"), "left_semi")
+
+
 def merge(stored: DataFrame, changes: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
     """The table after an upsert. A matched row takes only the ``update`` columns from ``changes``.
 

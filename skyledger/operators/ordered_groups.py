@@ -31,14 +31,25 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_group_rows: int = MAX_GROUP_ROWS,
+        sized_by: DataFrame | None = None,
     ) -> OrderedGroups:
-        """Find the groups that approach ``max_group_rows`` and slice them. This runs a job."""
+        """Find the groups that approach ``max_group_rows`` and slice them.
+
+        This scans the keys of the rows, or of ``sized_by``, a superset of them that is cheaper to compute.
+        """
         # Group sizes are estimated from probes. They decide only how the work is divided.
         share = min(1.0, _PROBES_PER_FULL_GROUP / max_group_rows)
-        sizes = rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+        probes = (rows if sized_by is None else sized_by).select(*keys).sample(share, seed=0)
+        sizes = probes.groupBy(*keys).agg((F.count("*") / share).alias("_size"))
         hot = sizes.where(F.col("_size") > max_group_rows / 2)
         hot_rows = hot.agg(F.sum("_size")).first()[0]
+        # Sorting by a hash first separates the groups by one number instead of by their keys.
+        rows = rows.withColumn("_group", F.xxhash64(*keys))
         if not hot_rows:
             return cls(rows, keys, order)
 
@@ -72,7 +83,8 @@ class OrderedGroups:
         return replace(self, rows=rows)
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *(["_slice"] if self.sliced else [])).orderBy(*self.order)
+        group = ["_group", *self.keys]
+        return Window.partitionBy([*group, "_slice"] if self.sliced else group).orderBy(*self.order)
 
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         """Add ``_carry``: ``carry`` over the ``_summary`` of each earlier slice of the same group."""

@@ -21,5 +21,6 @@ WITH observations (check_id, check_name, observed) AS (VALUES
     ))
 )
 SELECT check_id, check_name, observed::DOUBLE AS observed,
-    CASE WHEN check_id = 7 THEN observed < 5 WHEN check_id IN (4, 5, 6) THEN observed = 0 ELSE observed > 0 END AS passed
+    CASE WHEN check_id = 7 THEN observed < 5
+        WHEN check_id IN (4, 5, 6) THEN observed = 0 ELSE observed > 0 END AS passed
 FROM observations

@@ -28,6 +28,10 @@ class Rule:
     strictly_between: tuple[float, float] | None = None
     one_of: tuple[float, ...] | None = None
 
+    @property
+    def is_numeric(self) -> bool:
+        return bool(self.between or self.strictly_between or self.one_of)
+
 
 # The limits of plausible values: delays and air time in minutes, weather in °F, mph, miles and inches.
 DELAY_RANGE = (-150, 5000)
@@ -65,10 +69,10 @@ WEATHER_RANGES = {
 
 def rule_failures(raw: DataFrame, ids: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
     """One row per failing text cell: ``ids``, ``column_name``, ``check_name`` and ``failure_value``."""
-    numeric = [name for name, rule in rules.items() if rule.between or rule.strictly_between or rule.one_of]
-    copied = raw.withColumns({_number_of(name): F.col(name) for name in numeric})
-    parsed = map_columns(copied, [_number_of(name) for name in numeric], text.to_number)
-    return _failures(parsed, ids, [_check(name, rule) for name, rule in rules.items()])
+    numbers = {_number_of(name): F.col(name) for name, rule in rules.items() if rule.is_numeric}
+    parsed = map_columns(raw.withColumns(numbers), list(numbers), text.to_number)
+    failures = _failures(parsed, ids, {name: _broken_check(name, rule) for name, rule in rules.items()})
+    return failures.withColumn("failure_value", text.present(F.col("failure_value")))
 
 
 def _number_of(name: str) -> str:
@@ -76,35 +80,32 @@ def _number_of(name: str) -> str:
 
 
 @cache
-def _check(name: str, rule: Rule) -> Column:
-    """The first check that a cell breaks, as a failure record; null if it breaks none."""
-    value, number = text.present(F.col(name)), F.col(_number_of(name))
-
-    def failure(check_name: str) -> Column:
-        return _failure(name, check_name, value)
-
-    check = F.when(value.isNull(), failure("not_null") if rule.required else None)
+def _broken_check(name: str, rule: Rule) -> Column:
+    """The name of the first check that a cell breaks; null if it breaks none."""
+    number = F.col(_number_of(name))
+    check = F.when(text.present(F.col(name)).isNull(), F.lit("not_null" if rule.required else None).cast("string"))
     if rule.length:
-        check = check.when(~F.length(name).between(*rule.length), failure("length"))
-    if rule.between or rule.strictly_between or rule.one_of:
-        check = check.when(number.isNull(), failure("not_number"))
+        check = check.when(~F.length(name).between(*rule.length), "length")
+    if rule.is_numeric:
+        check = check.when(number.isNull(), "not_number")
     if rule.between:
-        check = check.when(~number.between(*rule.between), failure("range"))
+        check = check.when(~number.between(*rule.between), "range")
     if rule.strictly_between:
         low, high = rule.strictly_between
-        check = check.when((number <= low) | (number >= high), failure("range"))
+        check = check.when((number <= low) | (number >= high), "range")
     if rule.one_of:
-        check = check.when(~number.isin(*rule.one_of), failure("membership"))
+        check = check.when(~number.isin(*rule.one_of), "membership")
     return check
 
 
-def _failure(name: str, check_name: str, value: Column) -> Column:
-    return F.struct(F.lit(name).alias("column_name"), F.lit(check_name).alias("check_name"), value.alias("failure_value"))
-
-
-def _failures(rows: DataFrame, ids: Sequence[str], checks: Sequence[Column]) -> DataFrame:
-    outcomes = rows.select(*ids, F.explode(F.array(*checks)).alias("failure"))
-    return outcomes.where("failure IS NOT NULL").select(*ids, "failure.*")
+def _failures(rows: DataFrame, ids: Sequence[str], broken_checks: Mapping[str, Column]) -> DataFrame:
+    outcomes = rows.select("*", F.posexplode(F.array(*broken_checks.values())).alias("_column", "check_name"))
+    return outcomes.where("check_name IS NOT NULL").select(
+        *ids,
+        F.get(F.lit(list(broken_checks)), "_column").alias("column_name"),
+        "check_name",
+        F.get(F.array(*broken_checks), "_column").alias("failure_value"),
+    )
 
 
 def validate_flights(feed: DataFrame) -> DataFrame:
@@ -119,13 +120,12 @@ def validate_airports(offered: DataFrame) -> DataFrame:
 
 def impossible_weather(readings: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The typed measures outside :data:`WEATHER_RANGES`. Measures that the rows lack are not checked."""
-    checks = [_range_check(name) for name in WEATHER_RANGES if name in readings.columns]
-    return _failures(readings, ids, checks)
+    return _failures(readings, ids, {name: _broken_range(name) for name in WEATHER_RANGES if name in readings.columns})
 
 
 @cache
-def _range_check(name: str) -> Column:
-    return F.when(~F.col(name).between(*WEATHER_RANGES[name]), _failure(name, "range", F.col(name)))
+def _broken_range(name: str) -> Column:
+    return F.when(~F.col(name).between(*WEATHER_RANGES[name]), "range")
 
 
 def validate_weather(feed: DataFrame, stored: DataFrame) -> DataFrame:

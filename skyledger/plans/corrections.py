@@ -10,8 +10,8 @@ from skyledger.functions.dates import timestamp, utc_now
 from skyledger.functions.text import to_date
 from skyledger.operators.dimensions import feed_dates, flown_dates
 from skyledger.operators.flight_feed import FILE_ORDER, conform_flights
-from skyledger.operators.keys import keep_first
-from skyledger.schemas import BIGINT, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, TIMESTAMP, struct
+from skyledger.operators.keys import keep_first, narrowed_to
+from skyledger.schemas import BIGINT, CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, TIMESTAMP, struct
 from skyledger.sources.landing import flight_file_rows
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import TableSpec, dates_in, months_of
@@ -41,12 +41,14 @@ def corrected_flights(flights: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Every column outside the key is replaced, even by null. A key that holds a null matches nothing.
     """
-    keyed = flights.select(F.struct("*").alias("old"), *FLIGHT_KEY)
-    matched = keyed.withColumn("scheduled_dep", four_digit_clock(F.col("scheduled_dep"))).join(corrections, FLIGHT_KEY)
-    changed = matched.where(" OR ".join(f"NOT old.{name} <=> {name}" for name in _CORRECTABLE))
+    stored_key = [four_digit_clock(F.col(name)) if name in CLOCK_COLUMNS else F.col(name) for name in FLIGHT_KEY]
+    candidates = narrowed_to(flights, F.xxhash64(*stored_key), corrections.select(F.xxhash64(*FLIGHT_KEY)))
+    new = corrections.toDF(*(f"new_{name}" for name in corrections.columns))
+    same_key = [value == F.col(f"new_{name}") for name, value in zip(FLIGHT_KEY, stored_key, strict=True)]
+    changed = candidates.join(new, same_key).where(" OR ".join(f"NOT {name} <=> new_{name}" for name in _CORRECTABLE))
     return changed.selectExpr(
-        *(name if name in _CORRECTABLE else f"old.{name}" for name in flights.columns),
-        *(f"old.{name} AS old_{name}" for name in OUTCOMES),
+        *(f"new_{name} AS {name}" if name in _CORRECTABLE else name for name in flights.columns),
+        *(f"{name} AS old_{name}" for name in OUTCOMES),
     )
 
 
@@ -63,7 +65,8 @@ def apply_flight_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame
     with scratch_scope(warehouse.spark):
         stored = flights.read_dates(dates_in(feed_dates(feed), "date_id"))
         # Most of a feed is new flights on new dates, which need not be typed or sorted here.
-        resent = feed.join(materialize(flown_dates(stored)), to_date(F.col("flightdate")) == F.col("date_id"), "left_semi")
+        on_stored_date = to_date(F.col("flightdate")) == F.col("date_id")
+        resent = feed.join(materialize(flown_dates(stored)), on_stored_date, "left_semi")
         corrected = materialize(corrected_flights(stored, materialize(latest_deliveries(resent))))
 
         # The log goes first. An entry that equals a flight's latest one is from a run that then stopped.
@@ -71,7 +74,7 @@ def apply_flight_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame
         entries = outcome_changes(corrected).subtract(logged).withColumn("corrected_at", timestamp(utc_now()))
         written = change_log.append(entries)
         if months := months_of(dates_in(corrected, "flight_date")):
-            flights.upsert(corrected.select(*FLIGHTS.names), ["flight_id"], months)
+            flights.upsert(corrected.select(*FLIGHTS.names), ["flight_id"], months, rebalance=False)
     return written
 
 

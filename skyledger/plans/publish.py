@@ -28,7 +28,7 @@ def publish_flights(warehouse: Warehouse, months: Collection[str] | None = None)
     A month that is published again is replaced as a whole. The other months are not touched.
     """
     flights = warehouse.table("flights").read(months)
-    return warehouse.table(PUBLISHED_FLIGHTS).replace(with_uniform_clocks(flights))
+    return warehouse.table(PUBLISHED_FLIGHTS).replace(with_uniform_clocks(flights), rebalance=False)
 
 
 def monthly_totals(published: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH documents AS (
     SELECT origin, count(*) AS routes_total,
-        list(struct_pack(destination, first_date, total_flights, avg_delay) ORDER BY total_flights DESC, destination)[:20]
-            AS listed
+        list(struct_pack(destination, first_date, total_flights, avg_delay)
+            ORDER BY total_flights DESC, destination)[:20] AS listed
     FROM v_routes
     GROUP BY origin
 )

@@ -12,8 +12,15 @@ SETTINGS = {
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column more than doubles the time to build a plan.
+    # Loads, streams and graph passes run many similar plans; these keep their compiled code reusable.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM does not compile longer methods; beyond this Spark splits the generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Both describe plans for debugging, at a cost that rivals running a small one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

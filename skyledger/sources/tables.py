@@ -51,9 +51,10 @@ class TableSpec:
 
 
 class _Write(NamedTuple):
+    number: int
+    path: str
     replaces: bool
     label: str | None
-    folders: dict[str, str]
 
 
 class Table:
@@ -84,48 +85,60 @@ class Table:
         A ``label`` makes the call repeatable: if a write with that label is complete, its rows are
         returned and nothing is added.
         """
-        if label is not None:
-            for write in self._newest_writes():
-                if write.label == label:
-                    return self._scan(write.folders.values())
-        return self._write(rows, "append" if label is None else f"append-{label}")
+        if label is None:
+            return self._write(rows, "append")
+        done = next(self._newest_writes(label), None)
+        return self._scan(self._data_folders(done.path).values()) if done else self._write(rows, f"append-{label}")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the months that occur in the rows, or all of an unpartitioned table; return them."""
-        return self._write(rows, "replace")
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Replace the months that occur in the rows, or all of an unpartitioned table; return them.
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None) -> DataFrame:
+        Rows that come straight from a table in monthly order can do without the ``rebalance`` shuffle.
+        """
+        return self._write(rows, "replace", rebalance)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Replace the stored rows that have a key of ``rows`` and add the rest.
 
         ``months`` must cover the rows. Only those months are rewritten, and they are returned whole.
         """
-        kept = self.read(months).join(rows, list(key), "left_anti")
-        return self.replace(kept.unionByName(rows))
+        kept = self.read(months).join(rows.select(*key), list(key), "left_anti")
+        return self.replace(kept.unionByName(rows.to(self.spec.schema)), rebalance)
 
     def compact(self, months: Collection[str] | None = None) -> None:
         """Rewrite the table, or some of its months, as one write, so that reading it opens fewer files."""
         self.replace(self.read(months if self.spec.by_month else None))
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that later writes hide. They can be removed once no running job reads them."""
-        written = {folder for write in self._newest_writes() for folder in write.folders.values()}
-        return sorted(written.difference(self._current_folders(None)[0]))
+        """The folders that later writes hide. They can be removed once no running job reads them."""
+        current, superseded = set(self._current_folders(None)[0]), []
+        for write in self._newest_writes():
+            folders = set(self._data_folders(write.path).values())
+            superseded += sorted(folders - current) if folders & current else [write.path]
+        return superseded
 
-    def _newest_writes(self) -> Iterator[_Write]:
+    def _newest_writes(self, label: str | None = None) -> Iterator[_Write]:
+        """The complete writes, or those with a label, from the latest to the first."""
         for folder in reversed(self._folders):
-            for name, path in reversed(self._started_writes(folder)):
-                if files.exists(self.spark, f"{path}/_SUCCESS"):
-                    yield _Write(name["kind"] == "replace", name["label"], self._data_folders(path))
+            for write in reversed(self._started_writes(folder)):
+                if label in (None, write.label) and files.exists(self.spark, f"{write.path}/_SUCCESS"):
+                    yield write
 
-    def _started_writes(self, folder: str) -> list[tuple[re.Match[str], str]]:
+    def _started_writes(self, folder: str) -> list[_Write]:
         entries = files.list_folder(self.spark, folder) if files.exists(self.spark, folder) else []
-        writes = [(name, entry.path) for entry in entries if (name := _WRITE_NAME.fullmatch(entry.name))]
-        return sorted(writes, key=lambda write: int(write[0]["number"]))
+        return sorted(
+            _Write(int(name["number"]), entry.path, name["kind"] == "replace", name["label"])
+            for entry in entries
+            if (name := _WRITE_NAME.fullmatch(entry.name))
+        )
 
     def _data_folders(self, write_folder: str) -> dict[str, str]:
         if not self.spec.by_month:
             return {_WHOLE_TABLE: write_folder}
-        return {month.name.partition("=")[2]: month.path for month in files.list_folder(self.spark, write_folder)}
+        months = files.list_folder(self.spark, write_folder)
+        return {month.name.partition("=")[2]: month.path for month in months}
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -136,8 +149,9 @@ class Table:
         """The written folders of ``months`` that no later write hides, and all months ever replaced."""
         folders, replaced = [], set()
         for write in self._newest_writes():
-            current = write.folders.keys() - replaced
-            folders += [write.folders[month] for month in sorted(current) if months is None or month in months]
+            written = self._data_folders(write.path)
+            current = written.keys() - replaced
+            folders += [written[month] for month in sorted(current) if months is None or month in months]
             if write.replaces:
                 replaced |= current
             if _WHOLE_TABLE in replaced:
@@ -155,23 +169,24 @@ class Table:
             adopted = adopted.withColumns(self.spec.backfill())
         return adopted.unionByName(self._scan(folders)) if folders else adopted
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, rebalance: bool = True) -> DataFrame:
         started = self._started_writes(self._folders[-1])
-        number = int(started[-1][0]["number"]) + 1 if started else 1
+        number = started[-1].number + 1 if started else 1
         folder = f"{self._folders[-1]}/write={number:06d}-{kind}"
-        rows = rows.to(self.spec.schema)
-        # Rebalancing merges small partitions and splits large ones, so a hot month is not one task.
-        if by_month := self.spec.by_month:
+        rows, by_month = rows.to(self.spec.schema), self.spec.by_month
+        folder_columns = [by_month.folder_column] if by_month else []
+        if by_month:
             rows = rows.withColumn(by_month.folder_column, year_month(by_month.date_column))
-            rows = rows.hint("rebalance", by_month.folder_column)
+        if rebalance:
+            # This merges small partitions and splits large ones, so a hot month is not left to one task.
+            rows = rows.hint("rebalance", *folder_columns)
+        if by_month:
             rows = rows.sortWithinPartitions(by_month.folder_column, by_month.date_column)
-        else:
-            rows = rows.hint("rebalance")
         if serial := self.spec.serial:
             fresh = F.monotonically_increasing_id() + (self._highest_serial() + 1)
             rows = rows.withColumn(serial, F.coalesce(serial, fresh))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=by_month and by_month.folder_column)
+        writer.parquet(folder, partitionBy=folder_columns)
         return self._scan(self._data_folders(folder).values())
 
     def _highest_serial(self) -> int:
@@ -179,8 +194,9 @@ class Table:
         highest = F.max(self.spec.serial)
         recent: list[str] = []
         for write in self._newest_writes():
-            recent += write.folders.values()
-            if write.folders and not write.replaces:
+            written = self._data_folders(write.path)
+            recent += written.values()
+            if written and not write.replaces:
                 if (found := self._scan(recent).agg(highest).first()[0]) is not None:
                     return found
                 break

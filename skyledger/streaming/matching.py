@@ -61,10 +61,12 @@ def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     reduced = batch.where(is_flight).unionByName(hours, allowMissingColumns=True)
     written = arrivals.append(reduced.withColumn("batch_id", F.lit(batch_id)), label)
 
-    known = arrivals.read_dates(dates_in(written, "observation_date")).withColumn("is_new", F.col("batch_id") == batch_id)
+    known = arrivals.read_dates(dates_in(written, "observation_date"))
+    known = known.withColumn("is_new", F.col("batch_id") == batch_id)
     # New flights take every reading so far; earlier flights take only the new readings.
     for_new_flights = F.explode(F.expr("if(is_new, array(true, false), array(true))"))
-    weather = known.where(~is_flight).withColumn("is_new", for_new_flights).groupBy(*HOUR_KEY, "is_new").agg(*_combined())
+    offered = known.where(~is_flight).withColumn("is_new", for_new_flights)
+    weather = offered.groupBy(*HOUR_KEY, "is_new").agg(*_combined())
     waiting = known.where(is_flight).select(*HOUR_KEY, "is_new", "flight_id")
     warehouse.table(MATCHES).append(waiting.join(materialize(weather), [*HOUR_KEY, "is_new"]), label)
 

@@ -66,9 +66,10 @@ def raise_storm_alerts(
     """Log one alert per airport and day, in the batch where its weather cancellations reach ``threshold``."""
     days = departures(flights.where(is_weather_cancellation())).groupBy(*AIRPORT_DAY)
     # A stream cannot count distinct values; the set holds no more than the number of carriers.
-    counts = days.agg(F.count("*").alias("weather_cancelled"), F.size(F.collect_set("carrier_code")).alias("carriers_hit"))
-    hits = counts.where(F.col("weather_cancelled") >= threshold)
-    return start(hits, partial(record_hits, warehouse), warehouse, STORM_ALERTS.name, interval, "update", STATE_PARTITIONS)
+    counts = days.agg(F.count("*").alias("weather_cancelled"), F.collect_set("carrier_code").alias("carriers"))
+    hits = counts.where(F.col("weather_cancelled") >= threshold).withColumn("carriers_hit", F.size("carriers"))
+    on_batch = partial(record_hits, warehouse)
+    return start(hits, on_batch, warehouse, STORM_ALERTS.name, interval, "update", STATE_PARTITIONS)
 
 
 def record_hits(warehouse: Warehouse, changed_hits: DataFrame, _batch_id: int) -> None:

@@ -49,7 +49,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         return [{name: draw.choice(options) for name, options in choices.items()} for _ in range(count)]
 
     flags = [False, False, False, True]
-    moments = [datetime.combine(day, time(hour, minute)) for day in DATES for hour in (0, 1, 2, 5, 6, 7, 9, 14, 23) for minute in (0, 5, 53)]
+    of_day = [time(hour, minute) for hour in (0, 1, 2, 5, 6, 7, 9, 14, 23) for minute in (0, 5, 53)]
+    moments = [datetime.combine(day, clock) for day in DATES for clock in of_day]
     times = [None, "", "M", "2025-02-30 10:53", "2024-01-16 24:00", "2024-01-16 9:53", " 2024-01-16 09:53"]
     times += [f"{moment:%Y-%m-%d %H:%M}" for moment in moments[::7]]
     times += ["2025-01-31 23:59", "2025-02-01 00:00", "2025-02-01 00:30", "2025-04-30 23:59", "2025-05-01 00:00"]
@@ -78,7 +79,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         | dict.fromkeys(["origin", "dest"], codes)
         | {
             "file_name": FILES,
-            "flightdate": [None, "2025-02-30", "2025-2-1", "4/7/2025", " 2025-02-01\t", *["2024-01-16", "2025-02-01"] * 6],
+            "flightdate": [None, "2025-02-30", "2025-2-1", "4/7/2025", " 2025-02-01\t"]
+            + ["2024-01-16", "2025-02-01"] * 6,
             "reporting_airline": [None, " ", "NA", " Q0", "N7", "N8", *CARRIERS, *["Q0"] * 8],
             "flight_number_reporting_airline": [None, "1", "1.9", "12", "1.2e1", "0", "50A", "99999999999"],
         },
@@ -94,9 +96,10 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         precipitation=[None, None, 0.0, 0.0, 0.01, 0.1, 0.11, -0.01],
         snow_depth=[None, 0.0, 2.0],
     )
-    reasons = ["Unknown origin airport: NEW", "Unknown dest airport: ZQH", "Unknown dest airport: NEW ", "Unknown date: a: b"]
-    reasons += ["", "no separator", "Unknown carrier: ", "Unknown carrier: NEW"]
-    headers = [list(FLIGHT_FIELDS), [name.upper() for name in reversed([*FLIGHT_FIELDS, "remarks"])], ["Origin", "Dest"]]
+    reasons = ["Unknown origin airport: NEW", "Unknown dest airport: ZQH", "Unknown dest airport: NEW "]
+    reasons += ["Unknown date: a: b", "", "no separator", "Unknown carrier: ", "Unknown carrier: NEW"]
+    backwards = [name.upper() for name in reversed([*FLIGHT_FIELDS, "remarks"])]
+    headers = [list(FLIGHT_FIELDS), backwards, ["Origin", "Dest"]]
     finished = {"completed_at": datetime(2025, 1, 2)}
 
     return {
@@ -110,7 +113,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         "weather_observations": readings,
         "weather_feed": some(
             600,
-            **dict.fromkeys(WEATHER_FIELDS, NUMBERS) | {"station": ["KZQH", "KXKV", "KNEW", "kzqh", " KZQH"], "valid": times},
+            **dict.fromkeys(WEATHER_FIELDS, NUMBERS)
+            | {"station": ["KZQH", "KXKV", "KNEW", "kzqh", " KZQH"], "valid": times},
         ),
         "airports": [
             {"airport_code": code, "airport_name": name, "city": city, "timezone": zone}
@@ -125,7 +129,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"line_num": 2 * position, "line": line}
             for position, line in enumerate(
                 [
-                    '1,"New ""North"", Side",\\N,"Land","NEW","KNEW",90,-180.5,12.9,-5,"A",\\N,"airport","list",surplus',
+                    '1,"New ""North"", Side",\\N,"Land","NEW","KNEW",90,-180.5,12.9,-5,"A",\\N,"field","list",surplus',
                     '2,"Second","Town","Land","NEW",,1,2,3',
                     "",
                     "   ",

@@ -102,7 +102,7 @@ def values(frame: DataFrame, column: str) -> list:
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:

@@ -46,9 +46,10 @@ def ask(spark, root):
 
 
 def test_a_carrier_without_a_mean_delay_ranks_first_by_delay(ask):
+    scorecard = ("carrier_code", "carrier_name", "total_flights", "avg_delay", "cancel_rate", "on_time_pct")
     assert ask(documents.carrier_performance, "delay") == [
-        {"carrier_code": "CC", "carrier_name": "CC Air", "total_flights": 5, "avg_delay": None, "cancel_rate": 100, "on_time_pct": 0},
-        {"carrier_code": "AA", "carrier_name": "AA Air", "total_flights": 3, "avg_delay": 15, "cancel_rate": 0, "on_time_pct": 33.3},
+        dict(zip(scorecard, ("CC", "CC Air", 5, None, 100, 0), strict=True)),
+        dict(zip(scorecard, ("AA", "AA Air", 3, 15, 0, 33.3), strict=True)),
     ]
     assert ask(documents.carrier_performance, "on_time")[0]["carrier_code"] == "AA"
     assert ask(documents.carrier_performance, "nonsense") == ask(documents.carrier_performance, "flights")
@@ -115,13 +116,20 @@ def test_cascade_events(ask):
     ]
     event = ask(documents.cascade_events, "2025-01-06")
     assert [airport["airport_code"] for airport in event["airports"]] == ["AAA"]
-    assert [(hour["airport_code"], hour["hour"]) for hour in event["hourly_weather"]] == [("AAA", "2025-01-06 09:00:00")]
-    assert ask(documents.cascade_events, "2024-01-09") == {"flight_date": "2024-01-09", "airports": [], "hourly_weather": []}
+    assert [(row["airport_code"], row["hour"]) for row in event["hourly_weather"]] == [("AAA", "2025-01-06 09:00:00")]
+    calm_day = ask(documents.cascade_events, "2024-01-09")
+    assert calm_day == {"flight_date": "2024-01-09", "airports": [], "hourly_weather": []}
 
 
 def test_airports(ask):
     profile = ask(documents.airport_info, "aaa")
-    assert profile["stats"] == {"departures": 7, "arrivals": 1, "avg_dep_delay": 1, "avg_arr_delay": 30, "cancel_rate": 62.5}
+    assert profile["stats"] == {
+        "departures": 7,
+        "arrivals": 1,
+        "avg_dep_delay": 1,
+        "avg_arr_delay": 30,
+        "cancel_rate": 62.5,
+    }
     assert profile["top_carriers"][0] == {"carrier_code": "CC", "carrier_name": "CC Air", "flights": 5}
     assert set(ask(documents.airport_info, "jfk")["stats"].values()) == {None}
     assert [airport["flight_count"] for airport in ask(documents.airport_info)] == [7, 1, 0]
@@ -131,7 +139,14 @@ def test_airports(ask):
 
 def test_system_health(ask):
     assert ask(documents.system_health) == {
-        "tables": {"flights": 8, "carriers": 2, "airports": 3, "date_dim": 2, "weather_observations": 2, "weather_hourly": 2},
+        "tables": {
+            "flights": 8,
+            "carriers": 2,
+            "airports": 3,
+            "date_dim": 2,
+            "weather_observations": 2,
+            "weather_hourly": 2,
+        },
         "date_range": {"min_date": "2024-01-09", "max_date": "2025-01-06"},
     }
 

@@ -24,7 +24,8 @@ def test_percentiles_are_real_delays_of_nearly_the_right_rank(spark, export):
     groups = fetch(
         export,
         """SELECT scope, code, list(arr_delay) FROM (
-               SELECT unnest(['all', 'carrier', 'origin']) scope, unnest(['*', carrier_code, origin_airport]) code, arr_delay
+               SELECT unnest(['all', 'carrier', 'origin']) AS scope,
+                   unnest(['*', carrier_code, origin_airport]) AS code, arr_delay
                FROM flights WHERE arr_delay IS NOT NULL) GROUP BY ALL""",
     )
     estimates = {row[:2]: row for row in sketches.query_approx_delay_percentiles(spark, str(export)).collect()}
@@ -43,9 +44,11 @@ def test_distinct_counts_are_within_five_percent(spark, export):
         export,
         """SELECT carrier_code, coalesce(month, '*'), count(*), count(DISTINCT nullif(tail_number, '')),
                count(DISTINCT (origin_airport, dest_airport))
-           FROM (SELECT *, strftime(flight_date, '%Y-%m') AS month FROM flights) GROUP BY carrier_code, ROLLUP (month)""",
+           FROM (SELECT *, strftime(flight_date, '%Y-%m') AS month FROM flights)
+           GROUP BY carrier_code, ROLLUP (month)""",
     )
-    for estimate, truth in zip(rows(sketches.query_approx_distinct_traffic(spark, str(export))), sorted(exact), strict=True):
+    estimates = rows(sketches.query_approx_distinct_traffic(spark, str(export)))
+    for estimate, truth in zip(estimates, sorted(exact), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
@@ -128,8 +131,8 @@ def test_regressions_without_a_unique_fit_or_without_variation(spark):
         weather = {name: draw.randint(1, 99) / 10 for name in ("avg_temperature", "avg_wind_speed", "avg_visibility")}
         rain = {"DRY": 0.1, "TIED": weather["avg_temperature"] + weather["avg_visibility"], "FLAT": draw.random()}
         for airport, precipitation in rain.items():
-            moment = datetime(2025, 1, 6, hour)
-            readings.append({"airport_code": airport, "observation_time": moment, "precipitation": precipitation, **weather})
+            reading = {"airport_code": airport, "observation_time": datetime(2025, 1, 6, hour)}
+            readings.append(reading | weather | {"precipitation": precipitation})
             leg = {"origin_airport": airport, "scheduled_dep": f"{hour}00"}
             flights += [leg | {"dep_delay": 0.3 if airport == "FLAT" else draw.randint(0, 60)} for _ in range(3)]
     fits = weather_regression.weather_delay_regression(
@@ -177,14 +180,14 @@ def test_models_rank_held_out_flights_and_are_calibrated(spark, data_dir, tmp_pa
 
 
 def test_a_scored_flights_outcome_does_not_move_its_probability(spark, tmp_path):
-    past = [{"flight_date": date(2024, 5, 1), "carrier_code": code, "arr_delay_15": code == "LL"} for code in ("LL", "AA")]
+    past = [{"flight_date": date(2024, 5, 1), "carrier_code": it, "arr_delay_15": it == "LL"} for it in ("LL", "AA")]
     unseen = {"carrier_code": "NEW", "origin_airport": "NEW", "scheduled_dep": None}
     flights = table(spark, "flights", {"carrier_code": "LL"}, unseen, {}, *past * 50)
     hourly = hourly_weather(table(spark, "weather_observations", {}))
     flipped = flights.withColumn("arr_delay_15", F.col("arr_delay_15") | (F.col("flight_id") < 3))
 
     scores, same_scores = (
-        rows(flight_risk.predict_late_arrivals(variant, hourly, str(tmp_path / name)).scores, "flight_id", "probability")
+        rows(flight_risk.predict_late_arrivals(variant, hourly, str(tmp_path / name)).scores.drop("arr_delay_15"))
         for name, variant in (("as flown", flights), ("flipped", flipped))
     )
     assert scores == same_scores
@@ -193,7 +196,8 @@ def test_a_scored_flights_outcome_does_not_move_its_probability(spark, tmp_path)
 
 def test_a_model_without_training_flights_knows_nothing(spark, tmp_path):
     hourly = hourly_weather(table(spark, "weather_observations", {}))
-    result = flight_risk.predict_weather_cancellations(table(spark, "flights", {}, {"scheduled_dep": "x"}), hourly, str(tmp_path))
+    flights = table(spark, "flights", {}, {"scheduled_dep": "x"})
+    result = flight_risk.predict_weather_cancellations(flights, hourly, str(tmp_path))
     assert rows(result.scores) == [(0, False, 0.5)]
     assert result.quality == classifier.Quality(1, 0, 0.5, None)
 
@@ -209,7 +213,7 @@ def test_a_planted_storm_cost_is_recovered_and_shared_between_storms(spark):
         *({"origin_airport": code, "dest_airport": "ZZZ", "arr_delay": 50} for code in ("FAIR", "FOUL", "APART")),
     ]
     snow = {"airport_code": "FOUL", "avg_temperature": 20, "precipitation": 0.2}
-    readings = [{"airport_code": "FAIR"}, *(snow | {"observation_time": datetime(2025, 1, 6, hour)} for hour in range(3))]
+    readings = [{"airport_code": "FAIR"}, *(snow | {"observation_time": datetime(2025, 1, 6, at)} for at in range(3))]
     costs = storm_cost.storm_knock_on_cost(
         table(spark, "flights", *flights), hourly_weather(table(spark, "weather_observations", *readings))
     )

@@ -18,21 +18,26 @@ def results(spark, function, cases: dict, kind=STRING) -> dict:
     """What the function gives for each key of ``cases``; a tuple key holds several arguments."""
     inputs = [case if isinstance(case, tuple) else (case,) for case in cases]
     frame = literal_table(spark, struct(**{f"x{i}": kind for i in range(len(inputs[0]))}), inputs)
-    return dict(zip(cases, (row[0] for row in frame.select(function(*map(F.col, frame.columns))).collect()), strict=True))
+    outputs = frame.select(function(*map(F.col, frame.columns))).collect()
+    return {case: output for case, (output,) in zip(cases, outputs, strict=True)}
 
 
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.to_string, {" N1 ": "N1", "": None, " ": "", "NA": None, " NA": "NA", "na": "na", "\tx\xa0": "x", "é": "é"}),
+        (text.to_string, {" N1 ": "N1", " ": "", "\tx\xa0": "x", "é": "é"}),
+        (text.to_string, {"": None, "NA": None, " NA": "NA", "na": "na"}),
         (text.to_number, {"123.0": 123, "-1.9": -1.9, "+4": 4, ".5": 0.5, "7.": 7, "1.2e1": 12, " 3\xa0": 3, "3\n": 3}),
-        (text.to_number, dict.fromkeys([None, "", ".", "-", "NaN", "inf", "1e999", "1d", "0x1p3", "1,204", "M", "\x011"])),
+        (text.to_number, dict.fromkeys([None, "", ".", "-", "1,204", "M"])),
+        (text.to_number, dict.fromkeys(["NaN", "inf", "1e999", "1d", "0x1p3", "\x011"])),
         (text.to_integer, {"123.0": 123, "-1.9": -1, "2147483647.9": 2147483647, "2147483648": None, "abc": None}),
         (text.to_date, {" 2024-02-29\t": date(2024, 2, 29), "2025-02-29": None, "2025-1-6": None, "0000-01-01": None}),
         (text.to_minute, {"2024-03-10 02:30": datetime(2024, 3, 10, 2, 30), "2025-01-06 24:00": None}),
-        (text.to_minute, dict.fromkeys(["2025-01-06 05:53:00", "2025-01-06 5:53", "2025-01-06 05:53\n", "2025-02-30 10:53"])),
+        (text.to_minute, dict.fromkeys(["2025-01-06 05:53:00", "2025-01-06 5:53"])),
+        (text.to_minute, dict.fromkeys(["2025-01-06 05:53\n", "2025-02-30 10:53"])),
         (clocks.four_digit_clock, {"905.0": "0905", "5": "0005", "9999": "9999", "10000": "10000", "0905h": "0905h"}),
-        (clocks.clock_hour, {"0005": 0, "905.0": 9, "0975": 9, "2359": 23, "2375": None, "2400": 23, "2500": None, None: None}),
+        (clocks.clock_hour, {"0005": 0, "905.0": 9, "0975": 9, "2359": 23, "2400": 23}),
+        (clocks.clock_hour, dict.fromkeys([None, "2375", "2500"])),
         (clocks.known_zone, {"Europe/Oslo": "Europe/Oslo", "\\N": None, "+05:00": None, "PST": None, "Factory": None}),
     ],
 )
@@ -92,7 +97,8 @@ def test_calendar_attributes(spark):
 def test_exact_mean_agrees_with_decimal_arithmetic(spark):
     draw = random.Random(7)
     groups = [[Decimal(draw.randint(-700, 700)) / 20 for _ in range(draw.randint(1, 6))] for _ in range(3000)]
-    frame = literal_table(spark, struct(id=INT, x=DOUBLE), [(i, float(x)) for i, group in enumerate(groups) for x in group])
+    records = [(i, float(x)) for i, group in enumerate(groups) for x in group]
+    frame = literal_table(spark, struct(id=INT, x=DOUBLE), records)
     expected = {i: float((sum(it) / len(it)).quantize(Decimal("0.1"), ROUND_HALF_UP)) for i, it in enumerate(groups)}
     assert dict(frame.repartition(5).groupBy("id").agg(arithmetic.exact_mean(F.col("x"))).collect()) == expected
 

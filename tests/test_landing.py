@@ -82,7 +82,8 @@ def test_the_airport_list_offers_the_first_line_of_each_usable_code(landing, tmp
 
 
 def test_readings_are_numbered_in_file_order(landing, tmp_path):
-    land(tmp_path / "weather", {"b.csv": "valid,station\nt3,KBBB\n", "a.csv": "station,valid,tmpf\nKAAA,t1,M\nKAAA,t2, 5\n"})
+    land(tmp_path / "weather", {"b.csv": "valid,station\nt3,KBBB\n"})
+    land(tmp_path / "weather", {"a.csv": "station,valid,tmpf\nKAAA,t1,M\nKAAA,t2, 5\n"})
     assert rows(landing.weather_feed(), "reading_num", "station", "valid", "tmpf") == [
         (0, "KAAA", "t1", "M"),
         (1, "KAAA", "t2", " 5"),

@@ -59,15 +59,17 @@ def test_a_refused_row_lists_all_its_reasons(spark):
 
 
 def test_delay_limits_are_inclusive_and_air_time_limits_exclusive(spark):
-    records = [{"arrdelay": delay} for delay in ("-150", "5000", "-151", "5001")] + [{"airtime": "0"}, {"airtime": "1500"}]
-    assert values(validate_flights(table(spark, "flight_feed", *records)), "failure_value") == ["-151", "0", "1500", "5001"]
+    delays = [{"arrdelay": delay} for delay in ("-150", "5000", "-151", "5001")]
+    feed = table(spark, "flight_feed", *delays, {"airtime": "0"}, {"airtime": "1500"})
+    assert values(validate_flights(feed), "failure_value") == ["-151", "0", "1500", "5001"]
 
 
 def test_pages_visit_every_row_exactly_once(spark):
     records = [(identifier % 4, identifier) for identifier in range(11)]
     frame, expected = numbers(spark, "score id", records), sorted(records, key=lambda row: (-row[0], row[1]))
 
-    by_offset = [row for at in (0, 4, 8, 12) for row in rows(page_by_offset(frame, [F.desc("score"), "id"], at, 4, "all"))]
+    pages = [page_by_offset(frame, [F.desc("score"), "id"], offset, 4, "all") for offset in (0, 4, 8, 12)]
+    by_offset = [row for page in pages for row in rows(page)]
     assert by_offset == [(position, *row, 11) for position, row in enumerate(expected, start=1)]
 
     seen, keys = [], [SortKey("score", descending=True), SortKey("id")]

@@ -62,14 +62,16 @@ def test_flight_files_load_once_across_layouts_parts_and_a_replay(spark, stocked
     land(folder, dict.fromkeys(["done.csv", "airports.csv", "weather/w.csv"], HEADER + unnumbered))
     ingest.ingest_flight_files(landing, stocked).awaitTermination()
 
-    land(folder, {"a.csv/part-1": HEADER + unnumbered + "2025-01-06,NW,1,AAA,BBB,0900\n", "b.csv": "Dest,Origin\nAAA,XXX\n"})
+    land(folder, {"a.csv/part-1": HEADER + unnumbered + "2025-01-06,NW,1,AAA,BBB,0900\n"})
+    land(folder, {"b.csv": "Dest,Origin\nAAA,XXX\n"})
     run_with_a_failure(lambda: ingest.ingest_flight_files(landing, stocked), "load_runs")
 
     assert rows(stocked.read("flights"), "source_file", "source_row") == [("a.csv", 0), ("a.csv", 1), ("a.csv", 2)]
     assert values(stocked.read("carriers"), "carrier_code") == ["AA", "NW"]
     assert values(stocked.read("date_dim"), "date_id") == [DAY]
     assert values(stocked.read("rejected_records"), "raw_data") == ["nan,nan,XXX,AAA"]
-    assert rows(stocked.read("load_runs"), *FileCount._fields) == [("a.csv", 4, 4, 0), ("b.csv", 1, 0, 1), ("done.csv", 1, 1, 0)]
+    ledger = rows(stocked.read("load_runs"), *FileCount._fields)
+    assert ledger == [("a.csv", 4, 4, 0), ("b.csv", 1, 0, 1), ("done.csv", 1, 1, 0)]
 
 
 def test_a_file_wider_than_the_declared_schema_stops_the_stream(spark, stocked, tmp_path):
