@@ -43,7 +43,8 @@ def sections() -> dict[str, Section]:
 
 
 def _hourly_tallies(flights: DataFrame) -> DataFrame:
-    tallies = tally(flights, *DEPARTURE_HOUR_KEY)
+    # An hour that no reading has. For a null, the join would add a filter that reads every clock again.
+    tallies = tally(flights.fillna({"dep_hour": -1}), *DEPARTURE_HOUR_KEY)
     return tallies.withColumnsRenamed(dict(zip(DEPARTURE_HOUR_KEY, HOUR_KEY, strict=True)))
 
 

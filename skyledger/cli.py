@@ -17,6 +17,7 @@ from skyledger.documents import DOCUMENTS
 from skyledger.models import flight_risk
 from skyledger.operators.hourly_weather import current_hourly_weather
 from skyledger.plans.corrections import apply_flight_corrections
+from skyledger.plans.flights import reload_quarantined
 from skyledger.plans.publish import export_json, monthly_totals, publish_flights
 from skyledger.plans.refresh import refresh_warehouse, stage_feeds
 from skyledger.session import build_session
@@ -71,6 +72,12 @@ def _correct(args: argparse.Namespace) -> None:
     log.info("The outcome of %d flights changed", changes.count())
 
 
+def _reload(args: argparse.Namespace) -> None:
+    """Load the quarantined rows of the landed files whose airports and carrier are known by now."""
+    recovered = reload_quarantined(_existing(args), _landing(args).flight_feed())
+    log.info("%d flights were recovered", recovered.count())
+
+
 def _check(args: argparse.Namespace) -> None:
     """Run the quality checks."""
     enforce_quality(_existing(args))
@@ -152,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_stage, landing)
     command(_ingest, landing, interval)
     command(_correct, landing)
+    command(_reload, landing)
     command(_check)
     command(_publish, months)
     command(_compact, months).add_argument("table", choices=TABLES)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,16 +15,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.schemas import BIGINT, DOUBLE, struct
+from skyledger.sources.literals import literal_table
 from skyledger.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 _HASH_BUCKETS = 2**15
 _MAX_PASSES = 40
+_ROWS_PER_TASK = 100_000
 # Every category is shrunk toward "no effect" by a prior of this precision, which matters less the more
 # flights the category has.
 _PRIOR_PRECISION = 10.0
 
+_QUALITY = struct(flights=BIGINT, observed_share=DOUBLE, mean_probability=DOUBLE, area_under_roc=DOUBLE)
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -56,18 +62,19 @@ def fit(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineMod
     prior = spark.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS weight")
     with scratch_scope(spark):
         training = materialize(cells.unionByName(prior, allowMissingColumns=True))
+        combinations, flights = training.agg(F.count("*"), F.sum("weight")).first()
         hasher = FeatureHasher(
             inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS
         )
         regression = LogisticRegression(
             weightCol="weight",
             family="binomial",
-            regParam=_PRIOR_PRECISION / training.agg(F.sum("weight")).first()[0],
+            regParam=_PRIOR_PRECISION / flights,
             standardization=False,
             maxIter=_MAX_PASSES,
             tol=1e-4,
         )
-        return Pipeline(stages=[hasher, regression]).fit(training)
+        return Pipeline(stages=[hasher, regression]).fit(training.coalesce(math.ceil(combinations / _ROWS_PER_TASK)))
 
 
 def score(model_folder: str, examples: DataFrame) -> DataFrame:
@@ -96,14 +103,15 @@ def judge(scores: DataFrame, label: str) -> Quality:
 def backtest(examples: DataFrame, label: str, features: Sequence[str], cutoff: date, folder: str) -> Backtest:
     """Fit on the flights before ``cutoff`` and score the others with the model as saved.
 
-    The model goes to ``<folder>/model`` and the scores to ``<folder>/scores``; neither may exist yet.
+    The folder gets the ``model``, the ``scores`` and their ``quality``; none of them may exist yet.
     """
-    is_past = F.col("flight_date") < cutoff
+    spark, is_past = examples.sparkSession, F.col("flight_date") < cutoff
     fit(examples.where(is_past), label, features).save(f"{folder}/model")
     later = examples.where(~is_past).select("flight_id", label, *features)
     scores = score(f"{folder}/model", later).select("flight_id", label, "probability")
     scores.write.parquet(f"{folder}/scores")
-    written = examples.sparkSession.read.schema(scores.schema).parquet(f"{folder}/scores")
+    written = spark.read.schema(scores.schema).parquet(f"{folder}/scores")
     quality = judge(written, label)
+    literal_table(spark, _QUALITY, [astuple(quality)]).write.json(f"{folder}/quality")
     log.info("Model of %s, judged on the flights from %s: %s", label, cutoff, quality)
     return Backtest(written, quality)

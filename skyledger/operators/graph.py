@@ -24,16 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").where("high != low")
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return materialize(links.groupBy("high").agg(F.min("low")).toDF(node, "lowest"))
+    return links.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    # The root of a large component is the low end of most links; a written side lets that key be split.
+    moved = links.join(materialize(_lowest_neighbours(links, "low")), "low", "left")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 

@@ -128,6 +128,12 @@ def _broken_range(name: str) -> Column:
     return F.when(~F.col(name).between(*WEATHER_RANGES[name]), "range")
 
 
+def validate_observations(observations: DataFrame) -> DataFrame:
+    """``column_name`` and ``check_name`` of each failure among the observations that a load is about to store."""
+    codes = rule_failures(observations, [], {"airport_code": Rule(length=AIRPORT_CODE_LENGTH)})
+    return impossible_weather(observations, []).drop("failure_value").union(codes.drop("failure_value"))
+
+
 def validate_weather(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Impossible values in raw (``dataset`` 'feed') and in stored readings, by ``record_id``."""
     parts = [

@@ -20,7 +20,7 @@ class Entry(NamedTuple):
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The JVM ``FileSystem`` that holds a path, and the path as a JVM ``Path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

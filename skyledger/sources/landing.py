@@ -63,7 +63,7 @@ class Landing:
         """The lines of the airport list: ``line_num`` from 0, blank lines included, and ``line``."""
         path = files.literal_path(f"{self.folder}/{AIRPORT_FILE}")
         lines = text_files.with_split(self.spark.read.options(**text_files.STRICT_READ).text(path))
-        numbered = text_files.number_rows(lines, self.folder).rows
+        numbered = text_files.number_rows(lines, self.folder, headered=False).rows
         return numbered.selectExpr("row_position AS line_num", "value AS line")
 
     def flight_feed(self, skip: Collection[str] = (), fields: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
@@ -79,14 +79,14 @@ class Landing:
     def stream_flight_cells(self, max_columns: int, files_per_batch: int) -> DataFrame:
         """The landed CSV files as a stream of positional cells, for :meth:`bind_flight_cells`."""
         reader = self.spark.readStream.schema(text_files.cell_schema(max_columns))
-        reader.options(**text_files.HEADERED_CSV, multiLine=self.multiline, maxFilesPerTrigger=files_per_batch)
+        reader.options(**text_files.CSV_OPTIONS, multiLine=self.multiline, maxFilesPerTrigger=files_per_batch)
         return text_files.with_split(reader.csv(f"{files.literal_path(self.folder)}/*{_CSV_SUFFIX}"))
 
     def bind_flight_cells(
         self, cells: DataFrame, rows_before: Mapping[str, int] | None = None, fields: Sequence[str] = FLIGHT_FIELDS
     ) -> DataFrame:
         """Turn a batch of scanned cells into flight feed rows."""
-        scan = text_files.number_rows(cells, self.folder, rows_before)
+        scan = text_files.number_rows(cells, self.folder, rows_before=rows_before)
         rows = text_files.bind_by_header(scan, self._numbered(fields))
         declared = F.col(self.row_number_field).try_cast("long") if self.row_number_field else F.lit(None)
         row_num = F.coalesce(declared, "row_position").alias("row_num")
