@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import hour_number
 from skyledger.functions.weather import LOW_VISIBILITY_MILES, TEMPERATURE_BANDS, VISIBILITY_BANDS, WIND_BANDS
-from skyledger.operators.hourly_weather import DEPARTURE_HOUR_KEY, read_flights_and_weather, with_weather
+from skyledger.operators.hourly_weather import (
+    DEPARTURE_HOUR_KEY,
+    local_hourly_weather,
+    read_flights_and_weather,
+    with_weather,
+)
 from skyledger.operators.ordered_groups import run_id
 from skyledger.operators.tallies import add_up, measures, tally
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.warehouse import read_tables
 
 
 class Section(NamedTuple):
@@ -135,6 +141,12 @@ def query_weather_impact_report(spark: SparkSession, root: str, condition: str |
     return weather_impact_report(*read_flights_and_weather(spark, root), condition)
 
 
+def query_weather_impact_local_time(spark: SparkSession, root: str) -> DataFrame:
+    """The four weather impact sections for the whole network, with readings shifted to local time."""
+    flights, readings, airports = read_tables(spark, root, "flights", "weather_observations", "airports")
+    return weather_impact_report(flights, local_hourly_weather(readings, airports), per_airport=False)
+
+
 def query_impact_origin_vs_dest(spark: SparkSession, root: str) -> DataFrame:
     """Flights with poor visibility at the origin, at the destination, at both or at neither."""
     return impact_origin_vs_dest(*read_flights_and_weather(spark, root))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clocks import four_digit_clock
 from skyledger.functions.dates import timestamp, utc_now
 from skyledger.functions.text import to_date
 from skyledger.operators.dimensions import feed_dates, flown_dates
-from skyledger.operators.flight_feed import FILE_ORDER, conform_flights
+from skyledger.operators.flight_feed import FILE_ORDER, conform_flights, uniform_key
 from skyledger.operators.keys import keep_first, narrowed_to
-from skyledger.schemas import BIGINT, CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, TIMESTAMP, struct
+from skyledger.schemas import BIGINT, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, TIMESTAMP, struct
 from skyledger.sources.landing import flight_file_rows
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import TableSpec, dates_in, months_of
@@ -41,10 +40,9 @@ def corrected_flights(flights: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Every column outside the key is replaced, even by null. A key that holds a null matches nothing.
     """
-    stored_key = [four_digit_clock(F.col(name)) if name in CLOCK_COLUMNS else F.col(name) for name in FLIGHT_KEY]
-    candidates = narrowed_to(flights, F.xxhash64(*stored_key), corrections.select(F.xxhash64(*FLIGHT_KEY)))
+    candidates = narrowed_to(flights, F.xxhash64(*uniform_key()), corrections.select(F.xxhash64(*FLIGHT_KEY)))
     new = corrections.toDF(*(f"new_{name}" for name in corrections.columns))
-    same_key = [value == F.col(f"new_{name}") for name, value in zip(FLIGHT_KEY, stored_key, strict=True)]
+    same_key = [value == F.col(f"new_{name}") for name, value in zip(FLIGHT_KEY, uniform_key(), strict=True)]
     changed = candidates.join(new, same_key).where(" OR ".join(f"NOT {name} <=> new_{name}" for name in _CORRECTABLE))
     return changed.selectExpr(
         *(f"new_{name} AS {name}" if name in _CORRECTABLE else name for name in flights.columns),

@@ -27,6 +27,7 @@ from skyledger.sources import files
 from skyledger.sources.literals import literal_table
 
 _WRITE_NAME = re.compile(r"write=(?P<number>\d+)-(?P<kind>append|replace)(?:-(?P<label>.+))?")
+_MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
 _WHOLE_TABLE = ""
 
 
@@ -72,19 +73,23 @@ class Table:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some ``yyyy-MM`` months; none if the table does not exist."""
+        if malformed := [month for month in months or () if not _MONTH.fullmatch(month)]:
+            raise ValueError(f"Months must be written yyyy-MM: {malformed}")
         rows = self._open(months)
         return rows if months is None else rows.where(_is_in_months(self.spec.by_month.date_column, months))
 
     def read_dates(self, dates: Collection[date], column: str | None = None) -> DataFrame:
         """The current rows of some dates, going by the table's date column or by a timestamp ``column``."""
-        return self._open(months_of(dates)).where(_is_on_dates(column or self.spec.by_month.date_column, dates))
+        return self._open(months_of(dates)).where(is_on_dates(column or self.spec.by_month.date_column, dates))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add the rows and return them as written. Columns that they lack are null.
+        """Add the rows, under new ids, and return them as written. Columns that they lack are null.
 
         A ``label`` makes the call repeatable: if a write with that label is complete, its rows are
         returned and nothing is added.
         """
+        if self.spec.serial:
+            rows = rows.drop(self.spec.serial)
         if label is None:
             return self._write(rows, "append")
         done = next(self._newest_writes(label), None)
@@ -213,7 +218,13 @@ def dates_in(rows: DataFrame, column: str) -> list[date]:
     return [row[0] for row in rows.select(column).distinct().collect() if row[0] is not None]
 
 
-def _is_on_dates(column: str, dates: Collection[date]) -> Column:
+def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
+    """The number of rows on each of the :func:`dates_in` a column."""
+    return {day: count for day, count in rows.groupBy(column).count().collect() if day is not None}
+
+
+def is_on_dates(column: str, dates: Collection[date]) -> Column:
+    """Whether a date or timestamp column falls on one of the dates, in a form that scans can use to skip."""
     if not dates:
         return F.lit(False)
     days = [f"DATE '{day}'" for day in sorted(dates)]

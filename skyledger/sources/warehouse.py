@@ -72,6 +72,14 @@ class Warehouse:
         """The warehouse with a fresh sandbox, to see what a job would do. No data is copied."""
         return cls.open(spark, root, sandbox=new_folder(spark))
 
+    def original(self) -> Warehouse:
+        """The warehouse without anything that was written to its sandbox."""
+        return Warehouse(self.spark, self._roots[0])
+
+    def sandbox(self) -> Warehouse:
+        """Only what was written to the sandbox."""
+        return Warehouse(self.spark, self._roots[-1])
+
     def table(self, table: str | TableSpec) -> Table:
         """A core table by name, or a job's own table by its spec."""
         return Table(self.spark, TABLES[table] if isinstance(table, str) else table, self._roots)
