@@ -58,25 +58,20 @@ def station_outages(readings: DataFrame) -> DataFrame:
     covered = literal_table(readings.sparkSession, _COVERED_DAYS, covered_days)
     last_stretch = max((stretch for _, stretch, _, _ in covered_days), default=0)
 
-    # An airport has at most one row per hour, so the calendar bounds its window.
-    reports = reported.join(covered, "day").withColumn("at", hour_number("day", F.col("hour")))
-    in_order = Window.partitionBy("airport_code").orderBy("at")
-    neighbours = reports.withColumns(
-        {
-            "is_first": F.lag("at").over(in_order).isNull(),
-            "next_at": F.lead("at").over(in_order),
-            "next_stretch": F.lead("stretch", default=last_stretch).over(in_order),
-        }
+    reports = reported.join(covered, "day").select(
+        "airport_code", "stretch", hour_number("day", F.col("hour")).alias("at")
     )
-    # A gap follows a report, and one precedes the first. A null bound is open.
-    gaps = neighbours.where("is_first OR NOT next_at <=> at + 1").selectExpr(
-        "airport_code",
-        "stack(2, true, at + 1, next_at, stretch, next_stretch, is_first, NULL, at, 0, stretch)"
-        " AS (is_gap, gap_start, gap_end, from_stretch, to_stretch)",
+    # A gap runs from one report to the next. It is open (null) after the last report and, thanks to a
+    # marker that sorts first, before the first. The calendar bounds each airport's window.
+    markers = reported.selectExpr("airport_code", "0 AS stretch", "NULL AS at").distinct()
+    in_order = Window.partitionBy("airport_code").orderBy("at")
+    following = {"next_at": F.lead("at"), "next_stretch": F.lead("stretch", default=last_stretch)}
+    gaps = reports.union(markers).withColumns({name: value.over(in_order) for name, value in following.items()})
+    pieces = gaps.where("coalesce(next_at > at + 1, true)").withColumn(
+        "stretch", F.explode(F.sequence("stretch", "next_stretch"))
     )
-    pieces = gaps.where("is_gap").withColumn("stretch", F.explode(F.sequence("from_stretch", "to_stretch")))
-    start = F.greatest("gap_start", hour_number("first_day", F.lit(0)))
-    end = F.least("gap_end", hour_number("last_day", F.lit(24)))
+    start = F.greatest(F.col("at") + 1, hour_number("first_day", F.lit(0)))
+    end = F.least("next_at", hour_number("last_day", F.lit(24)))
     return (
         pieces.join(covered.where("day = first_day"), "stretch")
         .where(end > start)

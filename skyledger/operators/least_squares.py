@@ -26,7 +26,7 @@ def fit_per_group(points: DataFrame, key: str, predictors: Sequence[str]) -> Dat
     y = len(predictors)
     fitted = _centred_moments(materialize(points), key, names)
     fitted = fitted.withColumns({f"variation{i}": F.col(_moment(i, i)) for i in range(y + 1)})
-    fitted = fitted.withColumn("is_unique", F.lit(True))
+    fitted = fitted.withColumn("is_unique", F.col("points") > len(predictors))
     for pivot in range(y):
         fitted = _sweep(fitted, pivot, len(names))
 
@@ -56,7 +56,8 @@ def _centred_moments(points: DataFrame, key: str, names: Sequence[str]) -> DataF
         for i, j in combinations_with_replacement(range(y + 1), 2)
     ]
     centres = materialize(points.groupBy(key).agg(*means))
-    return points.join(centres, key).groupBy(*centres.columns).agg(F.sum("weight").alias("observations"), *moments)
+    groups = points.join(centres, key).groupBy(*centres.columns)
+    return groups.agg(F.count("*").alias("points"), F.sum("weight").alias("observations"), *moments)
 
 
 def _sweep(moments: DataFrame, pivot: int, size: int) -> DataFrame:

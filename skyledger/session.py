@@ -25,7 +25,16 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Both warn about things done on purpose: reading CSV cells by position, and numbering a short top list.
+_QUIET_LOGGERS = (
+    "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker",
+    "org.apache.spark.sql.execution.window.WindowExec",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    return SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    for logger in _QUIET_LOGGERS:
+        spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(logger, "ERROR")
+    return spark

@@ -63,30 +63,32 @@ class Landing:
         """The lines of the airport list: ``line_num`` from 0, blank lines included, and ``line``."""
         path = files.literal_path(f"{self.folder}/{AIRPORT_FILE}")
         lines = text_files.with_split(self.spark.read.options(**text_files.STRICT_READ).text(path))
-        numbered = text_files.number_rows(lines, self.folder, headered=False).rows
+        numbered = text_files.number_rows(lines, self.folder).rows
         return numbered.selectExpr("row_position AS line_num", "value AS line")
 
     def flight_feed(self, skip: Collection[str] = (), fields: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
         """The rows of the flight files not named in ``skip``: ``file_name``, ``row_num`` and ``fields``."""
-        deliveries = [
-            entry
-            for entry in self._csv_files(self.folder)
-            if _NOT_FLIGHTS not in entry.name.lower() and entry.name not in skip
-        ]
-        cells = text_files.scan_cells(self.spark, self._parts(deliveries), self._numbered(fields), self.multiline)
+        cells = text_files.scan_cells(self.spark, self._flight_paths(skip), self._numbered(fields), self.multiline)
         return self.bind_flight_cells(cells, fields=fields)
 
-    def stream_flight_cells(self, max_columns: int, files_per_batch: int) -> DataFrame:
-        """The landed CSV files as a stream of positional cells, for :meth:`bind_flight_cells`."""
+    def stream_flight_cells(self, files_per_batch: int, max_columns: int | None = None) -> DataFrame:
+        """The landed CSV files as a stream of positional cells, for :meth:`bind_flight_cells`.
+
+        The schema has ``max_columns`` cells, by default as many as the widest file that has landed so
+        far. A later file that needs more stops the stream, and starting it again takes that file in.
+        """
+        if max_columns is None:
+            headers = text_files.read_headers(self.spark, self._flight_paths())
+            max_columns = max(map(len, [FLIGHT_FIELDS, *headers]))
         reader = self.spark.readStream.schema(text_files.cell_schema(max_columns))
-        reader.options(**text_files.CSV_OPTIONS, multiLine=self.multiline, maxFilesPerTrigger=files_per_batch)
+        reader.options(**text_files.HEADERED_CSV, multiLine=self.multiline, maxFilesPerTrigger=files_per_batch)
         return text_files.with_split(reader.csv(f"{files.literal_path(self.folder)}/*{_CSV_SUFFIX}"))
 
     def bind_flight_cells(
         self, cells: DataFrame, rows_before: Mapping[str, int] | None = None, fields: Sequence[str] = FLIGHT_FIELDS
     ) -> DataFrame:
         """Turn a batch of scanned cells into flight feed rows."""
-        scan = text_files.number_rows(cells, self.folder, rows_before=rows_before)
+        scan = text_files.number_rows(cells, self.folder, rows_before)
         rows = text_files.bind_by_header(scan, self._numbered(fields))
         declared = F.col(self.row_number_field).try_cast("long") if self.row_number_field else F.lit(None)
         row_num = F.coalesce(declared, "row_position").alias("row_num")
@@ -110,6 +112,10 @@ class Landing:
     def _numbered(self, fields: Sequence[str]) -> Sequence[str]:
         return (*fields, self.row_number_field) if self.row_number_field else fields
 
+    def _flight_paths(self, skip: Collection[str] = ()) -> list[str]:
+        landed = self._csv_files(self.folder)
+        return self._parts(it for it in landed if _NOT_FLIGHTS not in it.name.lower() and it.name not in skip)
+
     def _csv_files(self, folder: str) -> list[files.Entry]:
         return [entry for entry in files.list_folder(self.spark, folder) if entry.name.endswith(_CSV_SUFFIX)]
 

@@ -27,19 +27,16 @@ from skyledger.streaming.runner import start
 # What each batch took from each delivery; one that comes in parts may be spread over several batches.
 INGEST_PROGRESS = TableSpec("flight_ingest_progress", StructType([*FILE_COUNTS, *struct(batch_id=BIGINT)]))
 
-# The full on-time layout has 110 columns.
-MAX_COLUMNS = 128
-
 
 def ingest_flight_files(
     landing: Landing,
     warehouse: Warehouse,
     interval: str | None = None,
     files_per_batch: int = 100,
-    max_columns: int = MAX_COLUMNS,
+    max_columns: int | None = None,
 ) -> StreamingQuery:
     """Load flight files of any layout as they land. Unknown carriers are added instead of refused."""
-    cells = landing.stream_flight_cells(max_columns, files_per_batch)
+    cells = landing.stream_flight_cells(files_per_batch, max_columns)
     return start(cells, partial(load_flight_batch, landing, warehouse), warehouse, "flight_ingest", interval)
 
 

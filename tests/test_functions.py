@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -45,6 +46,21 @@ def test_text_is_read_leniently(spark, function, cases):
     assert results(spark, function, cases) == cases
 
 
+def test_random_text_is_read_as_python_reads_it(spark):
+    def as_python_reads(value: str) -> float | None:
+        try:
+            number = float(value)
+        except ValueError:
+            return None
+        return number if math.isfinite(number) else None
+
+    draw = random.Random(11)
+    texts = {"".join(draw.choices("0123456789..+-eEdfxp, \t\n\xa0é~", k=draw.randint(1, 6))) for _ in range(20_000)}
+    numbers, bare = {it: as_python_reads(it) for it in texts}, {it: it.strip() for it in texts}
+    assert results(spark, text.to_number, numbers) == numbers
+    assert results(spark, text.trimmed, bare) == bare
+
+
 def test_a_flag_is_never_null(spark):
     cases = {"1.00": True, "0.00": False, "0.5": False, "-1": True, "true": False, None: False, "inf": False}
     assert results(spark, lambda value: text.as_flag(text.to_number(value)), cases) == cases

@@ -31,7 +31,7 @@ def sample(data_dir) -> str:
 
 def copies_of_one_flight(spark, count: int):
     return spark.range(0, count, 1, 8).selectExpr(
-        "id AS flight_id",
+        "id AS source_row",
         "DATE '2025-01-06' AS flight_date",
         "'AAA' AS origin_airport",
         "'BBB' AS dest_airport",

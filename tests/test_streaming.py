@@ -74,10 +74,13 @@ def test_flight_files_load_once_across_layouts_parts_and_a_replay(spark, stocked
     assert ledger == [("a.csv", 4, 4, 0), ("b.csv", 1, 0, 1), ("done.csv", 1, 1, 0)]
 
 
-def test_a_file_wider_than_the_declared_schema_stops_the_stream(spark, stocked, tmp_path):
-    land(tmp_path / "landing", {"a.csv": HEADER + "2025-01-06,AA,1,AAA,BBB,900\n"})
+def test_a_file_wider_than_the_declared_schema_stops_the_stream_until_a_restart(spark, stocked, tmp_path):
+    land(tmp_path / "landing", {"a.csv": "Extra," * 50 + HEADER + "x," * 50 + "2025-01-06,AA,1,AAA,BBB,900\n"})
+    landing = Landing(spark, str(tmp_path / "landing"))
     with pytest.raises(StreamingQueryException, match="wider than the declared schema"):
-        ingest.ingest_flight_files(Landing(spark, str(tmp_path / "landing")), stocked, max_columns=3).awaitTermination()
+        ingest.ingest_flight_files(landing, stocked, max_columns=34).awaitTermination()
+    ingest.ingest_flight_files(landing, stocked).awaitTermination()
+    assert values(stocked.read("flights"), "scheduled_dep") == ["0900"]
 
 
 def test_late_and_repeated_readings_count_once_in_their_hour(spark, stocked, tmp_path):
