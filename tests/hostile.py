@@ -39,6 +39,17 @@ NUMBERS = [None, "", " ", "NA", "NaN", "0", "1", "1.00", "-1", "0.5", "+4", ".5"
 NUMBERS += ["1500", "2500", "5001", "99999999999", "1e999", "inf", "1d", "0x1p3", "1,204", "true", "M", "T", "٣"]
 TEXTS = [None, "", " ", "NULL", " NA", "B", "b", ' "Two", words ', "back\\slash\\", "#1", "Ærø 🛫", "\N{EM SPACE}x"]
 FILES = ["a.csv", "b+c 100%[1].csv", "done.csv", "failed.csv", "unlisted.csv", "UP.CSV", "AirPorts.csv"]
+AIRPORT_LINES = [
+    '1,"New ""North"", Side",\\N,"Land","NEW","KNEW",90,-180.5,12.9,-5,"A",\\N,"field","list",surplus',
+    '2,"Second","Town","Land","NEW",,1,2,3',
+    "",
+    "   ",
+    '3,"","NA",,"ZQH","KZQH",abc, 7 ,1e10,5.5',
+    '4.7,"Padded","Town","Land"," AB",,91,N/A',
+    '5,"Long code","Town","Land","ABCD"',
+    '#6,"No code","Town","Land",\\N',
+    "7,Short",
+]
 
 
 def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -48,6 +59,10 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
     def some(count: int, **choices: list) -> list[dict]:
         return [{name: draw.choice(options) for name, options in choices.items()} for _ in range(count)]
 
+    def out_of_order(records: list[dict], position: str) -> list[dict]:
+        """Numbered with gaps, then shuffled."""
+        return draw.sample([record | {position: 2 * at} for at, record in enumerate(records)], len(records))
+
     flags = [False, False, False, True]
     of_day = [time(hour, minute) for hour in (0, 1, 2, 5, 6, 7, 9, 14, 23) for minute in (0, 5, 53)]
     moments = [datetime.combine(day, clock) for day in DATES for clock in of_day]
@@ -96,6 +111,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         precipitation=[None, None, 0.0, 0.0, 0.01, 0.1, 0.11, -0.01],
         snow_depth=[None, 0.0, 2.0],
     )
+    stations = ["KZQH", "KXKV", "KNEW", "kzqh", " KZQH"]
+    raw_readings = some(600, **dict.fromkeys(WEATHER_FIELDS, NUMBERS) | {"station": stations, "valid": times})
     reasons = ["Unknown origin airport: NEW", "Unknown dest airport: ZQH", "Unknown dest airport: NEW "]
     reasons += ["Unknown date: a: b", "", "no separator", "Unknown carrier: ", "Unknown carrier: NEW"]
     backwards = [name.upper() for name in reversed([*FLIGHT_FIELDS, "remarks"])]
@@ -104,18 +121,14 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     return {
         "flights": flights,
-        "flight_feed": feed,
+        "flight_feed": out_of_order(feed, "row_num"),
         "landed_files": [
             {"file_name": name, "landed_at": datetime(2025, 5, 1), "header_names": headers[position % 3]}
             for position, name in enumerate([*FILES[:4], *FILES[5:], "no rows.csv"])
         ]
         + [{"file_name": "headerless.csv", "landed_at": datetime(2025, 5, 2)}],
         "weather_observations": readings,
-        "weather_feed": some(
-            600,
-            **dict.fromkeys(WEATHER_FIELDS, NUMBERS)
-            | {"station": ["KZQH", "KXKV", "KNEW", "kzqh", " KZQH"], "valid": times},
-        ),
+        "weather_feed": out_of_order(raw_readings, "reading_num"),
         "airports": [
             {"airport_code": code, "airport_name": name, "city": city, "timezone": zone}
             for (code, zone), name, city in zip(
@@ -125,22 +138,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
                 strict=True,
             )
         ],
-        "airport_feed": [
-            {"line_num": 2 * position, "line": line}
-            for position, line in enumerate(
-                [
-                    '1,"New ""North"", Side",\\N,"Land","NEW","KNEW",90,-180.5,12.9,-5,"A",\\N,"field","list",surplus',
-                    '2,"Second","Town","Land","NEW",,1,2,3',
-                    "",
-                    "   ",
-                    '3,"","NA",,"ZQH","KZQH",abc, 7 ,1e10,5.5',
-                    '4.7,"Padded","Town","Land"," AB",,91,N/A',
-                    '5,"Long code","Town","Land","ABCD"',
-                    '#6,"No code","Town","Land",\\N',
-                    "7,Short",
-                ]
-            )
-        ],
+        "airport_feed": out_of_order([{"line": line} for line in AIRPORT_LINES], "line_num"),
         "carriers": [{"carrier_code": code, "carrier_name": f"Air {code}"} for code in ("Q0", "Q1", "q0", "Q9")],
         "carrier_names": [{"carrier_code": code, "carrier_name": "Renamed"} for code in ("Q0", "N7")],
         "station_map": [{"airport_code": code, "station_id": f"K{code}"} for code in ("ZQH", "XKV", "NEW", "IDL")],
