@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.analytics.filters import FlightFilter
 from skyledger.audits.quality import QualityError, enforce_quality
 from skyledger.catalog import named_queries
 from skyledger.documents import DOCUMENTS
@@ -118,8 +120,18 @@ def _report(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a named query; write all its rows to a new folder, or preview the first."""
-    result = named_queries()[args.name](args.spark, args.warehouse)
+    """Run a named query."""
+    _deliver(named_queries()[args.name](args.spark, args.warehouse, **dict(args.set)), args)
+
+
+def _extract(args: argparse.Namespace) -> None:
+    """Extract the flights that meet all the given filters."""
+    flights = _existing(args).table("flights")
+    wanted = FlightFilter(args.carrier, args.origin, args.dest)
+    _deliver((flights.read_dates([args.date]) if args.date else flights.read()).where(wanted.matches()), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.output:
         result.show(args.rows, truncate=False)
     elif args.format == "json":
@@ -128,6 +140,19 @@ def _query(args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -140,13 +165,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    warehouse, landing, months, interval = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, landing, months, interval, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    warehouse.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
     landing.add_argument("--landing", required=True, help="the folder in which the raw files arrive")
     landing.add_argument("--row-number-field", help="a column in which flight files number their own rows")
     landing.add_argument("--multiline", action="store_true", help="allow line breaks in quoted values")
     months.add_argument("--month", action="append", metavar="YYYY-MM", help="only this month; may be repeated")
     interval.add_argument("--interval", help="such as '5 minutes'; without it, stop when nothing new is left")
+    output.add_argument("--output", help="a new folder for all rows of the result; without it, show the first")
+    output.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    output.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = run.__name__.removeprefix("_"), _summary(run)
@@ -182,11 +211,14 @@ def _parser() -> argparse.ArgumentParser:
             flag = f"--{option.name.replace('_', '-')}"
             one.add_argument(flag, default=option.default, required=option.default is option.empty)
 
-    query = command(_query)
+    extract = command(_extract, output)
+    for code in ("--carrier", "--origin", "--dest"):
+        extract.add_argument(code)
+    extract.add_argument("--date", type=date.fromisoformat, metavar="YYYY-MM-DD")
+
+    query = command(_query, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--output", help="a new folder for the result")
-    query.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to preview")
+    query.add_argument("--set", type=_parameter, action="append", default=[], help="a parameter, such as offset=0")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
@@ -201,7 +233,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    args.spark = SparkSession.getActiveSession() or build_session()
+    args.spark = SparkSession.getActiveSession() or build_session(dict(args.conf))
     try:
         with scratch_scope(args.spark):
             args.run(args)

@@ -89,7 +89,7 @@ class Landing:
     ) -> DataFrame:
         """Turn a batch of scanned cells into flight feed rows."""
         scan = text_files.number_rows(cells, self.folder, rows_before)
-        rows = text_files.bind_by_header(scan, self._numbered(fields))
+        rows = text_files.bind_by_header(scan, self._numbered(fields), expected=FLIGHT_FIELDS)
         declared = F.col(self.row_number_field).try_cast("long") if self.row_number_field else F.lit(None)
         row_num = F.coalesce(declared, "row_position").alias("row_num")
         return flight_file_rows(rows).select("file_name", row_num, *fields)
@@ -107,7 +107,7 @@ class Landing:
         fields = ("reading_num", *WEATHER_FIELDS)
         scan = text_files.number_rows(text_files.scan_cells(self.spark, paths, fields, self.multiline), folder)
         reading_num = F.coalesce(F.col("reading_num").try_cast("long"), "scan_position").alias("reading_num")
-        return text_files.bind_by_header(scan, fields).select(reading_num, *WEATHER_FIELDS)
+        return text_files.bind_by_header(scan, fields, expected=WEATHER_FIELDS).select(reading_num, *WEATHER_FIELDS)
 
     def _numbered(self, fields: Sequence[str]) -> Sequence[str]:
         return (*fields, self.row_number_field) if self.row_number_field else fields

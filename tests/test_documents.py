@@ -170,6 +170,14 @@ class TestCommandLine:
         assert main(["query", "pending_files", "--output", str(tmp_path / "out"), *common]) == 0
         assert rows(spark.read.parquet(str(tmp_path / "out")), "file_name", "row_count") == [("a.csv", 1)]
 
+    def test_a_query_takes_parameters_and_an_extract_filters(self, spark, root, tmp_path):
+        page, extract = str(tmp_path / "page"), str(tmp_path / "extract")
+        cursor = ["--set", "after=[30, 2]", "--set", "limit=1"]
+        assert main(["query", "page_flights_by_cursor", *cursor, "--warehouse", root, "--output", page]) == 0
+        filters = ["--origin", "aaa", "--date", "2024-01-09"]
+        assert main(["extract", *filters, "--warehouse", root, "--output", extract, "--format", "json"]) == 0
+        assert rows(spark.read.parquet(page), "flight_id") == rows(spark.read.json(extract), "flight_id") == [(1,)]
+
     def test_the_exit_status_tells_a_failed_check_from_a_wrong_path(self, root, tmp_path):
         assert main(["check", "--warehouse", root]) == 0
         assert main(["check", "--warehouse", str(tmp_path)]) == 1

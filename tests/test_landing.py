@@ -20,7 +20,7 @@ def test_only_flight_files_are_read(landing, tmp_path):
     assert values(landing.flight_feed(skip={"done.csv"}), "file_name") == ["a.csv", "odd +%20[1].csv"]
 
 
-def test_columns_bind_by_header_and_text_stays_as_written(landing, tmp_path):
+def test_columns_bind_by_header_and_text_stays_as_written(landing, tmp_path, caplog):
     land(
         tmp_path,
         {
@@ -34,6 +34,7 @@ def test_columns_bind_by_header_and_text_stays_as_written(landing, tmp_path):
         ("b.csv", 0, "CCC", "BBB", None, "0005"),
         ("b.csv", 1, None, "DDD", None, None),
     ]
+    assert "b.csv, lack the columns flightdate" in caplog.text
 
 
 def test_row_numbers_are_exact_across_splits_and_parts(spark, landing, tmp_path):
