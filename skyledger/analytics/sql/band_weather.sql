@@ -2,25 +2,10 @@ SELECT
     airport_code,
     observation_date,
     hour,
-    CASE
-        WHEN temperature < 32 THEN 'Below Freezing (<32F)'
-        WHEN temperature < 50 THEN 'Cold (32-50F)'
-        WHEN temperature < 70 THEN 'Moderate (50-70F)'
-        WHEN temperature < 85 THEN 'Warm (70-85F)'
-        WHEN temperature >= 85 THEN 'Hot (>85F)'
-    END AS temp_range,
-    CASE
-        WHEN visibility < 1 THEN 'Very Low (<1 mi)'
-        WHEN visibility < 3 THEN 'Low (1-3 mi)'
-        WHEN visibility < 5 THEN 'Moderate (3-5 mi)'
-        WHEN visibility < 10 THEN 'Good (5-10 mi)'
-        WHEN visibility >= 10 THEN 'Excellent (10+ mi)'
-    END AS visibility_range,
-    CASE
-        WHEN wind_speed < 5 THEN 'Calm (<5 mph)'
-        WHEN wind_speed < 15 THEN 'Light (5-15 mph)'
-        WHEN wind_speed < 25 THEN 'Moderate (15-25 mph)'
-        WHEN wind_speed < 35 THEN 'Strong (25-35 mph)'
-        WHEN wind_speed >= 35 THEN 'Severe (35+ mph)'
-    END AS wind_range
+    (SELECT band FROM v_bands
+        WHERE measure = 'temperature' AND temperature >= low AND temperature < high) AS temp_range,
+    (SELECT band FROM v_bands
+        WHERE measure = 'visibility' AND visibility >= low AND visibility < high) AS visibility_range,
+    (SELECT band FROM v_bands
+        WHERE measure = 'wind' AND wind_speed >= low AND wind_speed < high) AS wind_range
 FROM v_hourly

@@ -8,25 +8,10 @@ SELECT
         WHEN avg_temperature < 32 THEN 'Cold/Clear'
         ELSE 'Clear'
     END AS conditions,
-    CASE
-        WHEN avg_temperature < 32 THEN 'Below Freezing (<32F)'
-        WHEN avg_temperature < 50 THEN 'Cold (32-50F)'
-        WHEN avg_temperature < 70 THEN 'Moderate (50-70F)'
-        WHEN avg_temperature < 85 THEN 'Warm (70-85F)'
-        WHEN avg_temperature >= 85 THEN 'Hot (>85F)'
-    END AS temp_range,
-    CASE
-        WHEN avg_visibility < 1 THEN 'Very Low (<1 mi)'
-        WHEN avg_visibility < 3 THEN 'Low (1-3 mi)'
-        WHEN avg_visibility < 5 THEN 'Moderate (3-5 mi)'
-        WHEN avg_visibility < 10 THEN 'Good (5-10 mi)'
-        WHEN avg_visibility >= 10 THEN 'Excellent (10+ mi)'
-    END AS visibility_range,
-    CASE
-        WHEN avg_wind_speed < 5 THEN 'Calm (<5 mph)'
-        WHEN avg_wind_speed < 15 THEN 'Light (5-15 mph)'
-        WHEN avg_wind_speed < 25 THEN 'Moderate (15-25 mph)'
-        WHEN avg_wind_speed < 35 THEN 'Strong (25-35 mph)'
-        WHEN avg_wind_speed >= 35 THEN 'Severe (35+ mph)'
-    END AS wind_range
+    (SELECT band FROM v_bands
+        WHERE measure = 'temperature' AND avg_temperature >= low AND avg_temperature < high) AS temp_range,
+    (SELECT band FROM v_bands
+        WHERE measure = 'visibility' AND avg_visibility >= low AND avg_visibility < high) AS visibility_range,
+    (SELECT band FROM v_bands
+        WHERE measure = 'wind' AND avg_wind_speed >= low AND avg_wind_speed < high) AS wind_range
 FROM weather_observations

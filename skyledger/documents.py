@@ -18,6 +18,7 @@ from skyledger.analytics import airports, carriers, delays, routes, storms, weat
 from skyledger.analytics.filters import FlightFilter
 from skyledger.audits import inventory
 from skyledger.operators.hourly_weather import current_hourly_weather
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
 
 Record = dict[str, Any]
@@ -99,14 +100,11 @@ def cascade_events(warehouse: Warehouse, event_date: str | None = None) -> str:
         return _json(_ranked(storms.worst_weather_days(warehouse.read("flights"))))
     day = date.fromisoformat(event_date)
     flights = warehouse.table("flights").read_dates([day])
-    weather = storms.cascade_hourly_weather(flights, current_hourly_weather(warehouse, [day]))
-    return _json(
-        {
-            "flight_date": day,
-            "airports": _ranked(storms.cascade_airports(flights).drop("flight_date")),
-            "hourly_weather": _records(weather.drop("observation_date"), "airport_code", "hour"),
-        }
-    )
+    hit = _ranked(storms.cascade_airports(flights).drop("flight_date"))
+    with scratch_scope(warehouse.spark):
+        weather = storms.cascade_hourly_weather(flights, current_hourly_weather(warehouse, [day]))
+        hours = _records(weather.drop("observation_date"), "airport_code", "hour")
+    return _json({"flight_date": day, "airports": hit, "hourly_weather": hours})
 
 
 def airport_info(warehouse: Warehouse, airport_code: str | None = None, search: str | None = None) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import FLIGHT_FIELDS, LANDED_FILES, WEATHER_FIELDS
 from skyledger.sources import files, text_files
 from skyledger.sources.literals import literal_table
+from skyledger.sources.text_files import Headers, NumberedScan
 
 AIRPORT_FILE = "airports.dat"
 WEATHER_FOLDER = "weather"
@@ -55,8 +56,8 @@ class Landing:
         entries = [entry for entry in files.list_folder(self.spark, self.folder) if entry.name != WEATHER_FOLDER]
         tabular = {entry.name: self._parts([entry]) for entry in entries if _CSV_SUFFIX in entry.name.lower()}
         first_parts = {name: parts[0] for name, parts in tabular.items() if parts}
-        headers = dict(zip(first_parts, text_files.read_headers(self.spark, [*first_parts.values()]), strict=True))
-        rows = [(entry.name, entry.modified_at, headers.get(entry.name) or None) for entry in entries]
+        headers = text_files.read_headers(self.spark, first_parts.values())
+        rows = [(it.name, it.modified_at, headers.get(first_parts.get(it.name)) or None) for it in entries]
         return literal_table(self.spark, LANDED_FILES, rows)
 
     def airport_feed(self) -> DataFrame:
@@ -68,8 +69,9 @@ class Landing:
 
     def flight_feed(self, skip: Collection[str] = (), fields: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
         """The rows of the flight files not named in ``skip``: ``file_name``, ``row_num`` and ``fields``."""
-        cells = text_files.scan_cells(self.spark, self._flight_paths(skip), self._numbered(fields), self.multiline)
-        return self.bind_flight_cells(cells, fields=fields)
+        headers = text_files.read_headers(self.spark, self._flight_paths(skip))
+        cells = text_files.scan_cells(self.spark, headers, self._numbered(fields), self.multiline)
+        return self._flight_rows(text_files.number_rows(cells, self.folder), headers, fields)
 
     def stream_flight_cells(self, files_per_batch: int, max_columns: int | None = None) -> DataFrame:
         """The landed CSV files as a stream of positional cells, for :meth:`bind_flight_cells`.
@@ -79,20 +81,15 @@ class Landing:
         """
         if max_columns is None:
             headers = text_files.read_headers(self.spark, self._flight_paths())
-            max_columns = max(map(len, [FLIGHT_FIELDS, *headers]))
+            max_columns = max(map(len, [FLIGHT_FIELDS, *headers.values()]))
         reader = self.spark.readStream.schema(text_files.cell_schema(max_columns))
         reader.options(**text_files.HEADERED_CSV, multiLine=self.multiline, maxFilesPerTrigger=files_per_batch)
         return text_files.with_split(reader.csv(f"{files.literal_path(self.folder)}/*{_CSV_SUFFIX}"))
 
-    def bind_flight_cells(
-        self, cells: DataFrame, rows_before: Mapping[str, int] | None = None, fields: Sequence[str] = FLIGHT_FIELDS
-    ) -> DataFrame:
-        """Turn a batch of scanned cells into flight feed rows."""
+    def bind_flight_cells(self, cells: DataFrame, rows_before: Mapping[str, int]) -> DataFrame:
+        """Turn one batch of streamed cells into flight feed rows, given each file's rows in earlier batches."""
         scan = text_files.number_rows(cells, self.folder, rows_before)
-        rows = text_files.bind_by_header(scan, self._numbered(fields), expected=FLIGHT_FIELDS)
-        declared = F.col(self.row_number_field).try_cast("long") if self.row_number_field else F.lit(None)
-        row_num = F.coalesce(declared, "row_position").alias("row_num")
-        return flight_file_rows(rows).select("file_name", row_num, *fields)
+        return self._flight_rows(scan, text_files.read_headers(self.spark, scan.paths.values()), FLIGHT_FIELDS)
 
     def weather_feed(self) -> DataFrame:
         """The station readings. ``reading_num`` is the files' own, or else the order of files and rows.
@@ -100,14 +97,21 @@ class Landing:
         A file without the ``station`` and ``valid`` columns, such as a saved error page, raises.
         """
         folder = f"{self.folder}/{WEATHER_FOLDER}"
-        paths = self._parts(self._csv_files(folder))
-        for path, header in zip(paths, text_files.read_headers(self.spark, paths), strict=True):
-            if not {"station", "valid"} <= {name.strip().lower() for name in header}:
+        headers = text_files.read_headers(self.spark, self._parts(self._csv_files(folder)))
+        for path, header in headers.items():
+            if None in text_files.layout_of(header, ("station", "valid")):
                 raise ValueError(f"Not a file of station readings: {path}")
         fields = ("reading_num", *WEATHER_FIELDS)
-        scan = text_files.number_rows(text_files.scan_cells(self.spark, paths, fields, self.multiline), folder)
+        scan = text_files.number_rows(text_files.scan_cells(self.spark, headers, fields, self.multiline), folder)
         reading_num = F.coalesce(F.col("reading_num").try_cast("long"), "scan_position").alias("reading_num")
-        return text_files.bind_by_header(scan, fields, expected=WEATHER_FIELDS).select(reading_num, *WEATHER_FIELDS)
+        rows = text_files.bind_by_header(scan, headers, fields, expected=WEATHER_FIELDS)
+        return rows.select(reading_num, *WEATHER_FIELDS)
+
+    def _flight_rows(self, scan: NumberedScan, headers: Headers, fields: Sequence[str]) -> DataFrame:
+        rows = text_files.bind_by_header(scan, headers, self._numbered(fields), expected=FLIGHT_FIELDS)
+        declared = F.col(self.row_number_field).try_cast("long") if self.row_number_field else F.lit(None)
+        row_num = F.coalesce(declared, "row_position").alias("row_num")
+        return flight_file_rows(rows).select("file_name", row_num, *fields)
 
     def _numbered(self, fields: Sequence[str]) -> Sequence[str]:
         return (*fields, self.row_number_field) if self.row_number_field else fields

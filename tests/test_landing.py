@@ -34,7 +34,7 @@ def test_columns_bind_by_header_and_text_stays_as_written(landing, tmp_path, cap
         ("b.csv", 0, "CCC", "BBB", None, "0005"),
         ("b.csv", 1, None, "DDD", None, None),
     ]
-    assert "b.csv, lack the columns flightdate" in caplog.text
+    assert "b.csv: flightdate" in caplog.text
 
 
 def test_row_numbers_are_exact_across_splits_and_parts(spark, landing, tmp_path):
