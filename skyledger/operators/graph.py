@@ -50,12 +50,12 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
-    """For directed ``src``-``dst`` edges: per ``node`` and distance in ``hops``, how many nodes are at
-    exactly that distance (``reached``) and the smallest of them (``first_reached``).
+    """Per ``node`` and distance in ``hops``: the number of nodes ``reached`` and the ``first_reached``.
 
-    All breadth-first searches advance together. A node's targets are bits in 64-bit words, one row
-    per word, so a pass moves a row per edge and word rather than per edge and target. The nodes are
-    numbered in one task: they must be a dimension, such as airports.
+    The edges are directed, from ``src`` to ``dst``. All breadth-first searches advance together. A
+    node's targets are bits in 64-bit words, one row per word, so a hop moves a row per edge and word
+    rather than per edge and target: ``known`` marks all targets so far and ``at<n>`` those exactly n
+    hops away. The nodes are numbered in one task, so they must be a dimension, such as airports.
     """
     edges = materialize(edges.select("src", "dst"))
     number = F.row_number().over(Window.orderBy("node")) - 1
@@ -105,35 +105,28 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     by more than a fraction of the base, each is within that fraction of its limit; half the
     ``tolerance`` is spent on that and half on the final scaling to a sum of one.
     """
-    outflow = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outflow")))
-    nodes = _nodes(edges).toDF("src").join(outflow, "src", "left")
-    # A loop that passes nothing keeps every node, and its previous score, in the result of each step.
-    loops = nodes.selectExpr("src", "src AS dst", "0D AS share", "outflow IS NOT NULL AS passes_on")
-    flows = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow", "NULL")
-    links = materialize(loops.union(flows))
-
-    scores = links.where("passes_on IS NOT NULL").selectExpr("src", "1D AS score")
-    size = scores.count()
-    base, total = 1 - damping, size
-    while size:
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    flows = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow AS share")
+    # A loop without a share keeps every node, and its previous score, in the result of each step.
+    links = materialize(flows.union(_nodes(edges).selectExpr("node", "node", "NULL")))
+
+    scores = links.where("share IS NULL").selectExpr("src", "1D AS score")
+    total = node_count = scores.count()
+    base, settled = 1 - damping, node_count == 0
+    while not settled:
         scores = scores.withColumn("base", F.lit(base))
         for _ in range(_STEPS_PER_PLAN):
             scores = _pass_scores(links, scores)
         scores = materialize(scores)
-        movement, total, passed = scores.selectExpr(
-            "max(abs(score - previous))", "sum(score)", "sum(if(passes_on, score, 0))"
-        ).first()
-        if movement <= base * tolerance / (2 + tolerance):
-            break
-        base = (total - damping * passed) / size
+        movement, growth, total = scores.selectExpr("max(abs(change))", "sum(change)", "sum(score)").first()
+        settled = movement <= base * tolerance / (2 + tolerance)
+        # Dead ends leak score. This base hands it back, so the total need not drift to a new level.
+        base -= growth / node_count
     return scores.select(F.col("src").alias("node"), F.try_divide("score", F.lit(total)).alias("score"))
 
 
 def _pass_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
-    received = scores.select("src", "score", "base").join(links, "src").groupBy(F.expr("dst AS src"))
-    return received.agg(
-        F.expr("max(base) AS base"),
-        F.expr("max(base) + sum(score * share) AS score"),
-        F.expr("max(if(passes_on IS NOT NULL, score, NULL)) AS previous"),
-        F.expr("any(passes_on) AS passes_on"),
-    )
+    received = scores.join(links, "src").groupBy(F.expr("dst AS src"))
+    score = "max(base) + zeroifnull(sum(score * share))"
+    change = f"{score} - max(if(share IS NULL, score, NULL))"
+    return received.agg(*map(F.expr, ("max(base) AS base", f"{score} AS score", f"{change} AS change")))
