@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.airport_feed import listed_codes
-from skyledger.operators.keys import identity, keep_first, with_membership
+from skyledger.operators.keys import IDENTITY, keep_first, with_identity, with_membership
 from skyledger.operators.ledger import latest_runs
 from skyledger.operators.screening import (
     FLIGHTS_SOURCE,
@@ -21,7 +21,7 @@ from skyledger.sources.warehouse import read_table, read_tables
 
 def distinct_rejects(rejects: DataFrame) -> DataFrame:
     """Each refused row once, as first logged. Entries without a row number cannot be matched and all stay."""
-    return keep_first(rejects, [identity(REJECT_KEY, ["reject_id"])], ["reject_id"])
+    return keep_first(with_identity(rejects, REJECT_KEY, ["reject_id"]), IDENTITY, ["reject_id"]).drop(*IDENTITY)
 
 
 def _with_reasons(rejects: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
 
-_IDENTITY = ["_identity_hash", "_identity"]
+# The hash goes first, so that sorting by identity mostly compares one number instead of a whole key.
+IDENTITY = ["_identity_hash", "_identity"]
 
 
 def keep_first(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -22,14 +23,15 @@ def keep_first(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Col
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def identity(key: Sequence[str], lineage: Sequence[str] = ()) -> Column:
-    """What makes two rows the same row.
+def with_identity(rows: DataFrame, key: Sequence[str], lineage: Sequence[str] = ()) -> DataFrame:
+    """Add the :data:`IDENTITY` columns, which are equal exactly where two rows are the same row.
 
     As under a SQL unique constraint, a key that holds a null equals no other key. Such a row is
     identified by its ``lineage`` columns, which say where it came from, so it still equals itself.
     """
     incomplete = " OR ".join(f"{column} IS NULL" for column in key)
-    return F.struct(*key, *(F.expr(f"if({incomplete}, {column}, NULL) AS {column}") for column in lineage))
+    identity = F.struct(*key, *(F.expr(f"if({incomplete}, {column}, NULL) AS {column}") for column in lineage))
+    return rows.withColumns(dict(zip(IDENTITY, (F.xxhash64(identity), identity), strict=True)))
 
 
 def rows_to_insert(
@@ -43,12 +45,9 @@ def rows_to_insert(
 
     Appending the result and asking again gives no rows. Keys that may hold nulls need ``lineage``.
     """
-    # The hash goes first so that both sorts mostly compare one number instead of the whole key.
-    row_identity = identity(key, lineage)
-    identified = dict(zip(_IDENTITY, (F.xxhash64(row_identity), row_identity), strict=True))
-    firsts = keep_first(batch.withColumns(identified), _IDENTITY, order)
-    taken = stored.withColumns(identified).select(*_IDENTITY).distinct()
-    return firsts.join(taken, _IDENTITY, "left_anti").drop(*_IDENTITY)
+    firsts = keep_first(with_identity(batch, key, lineage), IDENTITY, order)
+    taken = with_identity(stored, key, lineage).select(*IDENTITY).distinct()
+    return firsts.join(taken, IDENTITY, "left_anti").drop(*IDENTITY)
 
 
 def narrowed_to(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame) -> DataFrame:
