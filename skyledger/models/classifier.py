@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 _HASH_BUCKETS = 2**15
 _MAX_PASSES = 40
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 25_000
 # Every category is shrunk toward "no effect" by a prior of this precision, which matters less the more
 # flights the category has.
 _PRIOR_PRECISION = 10.0
