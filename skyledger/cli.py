@@ -31,6 +31,7 @@ from skyledger.streaming.runner import stream_folder
 
 log = logging.getLogger(__name__)
 
+_LANDING_STREAMS = {"flights": ingest.ingest_flight_files, "weather": ingest.ingest_weather_files}
 # The streams that read Parquet drop folders, and the schema of each folder that they take.
 _FOLDER_STREAMS = {
     "weather": (ingest.ingest_weather, [schemas.WEATHER_FEED]),
@@ -64,8 +65,8 @@ def _stage(args: argparse.Namespace) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    """Load flight files as a stream, as they land."""
-    ingest.ingest_flight_files(_landing(args), _existing(args), args.interval).awaitTermination()
+    """Load flight or station files as a stream, as they land."""
+    _LANDING_STREAMS[args.feed](_landing(args), _existing(args), args.interval).awaitTermination()
 
 
 def _correct(args: argparse.Namespace) -> None:
@@ -186,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, landing)
     refresh.add_argument("--new-files-only", action="store_true", help="do not reread completed flight files")
     command(_stage, landing)
-    command(_ingest, landing, interval)
+    command(_ingest, landing, interval).add_argument("feed", choices=_LANDING_STREAMS)
     command(_correct, landing)
     command(_reload, landing)
     command(_check)

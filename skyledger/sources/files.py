@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 class Entry(NamedTuple):
@@ -66,3 +68,8 @@ def first_line(spark: SparkSession, path: str) -> str:
 def literal_path(path: str) -> str:
     """The path with glob characters escaped, so that Spark reads exactly that file."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def stream_reader(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    """A reader of every new file. By default Spark skips one dated a week before the newest it has seen."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -5,6 +5,7 @@
     weather/*.csv     station readings, each with its own header
 
 Anything else is ignored, as are names that start with ``_`` or ``.``, such as uploads in progress.
+A flight file is loaded once, so give a file or a folder of parts its final name only when it is whole.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ AIRPORT_FILE = "airports.dat"
 WEATHER_FOLDER = "weather"
 _CSV_SUFFIX = ".csv"
 _NOT_FLIGHTS = "airport"
+_NUMBERED_WEATHER_FIELDS = ("reading_num", *WEATHER_FIELDS)
 
 
 def is_flight_file(file_name: Column) -> Column:
@@ -73,39 +75,60 @@ class Landing:
         cells = text_files.scan_cells(self.spark, headers, self._numbered(fields), self.multiline)
         return self._flight_rows(text_files.number_rows(cells, self.folder), headers, fields)
 
+    def weather_feed(self) -> DataFrame:
+        """The station readings. ``reading_num`` is the files' own, or else the order of files and rows.
+
+        A file without the ``station`` and ``valid`` columns, such as a saved error page, raises.
+        """
+        headers = self._weather_headers(self._weather_paths())
+        cells = text_files.scan_cells(self.spark, headers, _NUMBERED_WEATHER_FIELDS, self.multiline)
+        return _weather_rows(text_files.number_rows(cells, self._weather_folder), headers)
+
     def stream_flight_cells(self, files_per_batch: int, max_columns: int | None = None) -> DataFrame:
-        """The landed CSV files as a stream of positional cells, for :meth:`bind_flight_cells`.
+        """The flight files as a stream of positional cells, for :meth:`bind_flight_cells`.
 
         The schema has ``max_columns`` cells, by default as many as the widest file that has landed so
         far. A later file that needs more stops the stream, and starting it again takes that file in.
         """
-        if max_columns is None:
-            headers = text_files.read_headers(self.spark, self._flight_paths())
-            max_columns = max(map(len, [FLIGHT_FIELDS, *headers.values()]))
-        reader = self.spark.readStream.schema(text_files.cell_schema(max_columns))
-        reader.options(**text_files.HEADERED_CSV, multiLine=self.multiline, maxFilesPerTrigger=files_per_batch)
-        return text_files.with_split(reader.csv(f"{files.literal_path(self.folder)}/*{_CSV_SUFFIX}"))
+        width = max_columns or self._widest(self._flight_paths(), FLIGHT_FIELDS)
+        return self._stream_cells(self.folder, width, files_per_batch)
 
     def bind_flight_cells(self, cells: DataFrame, rows_before: Mapping[str, int]) -> DataFrame:
         """Turn one batch of streamed cells into flight feed rows, given each file's rows in earlier batches."""
         scan = text_files.number_rows(cells, self.folder, rows_before)
         return self._flight_rows(scan, text_files.read_headers(self.spark, scan.paths.values()), FLIGHT_FIELDS)
 
-    def weather_feed(self) -> DataFrame:
-        """The station readings. ``reading_num`` is the files' own, or else the order of files and rows.
+    def stream_weather_cells(self, files_per_batch: int) -> DataFrame:
+        """The station files as a stream of positional cells, for :meth:`bind_weather_cells`."""
+        width = self._widest(self._weather_paths(), _NUMBERED_WEATHER_FIELDS)
+        return self._stream_cells(self._weather_folder, width, files_per_batch)
 
-        A file without the ``station`` and ``valid`` columns, such as a saved error page, raises.
-        """
-        folder = f"{self.folder}/{WEATHER_FOLDER}"
-        headers = text_files.read_headers(self.spark, self._parts(self._csv_files(folder)))
+    def bind_weather_cells(self, cells: DataFrame) -> DataFrame:
+        """Turn one batch of streamed cells into weather feed rows."""
+        scan = text_files.number_rows(cells, self._weather_folder)
+        return _weather_rows(scan, self._weather_headers(scan.paths.values()))
+
+    def _stream_cells(self, folder: str, width: int, files_per_batch: int) -> DataFrame:
+        reader = files.stream_reader(self.spark, text_files.cell_schema(width), files_per_batch)
+        reader.options(**text_files.HEADERED_CSV, multiLine=self.multiline)
+        return text_files.with_split(reader.csv(f"{files.literal_path(folder)}/*{_CSV_SUFFIX}"))
+
+    def _widest(self, paths: Sequence[str], at_least: Sequence[str]) -> int:
+        return max(map(len, [at_least, *text_files.read_headers(self.spark, paths).values()]))
+
+    @property
+    def _weather_folder(self) -> str:
+        return f"{self.folder}/{WEATHER_FOLDER}"
+
+    def _weather_paths(self) -> list[str]:
+        return self._parts(self._csv_files(self._weather_folder))
+
+    def _weather_headers(self, paths: Collection[str]) -> Headers:
+        headers = text_files.read_headers(self.spark, paths)
         for path, header in headers.items():
             if None in text_files.layout_of(header, ("station", "valid")):
                 raise ValueError(f"Not a file of station readings: {path}")
-        fields = ("reading_num", *WEATHER_FIELDS)
-        scan = text_files.number_rows(text_files.scan_cells(self.spark, headers, fields, self.multiline), folder)
-        reading_num = F.coalesce(F.col("reading_num").try_cast("long"), "scan_position").alias("reading_num")
-        rows = text_files.bind_by_header(scan, headers, fields, expected=WEATHER_FIELDS)
-        return rows.select(reading_num, *WEATHER_FIELDS)
+        return headers
 
     def _flight_rows(self, scan: NumberedScan, headers: Headers, fields: Sequence[str]) -> DataFrame:
         rows = text_files.bind_by_header(scan, headers, self._numbered(fields), expected=FLIGHT_FIELDS)
@@ -129,3 +152,9 @@ class Landing:
             for delivery in deliveries
             for part in (files.list_folder(self.spark, delivery.path) if delivery.is_folder else [delivery])
         ]
+
+
+def _weather_rows(scan: NumberedScan, headers: Headers) -> DataFrame:
+    rows = text_files.bind_by_header(scan, headers, _NUMBERED_WEATHER_FIELDS, expected=WEATHER_FIELDS)
+    reading_num = F.coalesce(F.col("reading_num").try_cast("long"), "scan_position")
+    return rows.select(reading_num.alias("reading_num"), *WEATHER_FIELDS)

@@ -3,5 +3,6 @@
 None of them sets a watermark, because flight reports and readings do arrive months late and must
 still count. Streaming state holds only small aggregates; anything that grows with the data is kept in
 warehouse tables, where a batch reads just the dates that it touches. A batch that is replayed after a
-failure changes nothing.
+failure changes nothing. Some of those tables go by batch number, so a checkpoint and the tables of its
+stream belong together: never reset one without the other.
 """

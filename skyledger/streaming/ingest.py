@@ -81,8 +81,25 @@ def ingest_weather(
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        store_observations(warehouse, to_observations(batch, stations_of(warehouse) if stations is None else stations))
-        if hourly or warehouse.table("weather_hourly").exists():
-            refresh_weather_hourly(warehouse)
+        _load_weather_batch(warehouse, batch, stations, hourly)
 
     return start(feed, on_batch, warehouse, "weather_ingest", interval)
+
+
+def ingest_weather_files(
+    landing: Landing, warehouse: Warehouse, interval: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """:func:`ingest_weather` from the landed station files. Unlike a batch load, it reads each file only once."""
+
+    def on_batch(cells: DataFrame, _batch_id: int) -> None:
+        _load_weather_batch(warehouse, landing.bind_weather_cells(cells))
+
+    return start(landing.stream_weather_cells(files_per_batch), on_batch, warehouse, "weather_file_ingest", interval)
+
+
+def _load_weather_batch(
+    warehouse: Warehouse, feed: DataFrame, stations: DataFrame | None = None, hourly: bool = False
+) -> None:
+    store_observations(warehouse, to_observations(feed, stations_of(warehouse) if stations is None else stations))
+    if hourly or warehouse.table("weather_hourly").exists():
+        refresh_weather_hourly(warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.sources.files import stream_reader
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
 
@@ -16,8 +17,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream with the given schema."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(folder)
+    return stream_reader(spark, schema, files_per_batch).parquet(folder, recursiveFileLookup=True)
 
 
 def start(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime
 
@@ -95,6 +96,18 @@ def test_late_and_repeated_readings_count_once_in_their_hour(spark, stocked, tmp
     assert rows(stocked.read("weather_hourly"), "temperature", "readings") == [(31.5, 2), (70, 1)]
 
 
+def test_station_files_of_any_layout_are_streamed_however_old_they_look(spark, stocked, tmp_path):
+    stocked.table("station_map").replace(table(spark, "station_map", {"airport_code": "AAA", "station_id": "KAAA"}))
+    folder, landing = tmp_path / "landing" / "weather", Landing(spark, str(tmp_path / "landing"))
+    land(folder, {"b.csv": "station,valid,tmpf\nKAAA,2025-01-06 09:00,30\nKAAA,2025-01-06 09:00,99\n"})
+    ingest.ingest_weather_files(landing, stocked).awaitTermination()
+
+    land(folder, {"a.csv": "tmpf,valid,station\n33,2020-01-01 00:00,KAAA\n"})
+    os.utime(folder / "a.csv", (datetime(2020, 1, 2).timestamp(),) * 2)
+    ingest.ingest_weather_files(landing, stocked).awaitTermination()
+    assert values(stocked.read("weather_observations"), "avg_temperature") == [30, 33]
+
+
 def test_the_scoreboard_counts_every_flight_once(spark, stocked, tmp_path):
     flights = DropFolder(spark, tmp_path, "flights")
     flights.drop({"arr_delay": -5}, {"arr_delay": 0}, {"carrier_code": "ZZ"})
