@@ -155,6 +155,7 @@ def test_a_flight_may_serve_several_requests(spark, root):
     requests = {1: FlightFilter(carrier="aa", airport="aaa"), 2: FlightFilter(carrier="", event_date=date(2024, 1, 9))}
     extract = filter_flights(Warehouse.open(spark, root).read("flights"), requests)
     assert rows(extract, "request_id", "flight_id") == [(1, 0), (1, 1), (2, 1), (2, 2)]
+    assert filter_flights(Warehouse.open(spark, root).read("flights"), {}).isEmpty()
 
 
 @pytest.mark.usefixtures("spark")

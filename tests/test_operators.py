@@ -78,6 +78,14 @@ def test_pages_visit_every_row_exactly_once(spark):
     assert seen == expected
 
 
+def test_a_page_of_no_rows_or_far_beyond_the_end_is_empty(spark):
+    frame = spark.range(50).groupBy(F.expr("id % 7 AS key")).count()
+    assert page_by_offset(frame, ["key"], 3, 0, "all").isEmpty()
+    assert page_by_offset(frame, ["key"], 1_000_000, 10, "all").isEmpty()
+    with pytest.raises(ValueError, match="negative"):
+        page_by_offset(frame, ["key"], -1, 10, "all")
+
+
 def test_slicing_a_hot_group_changes_no_result(spark):
     draw = random.Random(3)
     records = [(0 if step < 900 else step % 40, step, step if draw.random() < 0.01 else None) for step in range(1200)]
