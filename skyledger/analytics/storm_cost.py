@@ -9,12 +9,15 @@ model: noise can make the cost of a small storm negative.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.storms import AIRPORT_DAY, STORM, departures, storm_clusters
 from skyledger.operators.hourly_weather import local_hourly_weather
 from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import dates_in, is_on_dates
 from skyledger.sources.warehouse import read_tables
 
 # A day has good weather if it has readings and fewer rough hours than this.
@@ -23,7 +26,9 @@ ROUGH_CONDITIONS = ("Snow", "Rain", "Fog/Low Visibility")
 ROUGH_WIND_MPH = 25
 
 
-def storm_knock_on_cost(flights: DataFrame, local_hourly: DataFrame, min_exposure: float = 0.05) -> DataFrame:
+def storm_knock_on_cost(
+    flights: DataFrame, readings: DataFrame, airports: DataFrame, min_exposure: float = 0.05
+) -> DataFrame:
     """One row per storm with its extra delay minutes and cancellations.
 
     ``extra_`` is the whole cost, ``knock_on_`` the part at airports that the storm did not hit, and
@@ -41,7 +46,8 @@ def storm_knock_on_cost(flights: DataFrame, local_hourly: DataFrame, min_exposur
         )
     )
     shares = materialize(_storm_shares(routes, hits, min_exposure))
-    costs = shares.join(_excess(routes, shares), AIRPORT_DAY).join(_fair_days(local_hourly), AIRPORT_DAY, "left")
+    fair_days = _fair_days(readings, airports, dates_in(hits, "flight_date"))
+    costs = shares.join(_excess(routes, shares), AIRPORT_DAY).join(fair_days, AIRPORT_DAY, "left")
 
     parts = {"extra": F.lit(True), "knock_on": ~F.col("hit"), "good_weather": ~F.col("hit") & F.col("good_weather")}
     return costs.groupBy(*STORM).agg(
@@ -93,7 +99,10 @@ def _excess(routes: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
-def _fair_days(local_hourly: DataFrame) -> DataFrame:
+def _fair_days(readings: DataFrame, airports: DataFrame, dates: list[date]) -> DataFrame:
+    """Whether each airport had ``good_weather`` on the local ``dates``, which overlap the UTC days around them."""
+    utc_dates = {day + timedelta(days=shift) for day in dates for shift in (-1, 0, 1)}
+    local_hourly = local_hourly_weather(readings.where(is_on_dates("observation_time", utc_dates)), airports)
     rough = F.col("conditions").isin(*ROUGH_CONDITIONS) | (F.col("wind_speed") >= ROUGH_WIND_MPH)
     days = local_hourly.groupBy(F.col("observation_date").alias("flight_date"), "airport_code")
     return days.agg((F.count_if(rough) < ROUGH_HOURS).alias("good_weather"))
@@ -101,5 +110,4 @@ def _fair_days(local_hourly: DataFrame) -> DataFrame:
 
 def query_storm_knock_on_cost(spark: SparkSession, root: str) -> DataFrame:
     """The extra delay minutes and cancellations of every storm, also at airports with good weather."""
-    flights, readings, airports = read_tables(spark, root, "flights", "weather_observations", "airports")
-    return storm_knock_on_cost(flights, local_hourly_weather(readings, airports))
+    return storm_knock_on_cost(*read_tables(spark, root, "flights", "weather_observations", "airports"))

@@ -28,6 +28,7 @@ from skyledger.sources.literals import literal_table
 
 _WRITE_NAME = re.compile(r"write=(?P<number>\d+)-(?P<kind>append|replace)(?:-(?P<label>.+))?")
 _MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
+_GREGORIAN_START = date(1582, 10, 15)
 _WHOLE_TABLE = ""
 
 
@@ -227,6 +228,9 @@ def is_on_dates(column: str, dates: Collection[date]) -> Column:
     """Whether a date or timestamp column falls on one of the dates, in a form that scans can use to skip."""
     if not dates:
         return F.lit(False)
+    if min(dates) < _GREGORIAN_START:
+        # A date that is pushed into a scan passes through the older calendar, which lacks ten days.
+        return F.col(column).cast("date").cast("string").isin([day.isoformat() for day in dates])
     days = [f"DATE '{day}'" for day in sorted(dates)]
     in_span = f"{column} >= {days[0]} AND {column} < {days[-1]} + 1"
     return F.expr(f"{in_span} AND date({column}) IN ({', '.join(days)})")

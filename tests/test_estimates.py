@@ -215,7 +215,7 @@ def test_a_planted_storm_cost_is_recovered_and_shared_between_storms(spark):
     snow = {"airport_code": "FOUL", "avg_temperature": 20, "precipitation": 0.2}
     readings = [{"airport_code": "FAIR"}, *(snow | {"observation_time": datetime(2025, 1, 6, at)} for at in range(3))]
     costs = storm_cost.storm_knock_on_cost(
-        table(spark, "flights", *flights), hourly_weather(table(spark, "weather_observations", *readings))
+        table(spark, "flights", *flights), table(spark, "weather_observations", *readings), table(spark, "airports")
     )
     minutes = [f"{part}_delay_minutes" for part in ("extra", "knock_on", "good_weather")]
     assert rows(costs, "storm_airport", "reached_airport_days", "extra_cancellations", *minutes) == [
