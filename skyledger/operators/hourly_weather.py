@@ -8,8 +8,7 @@ gives the rollup that lines up with local clocks.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +18,13 @@ from skyledger.functions.arithmetic import exact_mean
 from skyledger.functions.clocks import known_zone
 from skyledger.functions.weather import conditions
 from skyledger.schemas import HOUR_KEY, WEATHER_HOURLY
+from skyledger.sources.tables import is_on_dates
 from skyledger.sources.warehouse import Warehouse, read_table, read_tables
 
 HOURLY_MEASURES = ["temperature", "wind_speed", "visibility", "precipitation"]
 DEPARTURE_HOUR_KEY = ["origin_airport", "flight_date", "dep_hour"]
+# Every write of the hourly table is labelled with this and the version of the readings behind it.
+COVERS = "covers"
 
 
 @cache
@@ -33,7 +35,6 @@ def _aggregates(digits: int | None) -> tuple[Column, ...]:
         exact_mean(F.col("avg_wind_speed"), digits).alias("wind_speed"),
         exact_mean(F.col("avg_visibility"), digits).alias("visibility"),
         F.max("precipitation").alias("precipitation"),
-        F.max("observation_id").alias("last_observation_id"),
     )
 
 
@@ -78,12 +79,27 @@ def local_hourly_weather(readings: DataFrame, airports: DataFrame) -> DataFrame:
     return hourly_weather(local.withColumn("observation_date", F.expr("date(observation_time)")), keep=["shifted"])
 
 
-def current_hourly_weather(warehouse: Warehouse, dates: Collection[date] | None = None) -> DataFrame:
-    """The hourly table that loads maintain or, in a warehouse without one, a rollup of the readings."""
-    is_stored = warehouse.table("weather_hourly").exists()
-    table = warehouse.table("weather_hourly" if is_stored else "weather_observations")
-    rows = table.read() if dates is None else table.read_dates(dates)
-    return rows if is_stored else hourly_weather(rows)
+def covered_version(warehouse: Warehouse) -> int | None:
+    """The version of the readings that the hourly table was last brought up to; None if there is no such table."""
+    hourly = warehouse.table("weather_hourly")
+    if label := hourly.latest_label():
+        return int(label.removeprefix(COVERS))
+    return 0 if hourly.exists() else None
+
+
+def current_hourly_weather(warehouse: Warehouse) -> DataFrame:
+    """The hourly table that loads maintain or, in a warehouse without one, a rollup of the readings.
+
+    Days whose readings have changed since the table was written, as after a load that stopped between
+    the two, are rolled up afresh.
+    """
+    readings, covered = warehouse.table("weather_observations"), covered_version(warehouse)
+    if covered is None:
+        return hourly_weather(readings.read())
+    stored, (_, stale) = warehouse.read("weather_hourly"), readings.changes_since(covered)
+    if not stale:
+        return stored
+    return stored.where(~is_on_dates("observation_date", stale)).unionByName(hourly_weather(readings.read_dates(stale)))
 
 
 def read_flights_and_weather(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +122,7 @@ def with_weather(
 
 def query_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The stored readings rolled up by airport and UTC hour, without writing anything."""
-    return hourly_weather(read_table(spark, root, "weather_observations")).drop("last_observation_id")
+    return hourly_weather(read_table(spark, root, "weather_observations"))
 
 
 def query_weather_hourly_local_time(spark: SparkSession, root: str) -> DataFrame:

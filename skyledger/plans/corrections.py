@@ -13,7 +13,7 @@ from skyledger.operators.keys import keep_first, narrowed_to
 from skyledger.schemas import BIGINT, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, TIMESTAMP, struct
 from skyledger.sources.landing import flight_file_rows
 from skyledger.sources.scratch import materialize, scratch_scope
-from skyledger.sources.tables import TableSpec, dates_in, months_of
+from skyledger.sources.tables import TableSpec, dates_in
 from skyledger.sources.warehouse import Warehouse
 
 OUTCOMES = ("dep_delay", "arr_delay", "cancelled", "diverted")
@@ -58,7 +58,7 @@ def outcome_changes(corrected: DataFrame) -> DataFrame:
 
 
 def apply_flight_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Correct the stored flights, rewriting only months that change, and return the new log entries."""
+    """Correct the stored flights, rewriting only the days that change, and return the new log entries."""
     flights, change_log = warehouse.table("flights"), warehouse.table(CHANGE_LOG)
     with scratch_scope(warehouse.spark):
         stored = flights.read_dates(dates_in(feed_dates(feed), "date_id"))
@@ -71,8 +71,8 @@ def apply_flight_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame
         logged = keep_first(change_log.read(), ["flight_id"], [F.desc("corrected_at")]).drop("corrected_at")
         entries = outcome_changes(corrected).subtract(logged).withColumn("corrected_at", timestamp(utc_now()))
         written = change_log.append(entries)
-        if months := months_of(dates_in(corrected, "flight_date")):
-            flights.upsert(corrected.select(*FLIGHTS.names), ["flight_id"], months, rebalance=False)
+        if dates := dates_in(corrected, "flight_date"):
+            flights.upsert(corrected.select(*FLIGHTS.names), ["flight_id"], dates)
     return written
 
 

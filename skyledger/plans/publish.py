@@ -6,17 +6,18 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.analytics.routes import ROUTE, busiest_first, with_route
 from skyledger.functions.arithmetic import exact_mean
 from skyledger.functions.dates import year_month
 from skyledger.operators.flight_feed import with_uniform_clocks
 from skyledger.operators.ranking import top_per_group
-from skyledger.schemas import FLIGHTS
+from skyledger.schemas import FLIGHTS, STRING, struct
 from skyledger.sources.tables import TableSpec
-from skyledger.sources.warehouse import BY_FLIGHT_MONTH, Warehouse
+from skyledger.sources.warehouse import Warehouse
 
-PUBLISHED_FLIGHTS = TableSpec("published_flights", FLIGHTS, BY_FLIGHT_MONTH)
+PUBLISHED_FLIGHTS = TableSpec("published_flights", StructType([*FLIGHTS, *struct(flight_month=STRING)]), "flight_month")
 
 # Readers must be able to tell "no value" from "no such member", so nulls are written out.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -27,7 +28,7 @@ def publish_flights(warehouse: Warehouse, months: Collection[str] | None = None)
 
     A month that is published again is replaced as a whole. The other months are not touched.
     """
-    flights = warehouse.table("flights").read(months)
+    flights = warehouse.table("flights").read(months).withColumn("flight_month", year_month("flight_date"))
     return warehouse.table(PUBLISHED_FLIGHTS).replace(with_uniform_clocks(flights), rebalance=False)
 
 

@@ -163,7 +163,6 @@ WEATHER_HOURLY = struct(
     visibility=DOUBLE,
     precipitation=DOUBLE,
     conditions=STRING,
-    last_observation_id=BIGINT,
 )
 
 LOAD_RUNS = struct(

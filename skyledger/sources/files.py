@@ -53,6 +53,23 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries)
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern. They cross from the JVM in one piece, however many they are."""
+    file_system, hadoop_path = resolve(spark, f"{literal_path(folder)}/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(hadoop_path))
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file that is not blank, without a byte order mark; empty if none is."""
     file_system, hadoop_path = resolve(spark, path)

@@ -1,42 +1,39 @@
 """Parquet tables whose writes appear whole or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` marker there::
+Every write goes to a new numbered folder and counts once its ``_SUCCESS`` marker is there::
 
-    flights.parquet                                     rows adopted from an export (optional)
-    flights/write=000001-append/flight_month=2025-02/
-    flights/write=000002-replace/flight_month=2024-01/  hides all earlier rows of that month
+    flights.parquet                                       rows adopted from an export (optional)
+    flights/write=000001-append/flight_date=2025-02-03/
+    flights/write=000002-replace/flight_date=2024-01-16/  hides all earlier rows of that day
 
-Nothing is overwritten or deleted. A job that stops while writing leaves the table as it was, and a
-DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
+No finished write is overwritten or deleted. A job that stops while writing leaves the table as it was,
+and a DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.dates import year_month
 from skyledger.sources import files
 from skyledger.sources.literals import literal_table
 
-_WRITE_NAME = re.compile(r"write=(?P<number>\d+)-(?P<kind>append|replace)(?:-(?P<label>.+))?")
+_WRITE_NAME = re.compile(r".*/write=(?P<number>\d+)-(?P<kind>append|replace)(?:-(?P<label>[^/]+))?")
+_MARKER = "_SUCCESS"
 _MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
 _GREGORIAN_START = date(1582, 10, 15)
+# The one partition of an unpartitioned table, and what Spark calls the partition of a null.
 _WHOLE_TABLE = ""
-
-
-class ByMonth(NamedTuple):
-    """Keep one folder per month of ``date_column``, named ``<folder_column>=yyyy-MM``."""
-
-    date_column: str
-    folder_column: str
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -45,7 +42,8 @@ class TableSpec:
 
     name: str
     schema: StructType
-    by_month: ByMonth | None = None
+    partitioned_by: str | None = None
+    """A date or ``yyyy-MM`` column with a folder per value. Filters on it skip folders."""
     serial: str | None = None
     """An id column. A new row gets a unique value above all stored ones; there are gaps."""
     backfill: Callable[[], dict[str, Column]] | None = None
@@ -57,6 +55,8 @@ class _Write(NamedTuple):
     path: str
     replaces: bool
     label: str | None
+    folders: dict[str, str]
+    """The folder of each partition."""
 
 
 class Table:
@@ -70,148 +70,170 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was adopted or has ever been written."""
-        return files.exists(self.spark, self._export) or next(self._newest_writes(), None) is not None
+        return files.exists(self.spark, self._export) or bool(self._newest_writes())
+
+    def version(self) -> int:
+        """The number of the latest write, or 0 before the first."""
+        return next((write.number for write in self._newest_writes()), 0)
+
+    def latest_label(self) -> str | None:
+        """The label of the latest write that has one."""
+        return next((write.label for write in self._newest_writes() if write.label), None)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some ``yyyy-MM`` months; none if the table does not exist."""
-        if malformed := [month for month in months or () if not _MONTH.fullmatch(month)]:
+        if months is None:
+            return self._open(lambda partition: True, F.lit(True))
+        if malformed := [month for month in months if not _MONTH.fullmatch(month)]:
             raise ValueError(f"Months must be written yyyy-MM: {malformed}")
-        rows = self._open(months)
-        return rows if months is None else rows.where(_is_in_months(self.spec.by_month.date_column, months))
+        return self._open(lambda partition: partition[:7] in months, _is_in_months(self.spec.partitioned_by, months))
 
     def read_dates(self, dates: Collection[date], column: str | None = None) -> DataFrame:
-        """The current rows of some dates, going by the table's date column or by a timestamp ``column``."""
-        return self._open(months_of(dates)).where(is_on_dates(column or self.spec.by_month.date_column, dates))
+        """The current rows of some dates. Adopted rows go by the timestamp ``column``, if one is named."""
+        days = {day.isoformat() for day in dates}
+        return self._open(lambda partition: partition in days, is_on_dates(column or self.spec.partitioned_by, dates))
+
+    def changes_since(self, version: int) -> tuple[DataFrame, list[date]]:
+        """The current rows that were written after a :meth:`version`, and the dates of their partitions."""
+        later, _ = _current_folders(write for write in self._newest_writes() if write.number > version)
+        return self._scan(later), sorted(map(date.fromisoformat, set(later.values()) - {_NULL_PARTITION}))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows, under new ids, and return them as written. Columns that they lack are null.
 
-        A ``label`` makes the call repeatable: if a write with that label is complete, its rows are
-        returned and nothing is added.
+        Without rows, nothing is left behind. A ``label`` makes the call repeatable: if a write with that
+        label is complete, its rows are returned and nothing is added.
         """
-        if self.spec.serial:
-            rows = rows.drop(self.spec.serial)
-        if label is None:
-            return self._write(rows, "append")
-        done = next(self._newest_writes(label), None)
-        return self._scan(self._data_folders(done.path).values()) if done else self._write(rows, f"append-{label}")
+        if label and (done := [write for write in self._newest_writes() if write.label == label]):
+            return self._scan(done[0].folders.values())
+        return self._write(rows.drop(self.spec.serial) if self.spec.serial else rows, "append", label)
 
-    def replace(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Replace the months that occur in the rows, or all of an unpartitioned table; return them.
+    def replace(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> DataFrame:
+        """Replace the partitions that occur in the rows, or all of an unpartitioned table; return them.
 
-        Rows that come straight from a table in monthly order can do without the ``rebalance`` shuffle.
+        Rows that come straight from a table in date order can do without the ``rebalance`` shuffle.
         """
-        return self._write(rows, "replace", rebalance)
+        return self._write(rows, "replace", label, rebalance)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None, rebalance: bool = True
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None = None) -> DataFrame:
         """Replace the stored rows that have a key of ``rows`` and add the rest.
 
-        ``months`` must cover the rows. Only those months are rewritten, and they are returned whole.
+        ``dates`` must cover the rows. Only those days are rewritten, and they are returned whole.
         """
-        kept = self.read(months).join(rows.select(*key), list(key), "left_anti")
-        return self.replace(kept.unionByName(rows.to(self.spec.schema)), rebalance)
+        stored = self.read() if dates is None else self.read_dates(dates)
+        kept = stored.join(rows.select(*key), list(key), "left_anti")
+        return self.replace(kept.unionByName(rows.to(self.spec.schema)))
 
     def compact(self, months: Collection[str] | None = None) -> None:
         """Rewrite the table, or some of its months, as one write, so that reading it opens fewer files."""
-        self.replace(self.read(months if self.spec.by_month else None))
+        inherited = next((write.label for write in self._newest_writes() if write.replaces), None)
+        self.replace(self.read(months if self.spec.partitioned_by else None), inherited)
 
     def superseded_folders(self) -> list[str]:
         """The folders that later writes hide. They can be removed once no running job reads them."""
-        current, superseded = set(self._current_folders(None)[0]), []
-        for write in self._newest_writes():
-            folders = set(self._data_folders(write.path).values())
+        writes, superseded = self._newest_writes(), []
+        current = _current_folders(writes)[0].keys()
+        for write in writes[1:]:
+            folders = set(write.folders.values())
             superseded += sorted(folders - current) if folders & current else [write.path]
         return superseded
 
-    def _newest_writes(self, label: str | None = None) -> Iterator[_Write]:
-        """The complete writes, or those with a label, from the latest to the first."""
-        for folder in reversed(self._folders):
-            for write in reversed(self._started_writes(folder)):
-                if label in (None, write.label) and files.exists(self.spark, f"{write.path}/_SUCCESS"):
-                    yield write
-
-    def _started_writes(self, folder: str) -> list[_Write]:
-        entries = files.list_folder(self.spark, folder) if files.exists(self.spark, folder) else []
-        return sorted(
-            _Write(int(name["number"]), entry.path, name["kind"] == "replace", name["label"])
-            for entry in entries
-            if (name := _WRITE_NAME.fullmatch(entry.name))
-        )
-
-    def _data_folders(self, write_folder: str) -> dict[str, str]:
-        if not self.spec.by_month:
+    def _newest_writes(self) -> list[_Write]:
+        """The complete writes from the latest to the first."""
+        return [write for folder in reversed(self._folders) for write in self._complete_writes(folder)]
+
+    def _complete_writes(self, folder: str) -> list[_Write]:
+        """One listing finds them all, with their partitions."""
+        contents = defaultdict(list)
+        for path in files.glob(self.spark, folder, f"write=*/{{{_MARKER},*=*}}"):
+            write, _, child = path.rpartition("/")
+            contents[write].append(child)
+        writes = [
+            _Write(int(name["number"]), path, name["kind"] == "replace", name["label"], self._partitions(path, held))
+            for path, held in contents.items()
+            if _MARKER in held and (name := _WRITE_NAME.fullmatch(path))
+        ]
+        return sorted(writes, key=lambda write: -write.number)
+
+    def _partitions(self, write_folder: str, children: Iterable[str]) -> dict[str, str]:
+        if not self.spec.partitioned_by:
             return {_WHOLE_TABLE: write_folder}
-        months = files.list_folder(self.spark, write_folder)
-        return {month.name.partition("=")[2]: month.path for month in months}
-
-    def _scan(self, paths: Collection[str]) -> DataFrame:
-        if not paths:
+        prefix, names = f"{self.spec.partitioned_by}=", sorted(set(children) - {_MARKER})
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{write_folder} is not partitioned by {self.spec.partitioned_by}")
+        return {name.removeprefix(prefix): f"{write_folder}/{name}" for name in names}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """Naming the table's own folder as the base lets Spark see, and prune by, the partition column."""
+        depth, by_base = 2 if self.spec.partitioned_by else 1, defaultdict(list)
+        for folder in folders:
+            by_base[folder.rsplit("/", depth)[0]].append(files.literal_path(folder))
+        scans = [
+            self.spark.read.schema(self.spec.schema).option("basePath", base).parquet(*paths)
+            for base, paths in by_base.items()
+        ]
+        if not scans:
             return literal_table(self.spark, self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*map(files.literal_path, paths))
-
-    def _current_folders(self, months: Collection[str] | None) -> tuple[list[str], set[str]]:
-        """The written folders of ``months`` that no later write hides, and all months ever replaced."""
-        folders, replaced = [], set()
-        for write in self._newest_writes():
-            written = self._data_folders(write.path)
-            current = written.keys() - replaced
-            folders += [written[month] for month in sorted(current) if months is None or month in months]
-            if write.replaces:
-                replaced |= current
-            if _WHOLE_TABLE in replaced:
-                break
-        return folders, replaced
+        return reduce(DataFrame.union, scans).selectExpr(*self.spec.schema.names)
 
-    def _open(self, months: Collection[str] | None) -> DataFrame:
-        folders, replaced = self._current_folders(months)
+    def _open(self, is_wanted: Callable[[str], bool], adopted_filter: Column) -> DataFrame:
+        current, replaced = _current_folders(self._newest_writes())
+        folders = [folder for folder, partition in current.items() if is_wanted(partition)]
         if _WHOLE_TABLE in replaced or not files.exists(self.spark, self._export):
             return self._scan(folders)
-        adopted = self._scan([self._export])
+        adopted = self.spark.read.schema(self.spec.schema).parquet(files.literal_path(self._export))
+        adopted = adopted.where(adopted_filter)
         if replaced:
-            adopted = adopted.where(~_is_in_months(self.spec.by_month.date_column, replaced))
+            adopted = adopted.where(~_is_in_partitions(self.spec.partitioned_by, replaced))
         if self.spec.backfill:
             adopted = adopted.withColumns(self.spec.backfill())
         return adopted.unionByName(self._scan(folders)) if folders else adopted
 
-    def _write(self, rows: DataFrame, kind: str, rebalance: bool = True) -> DataFrame:
-        started = self._started_writes(self._folders[-1])
-        number = started[-1].number + 1 if started else 1
-        folder = f"{self._folders[-1]}/write={number:06d}-{kind}"
-        rows, by_month = rows.to(self.spec.schema), self.spec.by_month
-        folder_columns = [by_month.folder_column] if by_month else []
-        if by_month:
-            rows = rows.withColumn(by_month.folder_column, year_month(by_month.date_column))
+    def _write(self, rows: DataFrame, kind: str, label: str | None, rebalance: bool = True) -> DataFrame:
+        started = (path for folder in self._folders for path in files.glob(self.spark, folder, "write=*"))
+        number = 1 + max((int(name["number"]) for name in map(_WRITE_NAME.fullmatch, started) if name), default=0)
+        folder = f"{self._folders[-1]}/write={number:06d}-{kind}" + (f"-{label}" if label else "")
+        rows, columns = rows.to(self.spec.schema), [self.spec.partitioned_by] if self.spec.partitioned_by else []
         if rebalance:
-            # This merges small partitions and splits large ones, so a hot month is not left to one task.
-            rows = rows.hint("rebalance", *folder_columns)
-        if by_month:
-            rows = rows.sortWithinPartitions(by_month.folder_column, by_month.date_column)
+            # This merges small partitions and splits large ones, so a hot day is not left to one task.
+            rows = rows.hint("rebalance", *columns)
         if serial := self.spec.serial:
             fresh = F.monotonically_increasing_id() + (self._highest_serial() + 1)
             rows = rows.withColumn(serial, F.coalesce(serial, fresh))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=folder_columns)
-        return self._scan(self._data_folders(folder).values())
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(folder, partitionBy=columns)
+
+        folders = files.glob(self.spark, folder, "*=*") if columns else [folder]
+        written = self._scan(folders)
+        if kind == "append" and (not folders if columns else written.isEmpty()):
+            # The folder was made just above, and without its marker no reader has seen it.
+            file_system, path = files.resolve(self.spark, folder)
+            file_system.delete(path, True)
+            return self._scan([])
+        files.create(self.spark, f"{folder}/{_MARKER}")
+        return written
 
     def _highest_serial(self) -> int:
         """Ids only grow, so the highest is in the latest append or after it; older data is not read."""
         highest = F.max(self.spec.serial)
         recent: list[str] = []
         for write in self._newest_writes():
-            written = self._data_folders(write.path)
-            recent += written.values()
-            if written and not write.replaces:
+            recent += write.folders.values()
+            if write.folders and not write.replaces:
                 if (found := self._scan(recent).agg(highest).first()[0]) is not None:
                     return found
                 break
         return self.read().agg(highest).first()[0] or 0
 
 
-def months_of(dates: Collection[date]) -> set[str]:
-    """The ``yyyy-MM`` months in which the dates fall."""
-    return {day.isoformat()[:7] for day in dates}
+def _current_folders(newest_writes: Iterable[_Write]) -> tuple[dict[str, str], set[str]]:
+    """The partition of each folder that no later write hides, and all partitions that were ever replaced."""
+    current, replaced = {}, set()
+    for write in newest_writes:
+        current |= {folder: partition for partition, folder in write.folders.items() if partition not in replaced}
+        if write.replaces:
+            replaced |= write.folders.keys()
+    return current, replaced
 
 
 def dates_in(rows: DataFrame, column: str) -> list[date]:
@@ -240,3 +262,8 @@ def _is_in_months(column: str, months: Collection[str]) -> Column:
     """A test written as date ranges, which Parquet can check against its statistics."""
     ranges = [f"({column} >= DATE '{month}' AND {column} <= last_day(DATE '{month}'))" for month in sorted(months)]
     return F.expr(" OR ".join(ranges) or "false")
+
+
+def _is_in_partitions(column: str, partitions: Collection[str]) -> Column:
+    days = ", ".join(f"DATE '{day}'" for day in sorted(partitions) if day != _NULL_PARTITION) or "NULL"
+    return F.expr(f"if({column} IS NULL, {_NULL_PARTITION in partitions}, ({column} IN ({days})) IS TRUE)")

@@ -12,10 +12,7 @@ from skyledger.functions.clocks import clock_hour
 from skyledger.functions.weather import reading_conditions
 from skyledger.sources import files
 from skyledger.sources.scratch import new_folder
-from skyledger.sources.tables import ByMonth, Table, TableSpec
-
-BY_FLIGHT_MONTH = ByMonth("flight_date", "flight_month")
-BY_OBSERVATION_MONTH = ByMonth("observation_date", "observation_month")
+from skyledger.sources.tables import Table, TableSpec
 
 
 @cache
@@ -32,15 +29,15 @@ _SPECS = (
     TableSpec("airports", schemas.AIRPORTS),
     TableSpec("carriers", schemas.CARRIERS),
     TableSpec("date_dim", schemas.DATE_DIM),
-    TableSpec("flights", schemas.FLIGHTS, BY_FLIGHT_MONTH, serial="flight_id", backfill=_departure_hour),
+    TableSpec("flights", schemas.FLIGHTS, "flight_date", serial="flight_id", backfill=_departure_hour),
     TableSpec(
         "weather_observations",
         schemas.WEATHER_OBSERVATIONS,
-        BY_OBSERVATION_MONTH,
+        "observation_date",
         serial="observation_id",
         backfill=_conditions,
     ),
-    TableSpec("weather_hourly", schemas.WEATHER_HOURLY, BY_OBSERVATION_MONTH),
+    TableSpec("weather_hourly", schemas.WEATHER_HOURLY, "observation_date"),
     TableSpec("load_runs", schemas.LOAD_RUNS, serial="run_id"),
     TableSpec("rejected_records", schemas.REJECTED_RECORDS, serial="reject_id"),
     TableSpec("carrier_names", schemas.CARRIER_NAMES),

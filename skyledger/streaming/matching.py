@@ -3,7 +3,7 @@
 A stream-stream join without a watermark would keep both tables in its state and pair every flight with
 every reading of its hour. Instead each batch is appended to a table of arrivals, with its readings
 reduced to one row per hour, and only what the batch adds to the join is computed: its flights with
-all readings so far, and earlier flights with its readings.
+all readings so far, and earlier flights with its readings. Other hours are dropped as they are scanned.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from skyledger.operators.hourly_weather import DEPARTURE_HOUR_KEY, with_hour
 from skyledger.schemas import BIGINT, DATE, DOUBLE, HOUR_KEY, INT, STRING, struct
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import TableSpec, dates_in
-from skyledger.sources.warehouse import BY_OBSERVATION_MONTH, Warehouse
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import start
 
 _EXTREMES = {"readings": BIGINT, "min_visibility": DOUBLE, "max_wind": DOUBLE, "max_precipitation": DOUBLE}
@@ -28,7 +28,7 @@ _EXTREMES = {"readings": BIGINT, "min_visibility": DOUBLE, "max_wind": DOUBLE, "
 MATCH_ARRIVALS = TableSpec(
     "match_arrivals",
     struct(airport_code=STRING, observation_date=DATE, hour=INT, batch_id=BIGINT, flight_id=BIGINT, **_EXTREMES),
-    BY_OBSERVATION_MONTH,
+    "observation_date",
 )
 # One row per flight and batch that brought it readings; flight_weather_matches adds them up.
 MATCHES = TableSpec("flight_weather_matches", struct(flight_id=BIGINT, **_EXTREMES))
@@ -61,7 +61,8 @@ def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     reduced = batch.where(is_flight).unionByName(hours, allowMissingColumns=True)
     written = arrivals.append(reduced.withColumn("batch_id", F.lit(batch_id)), label)
 
-    known = arrivals.read_dates(dates_in(written, "observation_date"))
+    touched = materialize(written.select(*HOUR_KEY).distinct())
+    known = arrivals.read_dates(dates_in(touched, "observation_date")).join(touched, HOUR_KEY, "left_semi")
     known = known.withColumn("is_new", F.col("batch_id") == batch_id)
     # New flights take every reading so far; earlier flights take only the new readings.
     for_new_flights = F.explode(F.expr("if(is_new, array(true, false), array(true))"))

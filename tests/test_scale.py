@@ -83,7 +83,7 @@ def test_a_hot_departure_hour_is_split_over_tasks(spark, warehouse):
     assert plan.count("SortMergeJoin(skew=true)") == 2
 
 
-def test_a_hot_month_is_written_by_several_tasks(spark, warehouse):
+def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
     with settings(spark, TINY_PARTITIONS):
         assert len(warehouse.table("flights").append(copies_of_one_flight(spark, 40_000)).inputFiles()) == 8
 
