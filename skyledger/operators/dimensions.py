@@ -14,6 +14,9 @@ from skyledger.functions.text import parsed_once, to_date, to_integer, to_string
 from skyledger.sources.landing import flight_file_rows
 from skyledger.sources.warehouse import read_table, read_tables
 
+# The fields of a flight file from which a carrier is made.
+CARRIER_FIELDS = ["reporting_airline", "dot_id_reporting_airline"]
+
 
 def new_carriers(feed: DataFrame, stored: DataFrame, names: DataFrame) -> DataFrame:
     """The carriers that flight files mention and ``stored`` lacks.

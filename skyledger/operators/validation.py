@@ -69,12 +69,22 @@ WEATHER_RANGES = {
 
 def rule_failures(raw: DataFrame, ids: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
     """One row per failing text cell: ``ids``, ``column_name``, ``check_name`` and ``failure_value``."""
-    numbers = {_number_of(name): F.col(name) for name, rule in rules.items() if rule.is_numeric}
-    parsed = map_columns(raw.withColumns(numbers), list(numbers), text.to_number)
-    failures = _failures(parsed, ids, {name: _broken_check(name, rule) for name, rule in rules.items()})
+    broken_checks = {name: _broken_check(name, rule) for name, rule in rules.items()}
+    failures = _failures(_with_numbers(raw, rules), ids, broken_checks)
     return failures.withColumn("failure_value", text.present(F.col("failure_value")))
 
 
+def with_failures(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Add each row's ``failures`` as words of the form ``column:check``; empty if it has none."""
+    words = (F.concat(F.lit(f"{name}:"), _broken_check(name, rule)) for name, rule in rules.items())
+    return _with_numbers(raw, rules).withColumn("failures", F.concat_ws(" ", *words)).drop(*map(_number_of, rules))
+
+
+def _with_numbers(raw: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    numbers = {_number_of(name): F.col(name) for name, rule in rules.items() if rule.is_numeric}
+    return map_columns(raw.withColumns(numbers), list(numbers), text.to_number)
+
+
 def _number_of(name: str) -> str:
     return f"_{name}_number"
 

@@ -75,6 +75,8 @@ READING_KEY = ["airport_code", "observation_time"]
 HOUR_KEY = ["airport_code", "observation_date", "hour"]
 RUN_KEY = ["file_name", "source"]
 REJECT_KEY = ["source", "file_name", "row_num"]
+# Where a stored row came from.
+LINEAGE = ["source_file", "source_row"]
 
 # The fields of the three raw feeds. Only the airport list is bound by position.
 FLIGHT_FIELDS = (*(field for _, field in FLIGHT_COLUMNS.values()), "dot_id_reporting_airline")
@@ -151,6 +153,8 @@ WEATHER_OBSERVATIONS = struct(
     precipitation=DOUBLE,
     snow_depth=DOUBLE,
     conditions=STRING,
+    source_file=STRING,
+    source_row=BIGINT,
 )
 WEATHER_HOURLY = struct(
     airport_code=STRING,

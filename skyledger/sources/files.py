@@ -17,6 +17,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    size: int
     modified_at: datetime
 
 
@@ -38,8 +39,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """A folder's children in name order, without those Spark ignores (``_x`` and ``.x``)."""
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file of that name without a word."""
+    return name.startswith(("_", "."))
+
+
+def is_readable_name(name: str) -> bool:
+    """Whether Spark can read a file of that name. It takes a colon for the end of a URI scheme."""
+    return not is_hidden(name) and ":" not in name
+
+
+def list_folder(spark: SparkSession, folder: str, hidden: bool = False) -> list[Entry]:
+    """A folder's children in name order; the ``hidden`` ones only on request."""
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         raise FileNotFoundError(f"No such folder: {folder}")
@@ -47,9 +58,9 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     for status in file_system.listStatus(hadoop_path):
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
-            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-            entries.append(Entry(name, path, status.isDirectory(), modified_at.replace(tzinfo=None)))
+        if hidden or not is_hidden(name):
+            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
+            entries.append(Entry(name, path, status.isDirectory(), status.getLen(), modified_at))
     return sorted(entries)
 
 

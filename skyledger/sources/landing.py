@@ -4,28 +4,41 @@
     *.csv             on-time flight files, each with its own header
     weather/*.csv     station readings, each with its own header
 
-Anything else is ignored, as are names that start with ``_`` or ``.``, such as uploads in progress.
-A flight file is loaded once, so give a file or a folder of parts its final name only when it is whole.
+Anything else is ignored. A *delivery* is a file, or a folder of parts that are read in name order as if
+they were one file. It is loaded once, so give it its final name only when it is whole.
+
+Spark cannot read a name that starts with ``_`` or ``.`` or holds a colon. Land such a file under its
+:func:`landing_name`, and it is known by its own name everywhere. Under the bare name it is reported as
+unreadable and stays pending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import logging
+import re
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
-from skyledger.schemas import FLIGHT_FIELDS, LANDED_FILES, WEATHER_FIELDS
+from skyledger.schemas import BIGINT, FLIGHT_FIELDS, LANDED_FILES, LINEAGE, STRING, WEATHER_FIELDS, struct
 from skyledger.sources import files, text_files
 from skyledger.sources.literals import literal_table
-from skyledger.sources.text_files import Headers, NumberedScan
+
+log = logging.getLogger(__name__)
 
 AIRPORT_FILE = "airports.dat"
 WEATHER_FOLDER = "weather"
 _CSV_SUFFIX = ".csv"
 _NOT_FLIGHTS = "airport"
-_NUMBERED_WEATHER_FIELDS = ("reading_num", *WEATHER_FIELDS)
+_ESCAPED_CODES = "5F|2E|3A|2F|25"
+_ARRIVALS = struct(path=STRING, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def is_flight_file(file_name: Column) -> Column:
@@ -38,6 +51,30 @@ def flight_file_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_flight_file(F.col("file_name")))
 
 
+def landing_name(file_name: str) -> str:
+    """The name with whatever Spark cannot read percent-encoded: ``_late.csv`` lands as ``%5Flate.csv``."""
+    return re.sub(rf"^[_.]|[:/]|%(?={_ESCAPED_CODES})", lambda match: f"%{ord(match[0]):02X}", file_name)
+
+
+def _own_name(landed_name: str) -> str:
+    decoded = re.sub(f"%({_ESCAPED_CODES})", lambda match: chr(int(match[1], 16)), landed_name)
+    return decoded if landing_name(decoded) == landed_name else landed_name
+
+
+class Delivery(NamedTuple):
+    """A flight file. If it is empty, or has a name that Spark cannot read, it has no ``headers``."""
+
+    name: str
+    headers: text_files.Headers
+    """The header of each of its parts by path, in name order."""
+
+    @property
+    def absent_fields(self) -> list[str]:
+        """The fields that any of its parts lacks, in alphabetical order."""
+        absent = (text_files.absent_fields(header, FLIGHT_FIELDS) for header in self.headers.values())
+        return sorted(set().union(*absent))
+
+
 @dataclass(frozen=True)
 class Landing:
     """Reads a landing folder into the raw feed tables. All values stay text, exactly as written."""
@@ -54,107 +91,162 @@ class Landing:
         return files.exists(self.spark, f"{self.folder}/{name}")
 
     def listing(self) -> DataFrame:
-        """One row per delivery: ``file_name``, ``landed_at`` and, for CSV files, ``header_names``."""
-        entries = [entry for entry in files.list_folder(self.spark, self.folder) if entry.name != WEATHER_FOLDER]
-        tabular = {entry.name: self._parts([entry]) for entry in entries if _CSV_SUFFIX in entry.name.lower()}
-        first_parts = {name: parts[0] for name, parts in tabular.items() if parts}
-        headers = text_files.read_headers(self.spark, first_parts.values())
-        rows = [(it.name, it.modified_at, headers.get(first_parts.get(it.name)) or None) for it in entries]
+        """One row per delivery: ``file_name``, ``landed_at`` and, for readable CSV files, ``header_names``."""
+        entries = {name: entry for name, entry in self._entries().items() if name != WEATHER_FOLDER}
+        tabular = self._deliveries({name: entry for name, entry in entries.items() if _CSV_SUFFIX in name.lower()})
+        first_headers = {name: next(iter(headers.values()), None) for name, headers in tabular}
+        rows = [(name, entry.modified_at, first_headers.get(name)) for name, entry in entries.items()]
         return literal_table(self.spark, LANDED_FILES, rows)
 
     def airport_feed(self) -> DataFrame:
         """The lines of the airport list: ``line_num`` from 0, blank lines included, and ``line``."""
-        path = files.literal_path(f"{self.folder}/{AIRPORT_FILE}")
-        lines = text_files.with_split(self.spark.read.options(**text_files.STRICT_READ).text(path))
-        numbered = text_files.number_rows(lines, self.folder).rows
-        return numbered.selectExpr("row_position AS line_num", "value AS line")
+        path = files.qualified(self.spark, f"{self.folder}/{AIRPORT_FILE}")
+        numbered = text_files.number_rows(text_files.scan_lines(self.spark, path), {path: AIRPORT_FILE})
+        return numbered.selectExpr("row_position AS line_num", "line")
+
+    def flight_deliveries(self, skip: Collection[str] = (), only: Collection[str] | None = None) -> list[Delivery]:
+        """The flight files not named in ``skip``, or ``only`` some. What is wrong with any of them is logged."""
+        entries = self._entries()
+        names = (entries.keys() if only is None else entries.keys() & only) - set(skip)
+        flight_names = sorted(name for name in names if name.endswith(_CSV_SUFFIX) and _NOT_FLIGHTS not in name.lower())
+        deliveries = self._deliveries({name: entries[name] for name in flight_names})
+        for delivery in deliveries:
+            if not delivery.headers:
+                log.warning("%s is empty or has a name that Spark cannot read; it stays pending", delivery.name)
+            elif absent := delivery.absent_fields:
+                log.warning("Columns missing from %s: %s", delivery.name, ", ".join(absent))
+        return deliveries
 
     def flight_feed(self, skip: Collection[str] = (), fields: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
         """The rows of the flight files not named in ``skip``: ``file_name``, ``row_num`` and ``fields``."""
-        headers = text_files.read_headers(self.spark, self._flight_paths(skip))
-        cells = text_files.scan_cells(self.spark, headers, self._numbered(fields), self.multiline)
-        return self._flight_rows(text_files.number_rows(cells, self.folder), headers, fields)
+        return self.read_flights(self.flight_deliveries(skip), fields)
 
-    def weather_feed(self) -> DataFrame:
-        """The station readings. ``reading_num`` is the files' own, or else the order of files and rows.
+    def read_flights(
+        self, deliveries: Sequence[Delivery], fields: Sequence[str] = FLIGHT_FIELDS, prepare: Step | None = None
+    ) -> DataFrame:
+        """``file_name``, ``row_num`` and the ``fields`` of the deliveries, or whatever ``prepare`` makes of those.
 
-        A file without the ``station`` and ``valid`` columns, such as a saved error page, raises.
+        The rows have to be written down to be numbered. ``prepare`` runs before that, in the only pass over
+        the text, and must hand on all columns that are not fields.
         """
-        headers = self._weather_headers(self._weather_paths())
-        cells = text_files.scan_cells(self.spark, headers, _NUMBERED_WEATHER_FIELDS, self.multiline)
-        return _weather_rows(text_files.number_rows(cells, self._weather_folder), headers)
+        rows = self._scan_flights(deliveries, fields)
+        return self._numbered(prepare(rows) if prepare else rows, deliveries)
 
-    def stream_flight_cells(self, files_per_batch: int, max_columns: int | None = None) -> DataFrame:
-        """The flight files as a stream of positional cells, for :meth:`bind_flight_cells`.
+    def first_flights_with(self, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
+        """Like :meth:`read_flights`, but only each split's first row with each combination of values.
 
-        The schema has ``max_columns`` cells, by default as many as the widest file that has landed so
-        far. A later file that needs more stops the stream, and starting it again takes that file in.
+        Next to nothing is written down. ``row_num`` orders these rows without counting the others.
         """
-        width = max_columns or self._widest(self._flight_paths(), FLIGHT_FIELDS)
-        return self._stream_cells(self.folder, width, files_per_batch)
-
-    def bind_flight_cells(self, cells: DataFrame, rows_before: Mapping[str, int]) -> DataFrame:
-        """Turn one batch of streamed cells into flight feed rows, given each file's rows in earlier batches."""
-        scan = text_files.number_rows(cells, self.folder, rows_before)
-        return self._flight_rows(scan, text_files.read_headers(self.spark, scan.paths.values()), FLIGHT_FIELDS)
-
-    def stream_weather_cells(self, files_per_batch: int) -> DataFrame:
-        """The station files as a stream of positional cells, for :meth:`bind_weather_cells`."""
-        width = self._widest(self._weather_paths(), _NUMBERED_WEATHER_FIELDS)
-        return self._stream_cells(self._weather_folder, width, files_per_batch)
-
-    def bind_weather_cells(self, cells: DataFrame) -> DataFrame:
-        """Turn one batch of streamed cells into weather feed rows."""
-        scan = text_files.number_rows(cells, self._weather_folder)
-        return _weather_rows(scan, self._weather_headers(scan.paths.values()))
-
-    def _stream_cells(self, folder: str, width: int, files_per_batch: int) -> DataFrame:
-        reader = files.stream_reader(self.spark, text_files.cell_schema(width), files_per_batch)
-        reader.options(**text_files.HEADERED_CSV, multiLine=self.multiline)
-        return text_files.with_split(reader.csv(f"{files.literal_path(folder)}/*{_CSV_SUFFIX}"))
-
-    def _widest(self, paths: Sequence[str], at_least: Sequence[str]) -> int:
-        return max(map(len, [at_least, *text_files.read_headers(self.spark, paths).values()]))
-
-    @property
-    def _weather_folder(self) -> str:
-        return f"{self.folder}/{WEATHER_FOLDER}"
-
-    def _weather_paths(self) -> list[str]:
-        return self._parts(self._csv_files(self._weather_folder))
-
-    def _weather_headers(self, paths: Collection[str]) -> Headers:
-        headers = text_files.read_headers(self.spark, paths)
+        combinations = self._scan_flights(deliveries, fields).groupBy(*text_files.SPLIT, *fields)
+        return self._numbered(combinations.agg(*(F.min(name).alias(name) for name in ("_id", "_declared"))), deliveries)
+
+    def station_files(self) -> list[files.Entry]:
+        """The files and parts of station readings, named by their path in the weather folder. An unreadable raises."""
+        folder, found = f"{self.folder}/{WEATHER_FOLDER}", []
+        for entry in files.list_folder(self.spark, folder, hidden=True):
+            if entry.name.endswith(_CSV_SUFFIX):
+                if not files.is_readable_name(entry.name):
+                    raise ValueError(f"Spark cannot read {entry.path}; land it as {landing_name(entry.name)}")
+                inside = files.list_folder(self.spark, entry.path) if entry.is_folder else None
+                found += [entry] if inside is None else [it._replace(name=f"{entry.name}/{it.name}") for it in inside]
+        return found
+
+    def weather_feed(
+        self,
+        stations: DataFrame | None = None,
+        first_day: date | Column | None = None,
+        last_day: date | Column | None = None,
+        station_files: Sequence[files.Entry] | None = None,
+    ) -> DataFrame:
+        """The station readings. ``reading_num`` is the files' own, or else follows the order of files and rows.
+
+        Given ``stations`` (rows with a ``station_id``) or a span of days, only those readings leave the scan. A day
+        may also be a column of ``stations``, which gives every station its own span. A file without the
+        ``station`` and ``valid`` columns, such as a saved error page, raises.
+        """
+        chosen = self.station_files() if station_files is None else station_files
+        day, wanted = F.substring("valid", 1, len("yyyy-MM-dd")), F.lit(True)
+        if first_day is not None:
+            wanted &= day >= _as_text(first_day)
+        if last_day is not None:
+            wanted &= day <= _as_text(last_day)
+        rows = self._scan_readings(chosen)
+        if stations is not None:
+            rows = rows.join(stations, (F.col("station") == F.col("station_id")) & wanted, "left_semi")
+        return _numbered_readings(rows.where(wanted) if stations is None else rows, chosen).drop(*LINEAGE)
+
+    def ranked_readings(self, station_files: Sequence[files.Entry]) -> DataFrame:
+        """The :meth:`weather_feed` of some files, with a ``source_file`` and ``source_row`` that order it among all."""
+        return _numbered_readings(self._scan_readings(station_files), station_files)
+
+    def station_days(self, station_files: Sequence[files.Entry]) -> DataFrame:
+        """The distinct ``file_name``, ``station`` and ``day``, as written, of some station files."""
+        days = self._scan_readings(station_files).selectExpr("_path", "station", "left(valid, 10) AS day").distinct()
+        return text_files.with_file_name(days, _names_by_path(station_files)).select("file_name", "station", "day")
+
+    def stream_arrivals(self, files_per_batch: int, subfolder: str = "") -> DataFrame:
+        """The ``path`` of every file that lands, as a stream. No file is opened."""
+        reader = files.stream_reader(self.spark, _ARRIVALS, files_per_batch).format("binaryFile")
+        folder = files.literal_path(f"{self.folder}/{subfolder}")
+        return reader.load(folder, recursiveFileLookup=True, ignoreMissingFiles=True).select("path")
+
+    def delivery_names(self, paths: Iterable[str]) -> set[str]:
+        """The deliveries that paths from :meth:`stream_arrivals` belong to."""
+        prefix = files.qualified(self.spark, self.folder).rstrip("/") + "/"
+        return {_own_name(path.removeprefix(prefix).partition("/")[0]) for path in paths}
+
+    def _entries(self) -> dict[str, files.Entry]:
+        """What has landed, by its own name. Of hidden things only CSV files count, and a readable twin comes first."""
+        listed = files.list_folder(self.spark, self.folder, hidden=True)
+        shown = [entry for entry in listed if entry.name.endswith(_CSV_SUFFIX) or not files.is_hidden(entry.name)]
+        return {_own_name(it.name): it for it in sorted(shown, key=lambda it: files.is_readable_name(it.name))}
+
+    def _deliveries(self, entries: dict[str, files.Entry]) -> list[Delivery]:
+        paths = {name: self._readable_parts(entry) for name, entry in entries.items()}
+        headers = text_files.read_headers(self.spark, [path for parts in paths.values() for path in parts])
+        return [Delivery(name, {it: headers[it] for it in parts if headers[it]}) for name, parts in paths.items()]
+
+    def _readable_parts(self, entry: files.Entry) -> list[str]:
+        """All parts or none, since a delivery must not pass for loaded while one of them is unread."""
+        parts = files.list_folder(self.spark, entry.path) if entry.is_folder else [entry]
+        return [part.path for part in parts] if all(files.is_readable_name(it.name) for it in (entry, *parts)) else []
+
+    def _scan_flights(self, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
+        headers = {path: header for delivery in deliveries for path, header in delivery.headers.items()}
+        own_number = [self.row_number_field] if self.row_number_field else []
+        rows = text_files.scan_csv(self.spark, headers, [*fields, *own_number], self.multiline)
+        declared = F.col(f"`{self.row_number_field}`") if own_number else F.lit(None)
+        return rows.withColumn("_declared", declared.try_cast("long")).drop(*own_number)
+
+    def _numbered(self, rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+        numbered = text_files.number_rows(rows, {path: name for name, headers in deliveries for path in headers})
+        content = rows.drop(*text_files.ORIGIN, "_declared").columns
+        return numbered.selectExpr("file_name", "coalesce(_declared, row_position) AS row_num", *content)
+
+    def _scan_readings(self, station_files: Sequence[files.Entry]) -> DataFrame:
+        headers = text_files.read_headers(self.spark, [file.path for file in station_files])
         for path, header in headers.items():
-            if None in text_files.layout_of(header, ("station", "valid")):
+            absent = text_files.absent_fields(header, WEATHER_FIELDS)
+            if "station" in absent or "valid" in absent:
                 raise ValueError(f"Not a file of station readings: {path}")
-        return headers
-
-    def _flight_rows(self, scan: NumberedScan, headers: Headers, fields: Sequence[str]) -> DataFrame:
-        rows = text_files.bind_by_header(scan, headers, self._numbered(fields), expected=FLIGHT_FIELDS)
-        declared = F.col(self.row_number_field).try_cast("long") if self.row_number_field else F.lit(None)
-        row_num = F.coalesce(declared, "row_position").alias("row_num")
-        return flight_file_rows(rows).select("file_name", row_num, *fields)
+            if absent:
+                log.warning("Columns missing from %s: %s", path, ", ".join(absent))
+        return text_files.scan_csv(self.spark, headers, ("reading_num", *WEATHER_FIELDS), self.multiline)
 
-    def _numbered(self, fields: Sequence[str]) -> Sequence[str]:
-        return (*fields, self.row_number_field) if self.row_number_field else fields
 
-    def _flight_paths(self, skip: Collection[str] = ()) -> list[str]:
-        landed = self._csv_files(self.folder)
-        return self._parts(it for it in landed if _NOT_FLIGHTS not in it.name.lower() and it.name not in skip)
+def _as_text(day: date | Column) -> Column:
+    return day.cast("string") if isinstance(day, Column) else F.lit(day.isoformat())
 
-    def _csv_files(self, folder: str) -> list[files.Entry]:
-        return [entry for entry in files.list_folder(self.spark, folder) if entry.name.endswith(_CSV_SUFFIX)]
 
-    def _parts(self, deliveries: Iterable[files.Entry]) -> list[str]:
-        return [
-            part.path
-            for delivery in deliveries
-            for part in (files.list_folder(self.spark, delivery.path) if delivery.is_folder else [delivery])
-        ]
+def _names_by_path(station_files: Sequence[files.Entry]) -> dict[str, str]:
+    return {file.path: file.name for file in station_files}
 
 
-def _weather_rows(scan: NumberedScan, headers: Headers) -> DataFrame:
-    rows = text_files.bind_by_header(scan, headers, _NUMBERED_WEATHER_FIELDS, expected=WEATHER_FIELDS)
-    reading_num = F.coalesce(F.col("reading_num").try_cast("long"), "scan_position")
-    return rows.select(reading_num.alias("reading_num"), *WEATHER_FIELDS)
+def _numbered_readings(rows: DataFrame, station_files: Sequence[files.Entry]) -> DataFrame:
+    own = F.col("reading_num").try_cast("long")
+    return text_files.number_rows(rows, _names_by_path(station_files)).select(
+        F.coalesce(own, "scan_position").alias("reading_num"),
+        *WEATHER_FIELDS,
+        F.when(own.isNull(), F.col("file_name")).alias("source_file"),
+        F.coalesce(own, "row_position").alias("source_row"),
+    )

@@ -1,4 +1,7 @@
-"""Loading flight files and station readings as they arrive, with the same steps as the batch loads."""
+"""Loading flight files and station readings as they arrive, with the same steps as the batch loads.
+
+Which rows end up in the tables, and how they are numbered and counted, does not depend on the batches.
+"""
 
 from __future__ import annotations
 
@@ -7,63 +10,77 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from skyledger.functions.dates import utc_now
-from skyledger.operators.ledger import REFRESHED_COLUMNS, completed_files
+from skyledger.operators.ledger import REFRESHED_COLUMNS
 from skyledger.operators.screening import FLIGHTS_SOURCE
 from skyledger.operators.weather_feed import stations_of, to_observations
 from skyledger.plans.dimensions import load_carriers
-from skyledger.plans.flights import store_flights
-from skyledger.plans.steps import FILE_COUNTS, FileCount, log_runs
+from skyledger.plans.flights import loaded_file_names, read_prepared, store_flights
+from skyledger.plans.steps import log_runs
 from skyledger.plans.weather import refresh_weather_hourly, store_observations
-from skyledger.schemas import BIGINT, struct
-from skyledger.sources.landing import Landing
+from skyledger.schemas import BIGINT, LINEAGE, STRING, struct
+from skyledger.sources.landing import WEATHER_FOLDER, Delivery, Landing
 from skyledger.sources.literals import literal_table
 from skyledger.sources.tables import TableSpec
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import start
 
-# What each batch took from each delivery; one that comes in parts may be spread over several batches.
-INGEST_PROGRESS = TableSpec("flight_ingest_progress", StructType([*FILE_COUNTS, *struct(batch_id=BIGINT)]))
+# The parts that a delivery had when a batch took it.
+INGEST_PROGRESS = TableSpec("flight_ingest_parts", struct(file_name=STRING, parts=ArrayType(STRING), batch_id=BIGINT))
 
 
 def ingest_flight_files(
-    landing: Landing,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    files_per_batch: int = 100,
-    max_columns: int | None = None,
+    landing: Landing, warehouse: Warehouse, interval: str | None = None, files_per_batch: int = 100
 ) -> StreamingQuery:
-    """Load flight files of any layout as they land. Unknown carriers are added instead of refused."""
-    cells = landing.stream_flight_cells(files_per_batch, max_columns)
-    return start(cells, partial(load_flight_batch, landing, warehouse), warehouse, "flight_ingest", interval)
+    """Load flight files of any layout as they land. Unknown carriers are added instead of refused.
 
+    A delivery in parts is loaded whole by the batch that sees the first of them. Its rows are therefore
+    numbered as in a batch load, and the ledger never calls half of it completed.
+    """
+    # Spark will never announce a file with a hidden name, so the listing reports those now.
+    landing.flight_deliveries(skip=loaded_file_names(warehouse))
+    arrivals = landing.stream_arrivals(files_per_batch)
+    return start(arrivals, partial(load_flight_batch, landing, warehouse), warehouse, "flight_ingest", interval)
 
-def load_flight_batch(landing: Landing, warehouse: Warehouse, cells: DataFrame, batch_id: int) -> None:
-    """Load one batch of landed cells: carriers and dates, then flights and rejects, then the ledger."""
+
+def load_flight_batch(landing: Landing, warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
+    """Load the deliveries of one batch of paths: carriers and dates, then flights and rejects, then the ledger."""
     started_at, progress = utc_now(), warehouse.table(INGEST_PROGRESS)
-    taken = progress.read()
-    sums = taken.where(F.col("batch_id") < batch_id).groupBy("file_name").sum(*FileCount._fields[1:])
-    earlier = {row.file_name: FileCount(*row) for row in sums.collect()}
+    names = landing.delivery_names(row.path for row in arrivals.collect())
+    taken = sorted(progress.read().where(F.col("file_name").isin(names)).collect(), key=lambda row: row.batch_id)
+    earlier = {row.file_name: row.parts for row in taken if row.batch_id < batch_id}
 
     # A file that this stream has begun stays open to it; only files completed by others are skipped.
-    loaded_elsewhere = completed_files(warehouse.read("load_runs")).join(taken, "file_name", "left_anti")
-    feed = landing.bind_flight_cells(cells, {name: count.rows_processed for name, count in earlier.items()})
-    feed = feed.join(loaded_elsewhere, "file_name", "left_anti")
+    loaded_elsewhere = loaded_file_names(warehouse, among=names) - {row.file_name for row in taken}
+    offered = landing.flight_deliveries(skip=loaded_elsewhere, only=names)
+    deliveries = [delivery for delivery in offered if _has_new_parts(delivery, earlier.get(delivery.name, []))]
+    if not deliveries:
+        return
+    entries = [(delivery.name, _part_names(delivery), batch_id) for delivery in deliveries]
+    progress.append(literal_table(warehouse.spark, INGEST_PROGRESS.schema, entries), label=f"batch{batch_id}")
+
+    prepared = read_prepared(warehouse, landing, deliveries, admit_carriers=True)
+    load_carriers(warehouse, prepared)
+    counts = store_flights(warehouse, prepared, deliveries).files
+    grown = [count for count in counts if count.file_name in earlier]
+    log_runs(warehouse, FLIGHTS_SOURCE, grown, started_at, refreshed=("rows_processed", *REFRESHED_COLUMNS))
+    log_runs(warehouse, FLIGHTS_SOURCE, [count for count in counts if count not in grown], started_at)
+
 
-    load_carriers(warehouse, feed)
-    counts = store_flights(warehouse, feed).files
-    entries = literal_table(warehouse.spark, INGEST_PROGRESS.schema, [(*count, batch_id) for count in counts])
-    progress.append(entries, label=f"batch{batch_id}")
-    totals = [_plus(count, earlier.get(count.file_name)) for count in counts]
-    log_runs(warehouse, FLIGHTS_SOURCE, totals, started_at, refreshed=("rows_processed", *REFRESHED_COLUMNS))
+def _part_names(delivery: Delivery) -> list[str]:
+    return [path.rpartition("/")[2] for path in delivery.headers]
 
 
-def _plus(count: FileCount, earlier: FileCount | None) -> FileCount:
-    if earlier is None:
-        return count
-    return FileCount(count.file_name, *(now + before for now, before in zip(count[1:], earlier[1:], strict=True)))
+def _has_new_parts(delivery: Delivery, loaded: list[str]) -> bool:
+    """A loaded delivery may grow at its end. Anywhere else, a new part would renumber rows that are stored."""
+    parts = _part_names(delivery)
+    if set(parts) <= set(loaded):
+        return False
+    if parts[: len(loaded)] != loaded:
+        raise ValueError(f"{delivery.name} is loaded up to {loaded[-1]}; name its new parts so that they come last")
+    return True
 
 
 def ingest_weather(
@@ -73,15 +90,17 @@ def ingest_weather(
     stations: DataFrame | None = None,
     hourly: bool = False,
 ) -> StreamingQuery:
-    """Append a stream of raw readings to the weather table, each airport and time once, the first to arrive.
+    """Append a stream of raw readings to the weather table, each airport and time once.
 
-    Dates without flights are kept, since weather arrives before flight reports do. ``stations``
-    defaults to those of the warehouse's airports. The hourly table is updated after every batch if
-    the warehouse has one; ``hourly`` starts one if it has not.
+    Among streamed copies the lowest ``reading_num`` wins, whenever it comes. Dates without flights are kept,
+    since weather arrives before flight reports do. ``stations`` defaults to those of the warehouse's
+    airports. The hourly table is updated after every batch if the warehouse has one; ``hourly`` starts
+    one if it has not.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        _load_weather_batch(warehouse, batch, stations, hourly)
+        ranked = batch.selectExpr("*", "string(NULL) AS source_file", "reading_num AS source_row")
+        _load_weather_batch(warehouse, ranked, stations, hourly)
 
     return start(feed, on_batch, warehouse, "weather_ingest", interval)
 
@@ -89,17 +108,21 @@ def ingest_weather(
 def ingest_weather_files(
     landing: Landing, warehouse: Warehouse, interval: str | None = None, files_per_batch: int = 1000
 ) -> StreamingQuery:
-    """:func:`ingest_weather` from the landed station files. Unlike a batch load, it reads each file only once."""
+    """:func:`ingest_weather` from the landed station files. Without numbers, the first by file and row wins."""
 
-    def on_batch(cells: DataFrame, _batch_id: int) -> None:
-        _load_weather_batch(warehouse, landing.bind_weather_cells(cells))
+    def on_batch(arrivals: DataFrame, _batch_id: int) -> None:
+        paths = {row.path for row in arrivals.collect()}
+        arrived = [file for file in landing.station_files() if file.path in paths]
+        _load_weather_batch(warehouse, landing.ranked_readings(arrived))
 
-    return start(landing.stream_weather_cells(files_per_batch), on_batch, warehouse, "weather_file_ingest", interval)
+    arrivals = landing.stream_arrivals(files_per_batch, WEATHER_FOLDER)
+    return start(arrivals, on_batch, warehouse, "weather_file_ingest", interval)
 
 
 def _load_weather_batch(
     warehouse: Warehouse, feed: DataFrame, stations: DataFrame | None = None, hourly: bool = False
 ) -> None:
-    store_observations(warehouse, to_observations(feed, stations_of(warehouse) if stations is None else stations))
+    observations = to_observations(feed, stations_of(warehouse) if stations is None else stations, keep=LINEAGE)
+    store_observations(warehouse, observations, ranked=True)
     if hourly or warehouse.table("weather_hourly").exists():
         refresh_weather_hourly(warehouse)

@@ -42,14 +42,24 @@ STORM_ALERTS = TableSpec(
 )
 REJECT_RATES = TableSpec(
     "reject_rates",
-    struct(file_name=STRING, rows_processed=BIGINT, rows_rejected=BIGINT, reject_rate=DOUBLE, passed=BOOLEAN),
+    struct(
+        file_name=STRING,
+        rows_processed=BIGINT,
+        rows_rejected=BIGINT,
+        rows_new_carrier=BIGINT,
+        reject_rate=DOUBLE,
+        passed=BOOLEAN,
+    ),
 )
+WATCHED_CARRIERS = TableSpec("reject_rate_carriers", struct(carrier_code=STRING))
 
 # The state is one row per carrier and month, airport and day, or file: small at any number of flights.
 STATE_PARTITIONS = 4
 
 
-def keep_carrier_scoreboard(flights: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_carrier_scoreboard(
+    flights: DataFrame, warehouse: Warehouse, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Rewrite the monthly scorecard of every known carrier after each batch of flights."""
     by_month = flights.withColumn("month", F.trunc("flight_date", "month"))
     scores = summarize(by_month, ["carrier_code", "month"], *SCORECARD).withColumn("flight_month", year_month("month"))
@@ -57,11 +67,15 @@ def keep_carrier_scoreboard(flights: DataFrame, warehouse: Warehouse, interval:
     def publish(scoreboard: DataFrame, _batch_id: int) -> None:
         warehouse.table(CARRIER_SCOREBOARD).replace(with_carrier_name(scoreboard, warehouse.read("carriers")))
 
-    return start(scores, publish, warehouse, CARRIER_SCOREBOARD.name, interval, "complete", STATE_PARTITIONS)
+    return start(scores, publish, warehouse, CARRIER_SCOREBOARD.name, interval, "complete", state_partitions)
 
 
 def raise_storm_alerts(
-    flights: DataFrame, warehouse: Warehouse, interval: str | None = None, threshold: int = HIT_CANCELLATIONS
+    flights: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    threshold: int = HIT_CANCELLATIONS,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Log one alert per airport and day, in the batch where its weather cancellations reach ``threshold``."""
     days = departures(flights.where(is_weather_cancellation())).groupBy(*AIRPORT_DAY)
@@ -69,7 +83,7 @@ def raise_storm_alerts(
     counts = days.agg(F.count("*").alias("weather_cancelled"), F.collect_set("carrier_code").alias("carriers"))
     hits = counts.where(F.col("weather_cancelled") >= threshold).withColumn("carriers_hit", F.size("carriers"))
     on_batch = partial(record_hits, warehouse)
-    return start(hits, on_batch, warehouse, STORM_ALERTS.name, interval, "update", STATE_PARTITIONS)
+    return start(hits, on_batch, warehouse, STORM_ALERTS.name, interval, "update", state_partitions)
 
 
 def record_hits(warehouse: Warehouse, changed_hits: DataFrame, _batch_id: int) -> None:
@@ -88,13 +102,23 @@ def storm_alert_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(STORM_STATUS).join(sent, AIRPORT_DAY, "left").fillna({"alerts_sent": 0})
 
 
-def watch_reject_rates(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each flight file's reject rate, and whether it is under the limit, current from its raw rows."""
-    screened = screen_flights(flight_file_rows(feed), warehouse.read("airports"), warehouse.read("carriers"))
+def watch_reject_rates(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
+    """Keep each flight file's reject rate, and whether it is under the limit, current from its raw rows.
+
+    An unknown carrier is no fault, since loads add it. ``rows_new_carrier`` counts the accepted rows of carriers
+    that were not stored when the watch first started.
+    """
+    at_start = warehouse.table(WATCHED_CARRIERS)
+    if not at_start.exists():
+        at_start.replace(warehouse.read("carriers").where("carrier_code != ''"))
+    screened = screen_flights(flight_file_rows(feed), warehouse.read("airports"), at_start.read(), admit_carriers=True)
+    counts = count_by_file(screened, F.expr("count_if(accepted AND NOT known_carrier) AS rows_new_carrier"))
     rate = F.expr("100 * rows_rejected / rows_processed")
-    rates = count_by_file(screened).withColumns({"reject_rate": rate, "passed": rate < MAX_REJECT_PERCENT})
+    rates = counts.withColumns({"reject_rate": rate, "passed": rate < MAX_REJECT_PERCENT})
 
     def publish(status: DataFrame, _batch_id: int) -> None:
         warehouse.table(REJECT_RATES).replace(status)
 
-    return start(rates, publish, warehouse, REJECT_RATES.name, interval, "complete", STATE_PARTITIONS)
+    return start(rates, publish, warehouse, REJECT_RATES.name, interval, "complete", state_partitions)

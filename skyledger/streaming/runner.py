@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,6 @@ from skyledger.sources.files import stream_reader
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream with the given schema."""
@@ -32,7 +31,8 @@ def start(
     """Call ``on_batch`` for each batch, every ``interval`` or, without one, until the input is drained.
 
     ``state_partitions`` sizes the state store of an aggregation on its first run. Rows are combined
-    before they reach it, so it can be far narrower than the session's shuffles.
+    before they reach it, so it can be far narrower than the session's shuffles. Such a query runs in a copy
+    of the session, and is not listed in ``spark.streams`` of the original.
     """
     spark = rows.sparkSession
 
@@ -40,18 +40,23 @@ def start(
         with scratch_scope(spark):
             on_batch(batch, batch_id)
 
-    writer = (
-        rows.writeStream.outputMode(output_mode)
+    return (
+        (rows if state_partitions is None else _with_own_shuffle_width(rows, state_partitions))
+        .writeStream.outputMode(output_mode)
         .foreachBatch(run_batch)
         .option("checkpointLocation", warehouse.path("_checkpoints", name))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
     )
-    if state_partitions is None:
-        return writer.start()
-    # A query copies the session's settings as it starts, and has no option of its own for this one.
-    session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+
+
+def _with_own_shuffle_width(rows: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a copy of its session. A query has no option for this, and other jobs must not see it."""
+    spark, view = rows.sparkSession, f"stream_{uuid.uuid4().hex}"
+    rows.createTempView(view)
     try:
-        return writer.start()
+        copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        copy.conf.set("spark.sql.shuffle.partitions", partitions)
+        return copy.readStream.table(view)
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+        spark.catalog.dropTempView(view)

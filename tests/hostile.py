@@ -38,7 +38,10 @@ DELAYS = [None, -151.0, -150.0, -3.0, -0.0, 0.1, 0.25, 14.0, 15.0, 120.0, 5000.0
 NUMBERS = [None, "", " ", "NA", "NaN", "0", "1", "1.00", "-1", "0.5", "+4", ".5", "7.", "1.2e1", f"\t3{NBSP}", "-151"]
 NUMBERS += ["1500", "2500", "5001", "99999999999", "1e999", "inf", "1d", "0x1p3", "1,204", "true", "M", "T", "٣"]
 TEXTS = [None, "", " ", "NULL", " NA", "B", "b", ' "Two", words ', "back\\slash\\", "#1", "Ærø 🛫", "\N{EM SPACE}x"]
-FILES = ["a.csv", "b+c 100%[1].csv", "done.csv", "failed.csv", "unlisted.csv", "UP.CSV", "AirPorts.csv"]
+FILES = [
+    *("a.csv", "b+c 100%[1].csv", "done.csv", "failed.csv", "unlisted.csv", "UP.CSV", "AirPorts.csv"),
+    *("_late.csv", ".x.csv", "ontime_2025-02-01T10:00.csv", "%5Flate.csv"),
+]
 AIRPORT_LINES = [
     '1,"New ""North"", Side",\\N,"Land","NEW","KNEW",90,-180.5,12.9,-5,"A",\\N,"field","list",surplus',
     '2,"Second","Town","Land","NEW",,1,2,3',

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.airport_feed import clean_airports, split_airport_lines, type_airports
-from skyledger.sources.landing import Landing
-from tests.support import land, rows, settings, values
+from skyledger.sources.landing import Landing, landing_name
+from tests.support import land, rows, settings, table, values
 
 
 @pytest.fixture
@@ -34,7 +38,7 @@ def test_columns_bind_by_header_and_text_stays_as_written(landing, tmp_path, cap
         ("b.csv", 0, "CCC", "BBB", None, "0005"),
         ("b.csv", 1, None, "DDD", None, None),
     ]
-    assert "b.csv: flightdate" in caplog.text
+    assert re.search("b.csv: .*flightdate", caplog.text)
 
 
 def test_row_numbers_are_exact_across_splits_and_parts(spark, landing, tmp_path):
@@ -105,3 +109,22 @@ def test_the_listing_gives_each_header(landing, tmp_path):
         ("b.csv", ["Dest"]),
         ("readme.txt", None),
     ]
+
+
+def test_names_that_spark_cannot_read_land_escaped(landing, tmp_path):
+    names = ["%5Flate.csv", ".x.csv", "_late.csv", "a/b.csv", "ontime_10:00.csv", "é 100%.csv"]
+    land(tmp_path, {landing_name(name): f"Origin\n{name}\n" for name in names})
+    assert rows(landing.flight_feed(), "file_name", "origin") == [(name, name) for name in names]
+    assert values(landing.listing(), "file_name") == names
+
+
+def test_only_wanted_stations_and_days_are_copied(spark, landing, tmp_path):
+    lines = [f"{station},2025-01-0{day} 23:59" for station in ("KAAA", "KBBB", "KCCC") for day in range(1, 6)]
+    land(tmp_path / "weather", {"a.csv": "\n".join(["station,valid", *lines])})
+    stations = table(spark, "station_map", {"station_id": "KAAA"}, {"station_id": "KAAA"}, {"station_id": "KBBB"})
+    own_end = stations.selectExpr("*", "if(station_id = 'KAAA', DATE '2025-01-03', DATE '2025-01-02') AS end")
+    feed = landing.weather_feed(own_end, date(2025, 1, 2), F.col("end"))
+    assert [",".join(row) for row in rows(feed, "station", "valid")] == [lines[1], lines[2], lines[6]]
+    copied = spark.read.schema("station string").parquet(*feed.inputFiles()).dropna()
+    assert copied.count() == 3
+    assert landing.weather_feed(first_day=date(2025, 1, 5)).count() == 3

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import graph
-from skyledger.operators.flight_feed import new_flights
+from skyledger.operators.flight_feed import conform_flights, new_flights
 from skyledger.operators.keys import merge
 from skyledger.operators.ordered_groups import OrderedGroups
 from skyledger.operators.ranking import SortKey, page_by_cursor, page_by_offset
@@ -37,6 +37,7 @@ def test_stored_flights_win_then_first_rows_and_null_keys_never_conflict(spark):
         {"flight_number_reporting_airline": None},
     )
     stored = table(spark, "flights", {"flight_number": 1, "scheduled_dep": "700.0"}, {"flight_number": None})
+    feed = conform_flights(feed)
     added = new_flights(feed, stored)
     assert values(added, "source_row") == [1, 3, 4, 5]
     assert new_flights(feed, stored.unionByName(added, allowMissingColumns=True)).isEmpty()

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import nullcontext
 from datetime import datetime
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.plans.flights import load_landed_flights, reload_quarantined
 from skyledger.plans.steps import FileCount, log_runs
 from skyledger.sources.landing import Landing
 from skyledger.sources.warehouse import TABLES
@@ -18,6 +22,7 @@ from skyledger.streaming.runner import stream_folder
 from tests.support import (
     DAY,
     WEATHER_CANCELLED,
+    Stopped,
     airports_table,
     arrow_table,
     carriers_table,
@@ -75,13 +80,72 @@ def test_flight_files_load_once_across_layouts_parts_and_a_replay(spark, stocked
     assert ledger == [("a.csv", 4, 4, 0), ("b.csv", 1, 0, 1), ("done.csv", 1, 1, 0)]
 
 
-def test_a_file_wider_than_the_declared_schema_stops_the_stream_until_a_restart(spark, stocked, tmp_path):
-    land(tmp_path / "landing", {"a.csv": "Extra," * 50 + HEADER + "x," * 50 + "2025-01-06,AA,1,AAA,BBB,900\n"})
-    landing = Landing(spark, str(tmp_path / "landing"))
-    with pytest.raises(StreamingQueryException, match="wider than the declared schema"):
-        ingest.ingest_flight_files(landing, stocked, max_columns=34).awaitTermination()
-    ingest.ingest_flight_files(landing, stocked).awaitTermination()
+def test_a_running_stream_takes_a_file_of_any_width_or_without_rows(spark, stocked, tmp_path):
+    land(tmp_path / "landing", {"header only.csv": HEADER, "at 10:00.csv": HEADER, "empty.csv": ""})
+    stream = ingest.ingest_flight_files(Landing(spark, str(tmp_path / "landing")), stocked, interval="0 seconds")
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, {"wide.csv": "Extra," * 50 + HEADER + "x," * 50 + "2025-01-06,AA,1,AAA,BBB,900\n"})
+        (tmp_path / "wide.csv").rename(tmp_path / "landing" / "wide.csv")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
     assert values(stocked.read("flights"), "scheduled_dep") == ["0900"]
+    assert rows(stocked.read("load_runs"), *FileCount._fields) == [("header only.csv", 0, 0, 0), ("wide.csv", 1, 1, 0)]
+
+
+def land_newest_first(folder, files: dict[str, str]) -> None:
+    land(folder, files)
+    for age, name in enumerate(files):
+        os.utime(folder / name, (datetime(2025, 1, 30 - age).timestamp(),) * 2)
+
+
+@pytest.mark.parametrize("batches_before_stop", [1, 2, None])
+def test_parts_in_reverse_order_load_as_in_a_batch_wherever_the_stream_stops(
+    spark, stocked, tmp_path, monkeypatch, batches_before_stop
+):
+    def load_or_stop(landing, warehouse, arrivals, batch_id, load=ingest.load_flight_batch):
+        if batch_id == batches_before_stop:
+            raise Stopped
+        load(landing, warehouse, arrivals, batch_id)
+
+    parts = {"a.csv/part-0": "NEW,BBB,700", "b.csv": "AAA,BBB,900", "a.csv/part-1": "AAA,BBB,800"}
+    land_newest_first(tmp_path / "landing", {name: f"{HEADER}2025-01-06,AA,,{leg}\n" for name, leg in parts.items()})
+    landing = Landing(spark, str(tmp_path / "landing"))
+    monkeypatch.setattr(ingest, "load_flight_batch", load_or_stop)
+    with pytest.raises(StreamingQueryException) if batches_before_stop else nullcontext():
+        ingest.ingest_flight_files(landing, stocked, files_per_batch=1).awaitTermination()
+    assert load_landed_flights(stocked, landing).files == ([("b.csv", 1, 1, 0)] if batches_before_stop == 1 else [])
+
+    placed = ("source_file", "source_row", "scheduled_dep")
+    assert rows(stocked.read("flights"), *placed) == [("a.csv", 1, "0800"), ("b.csv", 0, "0900")]
+    assert rows(stocked.read("rejected_records"), "file_name", "row_num") == [("a.csv", 0)]
+    assert rows(stocked.read("load_runs"), *FileCount._fields) == [("a.csv", 2, 1, 1), ("b.csv", 1, 1, 0)]
+    stocked.table("airports").append(airports_table(spark, "NEW"))
+    assert rows(reload_quarantined(stocked, landing.flight_feed()), *placed) == [("a.csv", 0, "0700")]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_the_lowest_reading_number_wins_at_any_batch_size(spark, warehouse, tmp_path, files_per_batch):
+    (folder := tmp_path / "incoming").mkdir()
+    for number, temperature in enumerate(["30", "99"]):
+        copies = [{"reading_num": number, "tmpf": temperature}, {"reading_num": 9 - number, "valid": "2025-01-06 09:30"}]
+        pq.write_table(arrow_table("weather_feed", copies), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (datetime(2025, 1, 30 - number).timestamp(),) * 2)
+    feed = stream_folder(spark, str(folder), TABLES["weather_feed"].schema, files_per_batch)
+    stations = table(spark, "station_map", {"airport_code": "AAA", "station_id": "KAAA"})
+    ingest.ingest_weather(feed, warehouse, stations=stations, hourly=True).awaitTermination()
+    assert values(warehouse.read("weather_observations"), "source_row") == [0, 8]
+    assert rows(warehouse.read("weather_hourly"), "temperature", "readings") == [(30, 2)]
+
+
+def test_the_first_station_file_by_name_wins_whichever_is_streamed_first(spark, stocked, tmp_path):
+    stocked.table("station_map").replace(table(spark, "station_map", {"airport_code": "AAA", "station_id": "KAAA"}))
+    reading = "station,valid,tmpf\nKAAA,2025-01-06 09:00,{}\n"
+    land_newest_first(tmp_path / "landing" / "weather", {"a.csv": reading.format(30), "b.csv": reading.format(99)})
+    landing = Landing(spark, str(tmp_path / "landing"))
+    ingest.ingest_weather_files(landing, stocked, files_per_batch=1).awaitTermination()
+    assert values(stocked.read("weather_observations"), "avg_temperature") == [30]
 
 
 def test_late_and_repeated_readings_count_once_in_their_hour(spark, stocked, tmp_path):
@@ -111,7 +175,9 @@ def test_station_files_of_any_layout_are_streamed_however_old_they_look(spark, s
 def test_the_scoreboard_counts_every_flight_once(spark, stocked, tmp_path):
     flights = DropFolder(spark, tmp_path, "flights")
     flights.drop({"arr_delay": -5}, {"arr_delay": 0}, {"carrier_code": "ZZ"})
-    monitors.keep_carrier_scoreboard(flights.stream, stocked).awaitTermination()
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError("Other jobs would see this setting")):
+        monitors.keep_carrier_scoreboard(flights.stream, stocked, state_partitions=3).awaitTermination()
+    assert len(list(Path(stocked.path("_checkpoints", "carrier_scoreboard")).glob("state/0/[0-9]*"))) == 3
     flights.drop({"arr_delay": 10}, {"cancelled": True})
     run_with_a_failure(lambda: monitors.keep_carrier_scoreboard(flights.stream, stocked), "carrier_scoreboard")
 
@@ -136,13 +202,14 @@ def test_one_alert_is_raised_in_the_batch_that_reaches_five(spark, warehouse, tm
 
 def test_a_files_reject_rate_spans_batches(spark, stocked, tmp_path):
     feed = DropFolder(spark, tmp_path, "flight_feed")
-    feed.drop({"origin": None, "dest": "XXX"}, *[{}] * 19)
+    feed.drop({"origin": None, "dest": "XXX"}, {"reporting_airline": "NW"}, *[{}] * 18)
     monitors.watch_reject_rates(feed.stream, stocked).awaitTermination()
-    assert rows(stocked.read(monitors.REJECT_RATES)) == [("a.csv", 20, 1, 5.0, False)]
+    assert rows(stocked.read(monitors.REJECT_RATES)) == [("a.csv", 20, 1, 1, 5.0, False)]
 
-    feed.drop(*[{}] * 5)
+    stocked.table("carriers").append(carriers_table(spark, "NW"))
+    feed.drop({"reporting_airline": "NW"}, *[{}] * 4)
     run_with_a_failure(lambda: monitors.watch_reject_rates(feed.stream, stocked), "reject_rates")
-    assert rows(stocked.read(monitors.REJECT_RATES)) == [("a.csv", 25, 1, 4.0, True)]
+    assert rows(stocked.read(monitors.REJECT_RATES)) == [("a.csv", 25, 1, 2, 4.0, True)]
 
 
 def test_flights_and_readings_match_whichever_comes_first(spark, warehouse, tmp_path):
