@@ -1,10 +1,12 @@
 """What each storm cost the network, at the airports it hit and at those it only reached through late aircraft.
 
-An airport's day is *affected* if a storm hit it, or if a noticeable share of its scheduled arrivals
-came from airports that were hit. All its other days are *quiet* and set its baseline. The cost of an
-affected day is its departures' arrival delay and cancellations above that baseline, and is divided
-among the storms by the arrivals that each sent. This is an estimate from comparison, not a causal
-model: noise can make the cost of a small storm negative.
+An airport is *hit* on a day when a large share of its departures is cancelled for weather. Its day is
+*affected* if it is hit, if any of its scheduled arrivals come from an airport that is hit, or if either was
+so the day before. All its other days are *quiet* and set its baseline. The cost of an affected day is its
+departures' arrival delay and cancellations above that baseline, divided among the storms by how much each
+exposed it. Only shares enter these rules, so k times the traffic gives the same storms at k times the cost.
+
+This is an estimate from comparison, not a causal model: noise can make the cost of a small storm negative.
 """
 
 from __future__ import annotations
@@ -14,12 +16,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.storms import AIRPORT_DAY, STORM, departures, storm_clusters
+from skyledger.analytics.storms import AIRPORT_DAY, STORM, departures, group_into_storms
 from skyledger.operators.hourly_weather import local_hourly_weather
+from skyledger.operators.tallies import is_weather_cancellation
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import dates_in, is_on_dates
 from skyledger.sources.warehouse import read_tables
 
+HIT_PERCENT = 20
+
 # A day has good weather if it has readings and fewer rough hours than this.
 ROUGH_HOURS = 3
 ROUGH_CONDITIONS = ("Snow", "Rain", "Fog/Low Visibility")
@@ -27,60 +32,68 @@ ROUGH_WIND_MPH = 25
 
 
 def storm_knock_on_cost(
-    flights: DataFrame, readings: DataFrame, airports: DataFrame, min_exposure: float = 0.05
+    flights: DataFrame, readings: DataFrame, airports: DataFrame, hit_percent: float = HIT_PERCENT
 ) -> DataFrame:
-    """One row per storm with its extra delay minutes and cancellations.
+    """One row per storm with its extra delay minutes and cancellations; null where no quiet day gives a baseline.
 
-    ``extra_`` is the whole cost, ``knock_on_`` the part at airports that the storm did not hit, and
+    ``extra_`` is the whole cost, ``knock_on_`` the part on airport-days that were not hit, and
     ``good_weather_`` the part of that at airports whose own weather was good that day.
     """
-    hits = materialize(storm_clusters(flights).select(*AIRPORT_DAY, *STORM))
     routes = materialize(
         departures(flights)
         .groupBy(*AIRPORT_DAY, "dest_airport")
         .agg(
             F.count("*").alias("flights"),
             F.count_if("cancelled").alias("cancellations"),
+            F.count_if(is_weather_cancellation()).alias("weather_cancelled"),
             F.count("arr_delay").alias("arrivals"),
             F.sum("arr_delay").alias("delay_minutes"),
         )
     )
-    shares = materialize(_storm_shares(routes, hits, min_exposure))
-    fair_days = _fair_days(readings, airports, dates_in(hits, "flight_date"))
+    days = routes.groupBy(*AIRPORT_DAY).agg(*(F.sum(name).alias(name) for name in ("flights", "weather_cancelled")))
+    is_hit = 100 * F.col("weather_cancelled") >= hit_percent * F.col("flights")
+    storms = group_into_storms(days.where(is_hit), routes.where("weather_cancelled > 0"))
+    shares = materialize(_storm_shares(routes, materialize(storms.select(*AIRPORT_DAY, *STORM))))
+    fair_days = _fair_days(readings, airports, dates_in(shares, "flight_date"))
     costs = shares.join(_excess(routes, shares), AIRPORT_DAY).join(fair_days, AIRPORT_DAY, "left")
 
-    parts = {"extra": F.lit(True), "knock_on": ~F.col("hit"), "good_weather": ~F.col("hit") & F.col("good_weather")}
+    parts = {"extra": "true", "knock_on": "NOT hit", "good_weather": "NOT hit AND good_weather"}
     return costs.groupBy(*STORM).agg(
-        F.max("flight_date").alias("last_date"),
+        F.expr("max(if(hit, flight_date, NULL)) AS last_date"),
         F.count_if("hit").alias("hit_airport_days"),
         F.count_if(~F.col("hit")).alias("reached_airport_days"),
         *(
-            F.sum(F.when(counts, F.col("share") * F.col(cost)).otherwise(0)).alias(f"{part}_{cost}")
+            F.expr(f"sum(if({counts}, share, 0) * {cost}) AS {part}_{cost}")
             for part, counts in parts.items()
             for cost in ("delay_minutes", "cancellations")
         ),
     )
 
 
-def _storm_shares(routes: DataFrame, hits: DataFrame, min_exposure: float) -> DataFrame:
-    """Each storm's ``share`` of each affected airport-day. The shares of one day sum to one."""
+def _storm_shares(routes: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each storm's ``share`` of each affected airport-day. The shares of one day sum to one.
+
+    A hit day belongs to its own storm. Any other is exposed to a storm by the share of its arrivals that
+    come from there, and as much again as the day before was, a hit counting in full.
+    """
     inbound = routes.join(hits, AIRPORT_DAY, "left").groupBy("flight_date", "dest_airport", *STORM)
     inbound = inbound.agg(F.sum("flights").alias("flights")).withColumnRenamed("dest_airport", "airport_code")
     day = Window.partitionBy(*AIRPORT_DAY)
-    from_storms = F.sum(F.when(F.col("storm_date").isNotNull(), F.col("flights"))).over(day)
-    weighted = inbound.withColumns(
-        {"share": F.col("flights") / from_storms, "exposure": from_storms / F.sum("flights").over(day)}
-    )
-    reached = weighted.where(F.col("storm_date").isNotNull() & (F.col("exposure") >= min_exposure))
-    reached = reached.join(hits, AIRPORT_DAY, "left_anti").selectExpr(*AIRPORT_DAY, *STORM, "share", "false AS hit")
-    return reached.union(hits.selectExpr(*AIRPORT_DAY, *STORM, "1D", "true"))
+    by_arrivals = inbound.select(*AIRPORT_DAY, *STORM, (F.col("flights") / F.sum("flights").over(day)).alias("part"))
+    same_day = by_arrivals.dropna(subset="storm_date").union(hits.selectExpr(*AIRPORT_DAY, *STORM, "1D"))
+    both_days = same_day.withColumn("flight_date", F.expr("explode(array(flight_date, flight_date + 1))"))
+    exposed = both_days.groupBy(*AIRPORT_DAY, *STORM).agg(F.sum("part").alias("exposure"))
+
+    share = F.col("exposure") / F.sum("exposure").over(day)
+    reached = exposed.join(hits, AIRPORT_DAY, "left_anti").select(*AIRPORT_DAY, *STORM, share.alias("share"))
+    return reached.withColumn("hit", F.lit(False)).union(hits.selectExpr(*AIRPORT_DAY, *STORM, "1D", "true"))
 
 
 def _excess(routes: DataFrame, shares: DataFrame) -> DataFrame:
     """Each airport-day's delay minutes and cancellations above the baseline.
 
     The baseline is the airport's quiet days of that month; failing those, all its quiet days; failing
-    those, the quiet days of all airports. Without any quiet day everything counts as excess.
+    those, the quiet days of all airports. Without any quiet day the excess is null.
     """
     totals = (F.sum(name).alias(name) for name in ("flights", "cancellations", "arrivals", "delay_minutes"))
     affected = shares.select(*AIRPORT_DAY).distinct().withColumn("affected", F.lit(True))
@@ -92,7 +105,7 @@ def _excess(routes: DataFrame, shares: DataFrame) -> DataFrame:
         quiet_cost, quiet_base = (F.expr(f"sum(if(affected IS NULL, {name}, NULL))") for name in (cost, per))
         rates = [F.try_divide(quiet_cost.over(scope), quiet_base.over(scope)) for scope in (airport_month, airport)]
         network_rate = days.agg(F.try_divide(quiet_cost, quiet_base)).scalar()
-        return (F.zeroifnull(cost) - F.col(per) * F.coalesce(*rates, network_rate, F.lit(0))).alias(cost)
+        return (F.zeroifnull(cost) - F.col(per) * F.coalesce(*rates, network_rate)).alias(cost)
 
     return days.select(
         *AIRPORT_DAY, above_baseline("delay_minutes", "arrivals"), above_baseline("cancellations", "flights")
@@ -108,6 +121,6 @@ def _fair_days(readings: DataFrame, airports: DataFrame, dates: list[date]) -> D
     return days.agg((F.count_if(rough) < ROUGH_HOURS).alias("good_weather"))
 
 
-def query_storm_knock_on_cost(spark: SparkSession, root: str) -> DataFrame:
+def query_storm_knock_on_cost(spark: SparkSession, root: str, hit_percent: float = HIT_PERCENT) -> DataFrame:
     """The extra delay minutes and cancellations of every storm, also at airports with good weather."""
-    return storm_knock_on_cost(*read_tables(spark, root, "flights", "weather_observations", "airports"))
+    return storm_knock_on_cost(*read_tables(spark, root, "flights", "weather_observations", "airports"), hit_percent)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.graph import connected_components
-from skyledger.operators.hourly_weather import HOURLY_MEASURES, read_flights_and_weather
+from skyledger.operators.hourly_weather import HOURLY_MEASURES, hourly_weather
 from skyledger.operators.ordered_groups import run_id
 from skyledger.operators.ranking import top, top_per_group
 from skyledger.operators.tallies import is_weather_cancellation, summarize
 from skyledger.sources.scratch import materialize
-from skyledger.sources.warehouse import read_table
+from skyledger.sources.tables import dates_in, is_on_dates
+from skyledger.sources.warehouse import read_table, read_tables
 
 # An airport is "hit" on a day when at least this many of its departures are cancelled for weather.
 HIT_CANCELLATIONS = 5
@@ -45,12 +46,14 @@ def cascade_airports(flights: DataFrame, limit: int = 15, threshold: int = HIT_C
     return ranked.select("flight_date", "rank_no", "airport_code", *shown)
 
 
-def cascade_hourly_weather(flights: DataFrame, hourly: DataFrame, limit: int = 15) -> DataFrame:
-    """The hour-by-hour weather at each day's :func:`cascade_airports`."""
+def cascade_hourly_weather(flights: DataFrame, readings: DataFrame, limit: int = 15) -> DataFrame:
+    """The hour-by-hour weather at each day's :func:`cascade_airports`. Other readings never leave the scan."""
     # Only weather cancellations decide the ranking, so the scan can skip all other flights.
     chosen = cascade_airports(flights.where(is_weather_cancellation()), limit)
     days = materialize(chosen.selectExpr("flight_date AS observation_date", "airport_code"))
-    return hourly.join(days, days.columns, "left_semi").selectExpr(
+    on_storm_dates = readings.where(is_on_dates("observation_date", dates_in(days, "observation_date")))
+    # The limit and the calendar bound the size of this broadcast.
+    return hourly_weather(on_storm_dates.join(F.broadcast(days), days.columns, "left_semi")).selectExpr(
         *days.columns, "string(observation_hour) AS hour", *HOURLY_MEASURES, "conditions"
     )
 
@@ -64,8 +67,11 @@ def storm_clusters(flights: DataFrame, threshold: int = HIT_CANCELLATIONS) -> Da
     cancelled = departures(flights.where(is_weather_cancellation()))
     by_route = materialize(cancelled.groupBy(*AIRPORT_DAY, "dest_airport").count())
     hits = by_route.groupBy(*AIRPORT_DAY).agg(F.sum("count").alias("weather_cancelled"))
-    hits = hits.where(F.col("weather_cancelled") >= threshold)
+    return group_into_storms(hits.where(F.col("weather_cancelled") >= threshold), by_route)
 
+
+def group_into_storms(hits: DataFrame, by_route: DataFrame) -> DataFrame:
+    """:func:`storm_clusters` for any rule of what a hit is, given each day's routes with a weather cancellation."""
     # Consecutive days at one airport are merged up front, which leaves the graph only the route links.
     hits = hits.withColumn("run", run_id(["airport_code"], F.unix_date("flight_date")))
     first_day = F.min("flight_date").over(Window.partitionBy("airport_code", "run"))
@@ -98,7 +104,7 @@ def query_cascade_airports(spark: SparkSession, root: str) -> DataFrame:
 
 def query_cascade_hourly_weather(spark: SparkSession, root: str) -> DataFrame:
     """For every storm day, the hourly weather at the airports hit hardest."""
-    return cascade_hourly_weather(*read_flights_and_weather(spark, root))
+    return cascade_hourly_weather(*read_tables(spark, root, "flights", "weather_observations"))
 
 
 def query_storm_clusters(spark: SparkSession, root: str) -> DataFrame:

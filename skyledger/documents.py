@@ -102,7 +102,7 @@ def cascade_events(warehouse: Warehouse, event_date: str | None = None) -> str:
     flights = warehouse.table("flights").read_dates([day])
     hit = _ranked(storms.cascade_airports(flights).drop("flight_date"))
     with scratch_scope(warehouse.spark):
-        weather = storms.cascade_hourly_weather(flights, current_hourly_weather(warehouse, [day]))
+        weather = storms.cascade_hourly_weather(flights, warehouse.table("weather_observations").read_dates([day]))
         hours = _records(weather.drop("observation_date"), "airport_code", "hour")
     return _json({"flight_date": day, "airports": hit, "hourly_weather": hours})
 
@@ -128,8 +128,9 @@ def airport_info(warehouse: Warehouse, airport_code: str | None = None, search:
 
 def system_health(warehouse: Warehouse) -> str:
     """The row count of each table and the span of flight dates."""
-    counts = dict(inventory.table_row_counts(warehouse).collect())
-    return _json({"tables": counts, "date_range": _only(inventory.flight_date_range(warehouse.read("flights")))})
+    report = {row.table_name: row for row in inventory.system_health_report(warehouse).collect()}
+    span = {edge: report["flights"][edge] for edge in ("min_date", "max_date")}
+    return _json({"tables": {name: row.cnt for name, row in report.items()}, "date_range": span})
 
 
 DOCUMENTS = (

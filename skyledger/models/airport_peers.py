@@ -25,13 +25,17 @@ CLUSTER_MEANS = TableSpec(
     "airport_cluster_means", struct(cluster_id=INT, airports=BIGINT, **dict.fromkeys(COORDINATES, DOUBLE))
 )
 
-# A clustering is good enough once it uses every cluster and leaves at most this share of the variance.
-_GOOD_RESIDUAL_SHARE = 0.55
-_MAX_STARTS = 8
+_MAX_STARTS = 32
+_MAX_ITERATIONS = 500
 
 
-def cluster_airports(flights: DataFrame, clusters: int = 5, min_delays: int = 20) -> DataFrame:
-    """Each origin with at least ``min_delays`` known delays: its measures and its k-means ``cluster_id``."""
+def cluster_airports(
+    flights: DataFrame, clusters: int = 5, min_delays: int = 20, max_residual_share: float = 0.6
+) -> DataFrame:
+    """Each origin with at least ``min_delays`` known delays: its measures and its k-means ``cluster_id``.
+
+    The clusters leave at most ``max_residual_share`` of the variance. If none are found that do, this raises.
+    """
     measured = tally(flights, "origin_airport").where(F.col("dep_delay_count") >= min_delays)
     airports = materialize(
         measured.select(
@@ -57,20 +61,19 @@ def cluster_airports(flights: DataFrame, clusters: int = 5, min_delays: int = 20
         if deviation > 1e-12 * abs(mean)
     ]
     points = airports.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = _best_of_several_starts(points, clusters, total_variance=count * len(standardised))
+    model = _first_good_start(points, clusters, max_cost=max_residual_share * count * len(standardised))
     return model.transform(points).drop("features")
 
 
-def _best_of_several_starts(points: DataFrame, clusters: int, total_variance: float) -> KMeansModel:
-    """K-means can stall in a poor optimum or leave a cluster empty; then it is started again."""
-    attempts = []
+def _first_good_start(points: DataFrame, clusters: int, max_cost: float) -> KMeansModel:
+    """K-means can stall in a poor optimum, leave a cluster empty or fail to settle; then it is started again."""
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, predictionCol="cluster_id").fit(points)
-        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((unused, model.summary.trainingCost, seed, model))
-        if not unused and model.summary.trainingCost <= _GOOD_RESIDUAL_SHARE * total_variance:
-            break
-    return min(attempts)[-1]
+        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster_id").fit(points)
+        summary = model.summary
+        used = sum(size > 0 for size in summary.clusterSizes)
+        if used == clusters and summary.numIter < _MAX_ITERATIONS and summary.trainingCost <= max_cost:
+            return model
+    raise RuntimeError(f"{_MAX_STARTS} starts found no {clusters} clusters within the allowed residual share")
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:

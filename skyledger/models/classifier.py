@@ -22,7 +22,7 @@ from skyledger.sources.scratch import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 _HASH_BUCKETS = 2**15
-_MAX_PASSES = 40
+_MAX_PASSES = 1000
 _ROWS_PER_TASK = 25_000
 # Every category is shrunk toward "no effect" by a prior of this precision, which matters less the more
 # flights the category has.
@@ -54,7 +54,7 @@ def fit(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineMod
 
     Flights with the same features and outcome become one weighted row, so the optimiser's passes
     cover the combinations that occur rather than every flight. Categories are hashed, so a null or
-    unseen one needs no special care.
+    unseen one needs no special care. A fit that does not converge raises.
     """
     spark = examples.sparkSession
     cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
@@ -74,7 +74,10 @@ def fit(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineMod
             maxIter=_MAX_PASSES,
             tol=1e-4,
         )
-        return Pipeline(stages=[hasher, regression]).fit(training.coalesce(math.ceil(combinations / _ROWS_PER_TASK)))
+        model = Pipeline(stages=[hasher, regression]).fit(training.coalesce(math.ceil(combinations / _ROWS_PER_TASK)))
+    if model.stages[-1].summary.totalIterations >= _MAX_PASSES:
+        raise RuntimeError(f"The model of {label} did not converge in {_MAX_PASSES} passes")
+    return model
 
 
 def score(model_folder: str, examples: DataFrame) -> DataFrame:

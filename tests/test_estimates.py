@@ -227,9 +227,51 @@ def test_a_planted_storm_cost_is_recovered_and_shared_between_storms(spark):
 def test_every_hit_belongs_to_exactly_one_costed_storm(spark, export):
     hits = fetch(
         export,
-        """SELECT 1 FROM flights WHERE cancelled AND cancellation_code = 'B'
-           GROUP BY flight_date, origin_airport HAVING count(*) >= 5""",
+        """SELECT 1 FROM flights GROUP BY flight_date, origin_airport
+           HAVING 5 * count(*) FILTER (cancelled AND cancellation_code = 'B') >= count(*)""",
     )
     storms = storm_cost.query_storm_knock_on_cost(spark, str(export)).collect()
     assert sum(storm.hit_airport_days for storm in storms) == len(hits)
     assert all(None not in tuple(storm) for storm in storms)
+
+
+def storm_costs(spark, flights, *columns: str) -> list[tuple]:
+    no_weather = table(spark, "weather_observations"), table(spark, "airports")
+    return rows(storm_cost.storm_knock_on_cost(flights, *no_weather), *columns)
+
+
+def test_a_faint_reach_and_the_next_days_recovery_count(spark):
+    def leg(origin: str, day: int, delay: float) -> dict:
+        return {"origin_airport": origin, "dest_airport": "ZZZ", "flight_date": date(2025, 1, day), "arr_delay": delay}
+
+    flights = [
+        # One of HUB's hundred arrivals is from the airport that is hit.
+        WEATHER_CANCELLED | {"origin_airport": "HIT", "dest_airport": "HUB"},
+        *[{"origin_airport": "FAR", "dest_airport": "HUB", "arr_delay": 0}] * 99,
+        *(leg("HUB", 6, 13), leg("HUB", 7, 30), leg("HUB", 8, 10), leg("HIT", 7, 105), leg("HIT", 8, 5)),
+    ]
+    shown = ("last_date", "reached_airport_days", "knock_on_delay_minutes", "extra_cancellations")
+    assert storm_costs(spark, table(spark, "flights", *flights), *shown) == [(date(2025, 1, 6), 3, 3 + 20 + 100, 1)]
+
+
+def test_without_a_quiet_day_the_cost_is_unknown(spark):
+    flights = table(spark, "flights", WEATHER_CANCELLED, {"arr_delay": 60})
+    assert storm_costs(spark, flights, "extra_delay_minutes", "knock_on_cancellations") == [(None, None)]
+
+
+def test_five_times_the_flights_give_the_same_storms_at_five_times_the_cost(spark, data_dir):
+    flights, _ = read_flights_and_weather(spark, str(data_dir / "sf0.001"))
+    once = storm_costs(spark, flights)
+    repeated = storm_costs(spark, flights.withColumn("copy", F.explode(F.lit([1, 2, 3, 4, 5]))))
+    assert once and [storm[:5] for storm in repeated] == [storm[:5] for storm in once]
+    assert np.allclose([storm[5:] for storm in repeated], 5 * np.array([storm[5:] for storm in once]))
+
+
+def test_a_model_that_reaches_its_cap_raises(spark, data_dir, monkeypatch):
+    flights, _ = read_flights_and_weather(spark, str(data_dir / "sf0.001"))
+    monkeypatch.setattr(classifier, "_MAX_PASSES", 1)
+    monkeypatch.setattr(airport_peers, "_MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        classifier.fit(flights, "arr_delay_15", ["carrier_code"])
+    with pytest.raises(RuntimeError, match="residual share"):
+        airport_peers.cluster_airports(flights, max_residual_share=0.001)
