@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.arithmetic import exact_mean, percent
+from skyledger.functions.arithmetic import exact_mean, mean_of_millionths, percent, sum_millionths
 from skyledger.functions.dates import month_name, year_month
 from skyledger.operators.dimensions import with_carrier_name
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.tallies import CANCELLATION_CODES, measures, summarize, tally, tally_names
+from skyledger.operators.tallies import CANCELLATION_CODES, add_up, measures, summarize, tally, tally_names
 from skyledger.schemas import DELAY_CAUSES
 from skyledger.sources.warehouse import read_table, read_tables
 
@@ -19,6 +19,7 @@ SCORECARD = ("total_flights", "avg_delay", "cancel_rate", "on_time_pct")
 ORDERINGS = {"flights": "total_flights", "delay": "avg_delay", "cancel_rate": "cancel_rate", "on_time": "on_time_pct"}
 
 _CARRIER = ["carrier_code", "carrier_name"]
+_TREND = ("total_flights", "avg_delay", "cancel_rate")
 
 
 def lookup_carrier(carriers: DataFrame, carrier_code: str) -> DataFrame:
@@ -58,18 +59,37 @@ def carrier_monthly_trend(flights: DataFrame) -> DataFrame:
         "carrier_code",
         "month",
         month_name(F.col("month")).alias("month_name"),
-        *measures("total_flights", "avg_delay", "cancel_rate"),
+        *measures(*_TREND),
     )
 
 
 def carrier_details_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
-    """For every carrier, one ``delay_breakdown`` row (month 0) and its ``monthly_trend`` rows."""
-    trend = with_carrier_name(carrier_monthly_trend(flights), carriers).selectExpr(
-        *_CARRIER, "'monthly_trend' AS section", "* EXCEPT (carrier_code, carrier_name)"
+    """For every carrier, one ``delay_breakdown`` row (month 0) and its ``monthly_trend`` rows, from one scan."""
+    minutes = {cause: F.when(F.col("arr_delay_15"), F.col(cause)) for cause in DELAY_CAUSES.values()}
+    cause_tallies = {f"{cause}_total": sum_millionths(value) for cause, value in minutes.items()}
+    cause_tallies |= {f"{cause}_count": F.count(value) for cause, value in minutes.items()}
+    also = [aggregate.alias(name) for name, aggregate in cause_tallies.items()]
+    monthly = tally(flights, "carrier_code", F.month("flight_date").alias("month"), also=also)
+
+    known = carriers.select(*_CARRIER).join(monthly, "carrier_code", "left")
+    sections = add_up(
+        known.groupingSets([[*_CARRIER, "month"], _CARRIER], *_CARRIER, "month"),
+        (F.grouping("month") == 0).alias("is_trend"),
+        *(mean_of_millionths(F.sum(f"{cause}_total"), F.sum(f"{cause}_count")).alias(cause) for cause in minutes),
+    )
+    is_trend = F.col("is_trend")
+    trend = F.when(is_trend, F.struct(month_name(F.col("month")).alias("month_name"), *measures(*_TREND)))
+    return (
+        sections.where("NOT is_trend OR total_flights > 0")
+        .withColumn("trend", trend)
+        .selectExpr(
+            *_CARRIER,
+            "if(is_trend, 'monthly_trend', 'delay_breakdown') AS section",
+            "if(is_trend, month, 0) AS month",
+            "trend.*",
+            *(f"if(is_trend, NULL, {cause}) AS avg_{cause}" for cause in minutes),
+        )
     )
-    breakdown = carriers.select(*_CARRIER).join(carrier_delay_breakdown(flights, carriers), _CARRIER, "left")
-    breakdown = breakdown.selectExpr("*", "'delay_breakdown' AS section", "0 AS month")
-    return trend.unionByName(breakdown, allowMissingColumns=True)
 
 
 def carrier_rolling_performance(flights: DataFrame, days: int = 7) -> DataFrame:

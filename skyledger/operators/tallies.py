@@ -69,9 +69,9 @@ def tally_names() -> list[str]:
     return list(_tallies())
 
 
-def tally(flights: DataFrame, *keys: Column | str) -> DataFrame:
-    """One tally per group of flights."""
-    return flights.groupBy(*keys).agg(*_tallies().values())
+def tally(flights: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """One tally per group of flights, and ``also`` any other aggregates."""
+    return flights.groupBy(*keys).agg(*_tallies().values(), *also)
 
 
 def add_up(grouped_tallies: GroupedData, *also: Column) -> DataFrame:

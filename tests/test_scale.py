@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.analytics import aircraft, carriers, delays, extracts, routes, weather_extracts, weather_impact
+from skyledger.analytics import aircraft, carriers, delays, extracts, routes, storms, weather_extracts, weather_impact
 from skyledger.analytics.filters import FlightFilter
+from skyledger.audits import inventory, quality
 from skyledger.operators.hourly_weather import hourly_weather
 from skyledger.operators.keys import keep_first
 from skyledger.sources.warehouse import read_table, read_tables
@@ -51,6 +52,9 @@ def test_a_report_reads_only_the_columns_of_its_measures(spark, sample):
         (delays.query_delay_type_breakdown, 1),
         (delays.query_delay_causes_cube, 1),
         (carriers.query_rank_carriers, 2),
+        (carriers.query_carrier_details_report, 2),
+        (quality.query_check_delay_range, 1),
+        (quality.query_check_weather_airports, 2),
         (routes.query_route_detail_report, 2),
         (weather_impact.query_weather_impact_report, 2),
     ],
@@ -59,6 +63,16 @@ def test_a_report_with_several_sections_scans_each_table_once(spark, sample, que
     assert executed_plan(query(spark, sample)).count("FileScan") == scans
 
 
+def test_the_health_report_scans_the_flights_once(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert executed_plan(inventory.query_system_health_report(spark, sample)).count("/flights.parquet") == 1
+
+
+def test_storm_weather_is_chosen_before_it_is_shuffled(spark, data_dir):
+    plan = executed_plan(storms.query_cascade_hourly_weather(spark, str(data_dir / "sf0.01")))
+    assert re.search(r"Exchange hashpartitioning.*LeftSemi.*PushedFilters: [^\n]*observation_date", plan, re.DOTALL)
+
+
 def test_request_filters_reach_the_scan(spark, sample):
     requests = {1: FlightFilter(origin="aaa"), 2: FlightFilter(event_date=date(2024, 1, 16))}
     plan = executed_plan(extracts.filter_flights(read_table(spark, sample, "flights"), requests))
