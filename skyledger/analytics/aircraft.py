@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.arithmetic import exact_mean
+from skyledger.functions.arithmetic import mean_of_millionths, sum_millionths
 from skyledger.functions.clocks import END_OF_DAY
 from skyledger.functions.text import parsed_once, to_integer
 from skyledger.operators.ordered_groups import MAX_GROUP_ROWS, OrderedGroups
@@ -33,14 +33,15 @@ def aircraft_turnarounds(flights: DataFrame, max_group_rows: int = MAX_GROUP_ROW
     A turn is an arrival followed by the same aircraft's next departure from the same airport.
     """
     legs = _rotations(flights, ["carrier_code", "dep_delay"], max_group_rows).rows
-    delay_added = F.col("dep_delay") - F.col("inbound.arr_delay")
-    turns = legs.where("NOT inbound.diverted AND inbound.dest_airport = origin_airport").where(delay_added.isNotNull())
-    came_late = F.col("inbound.arr_delay") >= LATE_MINUTES
+    delay_in, delay_out = F.col("inbound.arr_delay"), F.col("dep_delay")
+    turns = legs.where("NOT inbound.diverted AND inbound.dest_airport = origin_airport")
+    turns = turns.where(delay_in.isNotNull() & delay_out.isNotNull())
+    came_late = delay_in >= LATE_MINUTES
     return turns.groupBy(F.col("origin_airport").alias("airport_code"), "carrier_code").agg(
         F.count("*").alias("turns"),
         F.count_if(came_late).alias("late_inbound"),
-        F.count_if(came_late & (F.col("dep_delay") < LATE_MINUTES)).alias("recovered"),
-        exact_mean(delay_added).alias("avg_delay_added"),
+        F.count_if(came_late & (delay_out < LATE_MINUTES)).alias("recovered"),
+        mean_of_millionths(sum_millionths(delay_out) - sum_millionths(delay_in), F.count("*")).alias("avg_delay_added"),
     )
 
 

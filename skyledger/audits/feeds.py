@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import present, to_minute, to_number, trimmed
@@ -49,7 +49,8 @@ def weather_load_accounting(
     feed: DataFrame, station_map: DataFrame, airports: DataFrame, dates: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Per station, what a load would do with its readings and why. Every reading has one ``outcome``."""
-    moments = feed.groupBy("station", to_minute(F.col("valid")).alias("observation_time")).count()
+    moments = feed.groupBy("station", to_minute(F.col("valid")).alias("observation_time"))
+    moments = moments.agg(F.count("*").alias("count"), F.min("reading_num").alias("first"))
     stations = with_membership(station_map, "known_airport", F.col("airport_code"), airports.select("airport_code"))
     stations = keep_first(stations, ["station_id"], [F.desc("known_airport"), "airport_code"])
     mapped = moments.join(stations.withColumnRenamed("station_id", "station"), "station", "left")
@@ -62,11 +63,13 @@ def weather_load_accounting(
         .when(~F.col("has_flights"), "no_flight_date")
         .when(F.col("is_stored"), "already_stored")
     )
-    # Unless they are dropped, the first reading of a moment is loaded and the others are repeats.
+    # Unless they are dropped, an airport's first reading of a moment is loaded and the others are repeats,
+    # whichever of its stations they come from.
+    rivals = Window.partitionBy(*READING_KEY, F.when(F.isnull("airport_code"), F.col("station"))).orderBy("first")
     outcomes = (
         dated.join(taken, READING_KEY, "left")
-        .withColumn("dropped_as", dropped_as)
-        .selectExpr("station", "dropped_as", "stack(2, 'loaded', 1L, 'repeated', count - 1) AS (kept_as, readings)")
+        .withColumns({"dropped_as": dropped_as, "won": (F.row_number().over(rivals) == 1).cast("long")})
+        .selectExpr("station", "dropped_as", "stack(2, 'loaded', won, 'repeated', count - won) AS (kept_as, readings)")
         .where("readings > 0")
     )
     outcome = F.coalesce("dropped_as", "kept_as").alias("outcome")
