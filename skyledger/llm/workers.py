@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -63,12 +64,8 @@ def _ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        location = files.qualified(spark, f"{shared_folder(spark)}/skyledger-{context.applicationId}/skyledger-llm.zip")
-        file_system, path = files.resolve(spark, location)
-        stream = file_system.create(path)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
+        folder = files.qualified(spark, f"{shared_folder(spark)}/skyledger-{context.applicationId}")
+        location = f"{folder}/skyledger-{uuid.uuid4().hex}.zip"
+        files.create(spark, location, content.getvalue())
         context.addPyFile(location)
     _applications_with_library.add(context.applicationId)

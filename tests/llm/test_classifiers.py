@@ -52,7 +52,7 @@ def test_hashes_stand_for_the_ngrams_however_the_text_is_cut(monkeypatch, within
 
 def test_the_training_sample_is_bounded_balanced_and_repeatable(spark):
     docs = spark.range(6000).selectExpr("id % 3000 AS doc_id", "string(id) AS text")
-    labels = docs.selectExpr("doc_id", "CASE WHEN doc_id < 3 THEN 'rare' WHEN doc_id < 300 THEN 'b' ELSE 'a' END AS label")
+    labels = docs.selectExpr("doc_id", "if(doc_id < 3, 'rare', if(doc_id < 300, 'b', 'a')) AS label")
     sample = bag(training_sample(docs, labels, 100))
     sizes = Counter(label for label, _ in sample)
     assert sample.total() == 100 and sizes["rare"] == 3 and min(sizes["a"], sizes["b"]) > 30

@@ -21,7 +21,8 @@ def write_corpus(spark, folder, docs, labels) -> str:
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     toxic, long_text = set(range(0, 120, 3)), prose(3000, "long")
     texts = {n: prose(50, n) + " grobnax" * (n in toxic) + f"\n{FOOTER}" * (n % 2) for n in range(120)}
-    texts |= {200: "too short", 201: FOOTER, 202: None, 300: texts[2].replace("a", "A"), 400: long_text, 401: long_text + " x"}
+    texts |= {200: "too short", 201: FOOTER, 202: None, 300: texts[2].replace("a", "A")}
+    texts |= {400: long_text, 401: long_text + " x"}
     docs = corpus(spark, texts.items()).withColumns({"lang": F.lit("en"), "source": F.lit("site")})
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     root = write_corpus(spark, tmp_path, docs, [(n, int(n in toxic)) for n in range(120)])

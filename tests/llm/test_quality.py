@@ -61,8 +61,8 @@ def test_a_line_counts_once_per_distinct_document_and_against_the_hosts_size(spa
 
 
 def test_texts_full_of_repeats_match_the_sql(spark):
-    chance = random.Random(10)
-    texts = ["".join(chance.choices(["a ", "A ", "b\t", "\n", "b\r\n", "7 "], k=chance.randint(0, 80))) for _ in range(300)]
+    chance, pieces = random.Random(10), ["a ", "A ", "b\t", "\n", "b\r\n", "7 "]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 80))) for _ in range(300)]
     docs = hosted(spark, [(chance.choice(["x", "y", None]), text) for text in texts])
     assert_matches_sql(quality.assess_quality(docs), "quality_verdicts", docs)
 

@@ -77,7 +77,8 @@ def test_links_give_the_components_of_all_pairs_even_in_split_buckets(spark, max
     for _ in range(8):
         cluster = [chance.getrandbits(64)]
         for _ in range(70):
-            cluster.append(chance.choice(cluster) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
+            flipped = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
+            cluster.append(chance.choice(cluster) ^ flipped)
         fingerprints |= {value - 2**63 for value in cluster}
     table = corpus(spark, zip(fingerprints), "fingerprint bigint")
     edges = simhash.link_fingerprints(table, max_distance, block_size).collect()
