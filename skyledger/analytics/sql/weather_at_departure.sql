@@ -1,23 +1,5 @@
-WITH scheduled AS (
-    SELECT flight_id, origin_airport, z.name AS zone,
-        CASE WHEN hhmm BETWEEN 0 AND 2400 AND hhmm % 100 < 60
-            THEN flight_date + to_minutes(hhmm::INTEGER // 100 * 60 + hhmm::INTEGER % 100) END AS wall_clock
-    FROM v_flights
-    LEFT JOIN airports a ON a.airport_code = origin_airport
-    LEFT JOIN pg_timezone_names() z ON z.name = a.timezone
-), candidates AS (
-    -- The same wall clock a day earlier gives the offset from before any change of the clocks.
-    SELECT *, timezone(zone, wall_clock) AS as_it_stands,
-        timezone(zone, wall_clock - INTERVAL 24 HOURS) + INTERVAL 24 HOURS AS by_former_offset
-    FROM scheduled
-), departures AS (
-    SELECT flight_id, origin_airport,
-        timezone('UTC', if(timezone(zone, by_former_offset) = wall_clock, by_former_offset, as_it_stands))
-            AS departure_utc
-    FROM candidates
-)
 SELECT flight_id, departure_utc, observation_time, avg_temperature, avg_wind_speed, avg_visibility, precipitation
-FROM departures
+FROM v_departures
 LEFT JOIN weather_observations
     ON airport_code = origin_airport AND observation_time BETWEEN departure_utc - INTERVAL 90 MINUTES AND departure_utc
 QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY observation_time DESC, observation_id DESC) = 1

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("analytics", "audits", "models", "operators", "plans")
+PACKAGES = ("analytics", "audits", "models", "operators", "plans")
 _PREFIX = "query_"
 
 
 def named_queries() -> dict[str, Query]:
     """All queries by name, in alphabetical order."""
     found = {}
-    for package in (importlib.import_module(f"skyledger.{name}") for name in _PACKAGES):
+    for package in (importlib.import_module(f"skyledger.{name}") for name in PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if name.startswith(_PREFIX):

@@ -92,7 +92,7 @@ class Landing:
 
     def listing(self) -> DataFrame:
         """One row per delivery: ``file_name``, ``landed_at`` and, for readable CSV files, ``header_names``."""
-        entries = {name: entry for name, entry in self._entries().items() if name != WEATHER_FOLDER}
+        entries = {name: it for name, it in self._entries().items() if not (name == WEATHER_FOLDER and it.is_folder)}
         tabular = self._deliveries({name: entry for name, entry in entries.items() if _CSV_SUFFIX in name.lower()})
         first_headers = {name: next(iter(headers.values()), None) for name, headers in tabular}
         rows = [(name, entry.modified_at, first_headers.get(name)) for name, entry in entries.items()]

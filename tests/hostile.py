@@ -83,6 +83,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         dest_airport=AIRPORTS,
         scheduled_dep=CLOCKS,
         actual_arr=CLOCKS,
+        scheduled_elapsed=[None, -20.0, 0.0, 25.0, 60.5, 235.0, 1e300],
         cancellation_code=[None, "", "A", "b", "C", "D", *["B"] * 8],
         **dict.fromkeys(["dep_delay", "arr_delay", "dep_delay_minutes", "arr_delay_minutes"], DELAYS),
         **dict.fromkeys(DELAY_CAUSES.values(), [None, -1.0, 0.0, 0.5, 7.0, 15.0]),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.analytics import network, sketches, storm_cost
+from skyledger.analytics import nearby_weather, network, sketches, storm_cost
 from skyledger.models import airport_peers, classifier, flight_risk, weather_regression
 from skyledger.operators.hourly_weather import hourly_weather, read_flights_and_weather
 from tests.support import WEATHER_CANCELLED, connect, rows, table, values
@@ -275,3 +275,15 @@ def test_a_model_that_reaches_its_cap_raises(spark, data_dir, monkeypatch):
         classifier.fit(flights, "arr_delay_15", ["carrier_code"])
     with pytest.raises(RuntimeError, match="residual share"):
         airport_peers.cluster_airports(flights, max_residual_share=0.001)
+
+
+@pytest.mark.parametrize("radius", [300, 20_000])
+def test_the_grid_finds_the_neighbours_that_comparing_all_airports_finds(spark, radius):
+    degrees = np.random.default_rng(1).uniform([-90, -180], [90, 180], (200, 2))
+    lat, lon = np.radians(degrees).T
+    points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    miles = nearby_weather.EARTH_RADIUS_MILES * np.arccos(np.clip(points @ points.T, -1, 1))
+    airports = [{"airport_code": str(n), "latitude": y, "longitude": x} for n, (y, x) in enumerate(degrees)]
+    found = nearby_weather.neighbouring_airports(table(spark, "airports", *airports), radius).collect()
+    assert sorted([int(one), int(other)] for one, other, _ in found) == np.argwhere(miles <= radius).tolist()
+    assert all(abs(miles[int(one), int(other)] - distance) < 1e-3 for one, other, distance in found)

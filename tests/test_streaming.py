@@ -129,7 +129,8 @@ def test_parts_in_reverse_order_load_as_in_a_batch_wherever_the_stream_stops(
 def test_the_lowest_reading_number_wins_at_any_batch_size(spark, warehouse, tmp_path, files_per_batch):
     (folder := tmp_path / "incoming").mkdir()
     for number, temperature in enumerate(["30", "99"]):
-        copies = [{"reading_num": number, "tmpf": temperature}, {"reading_num": 9 - number, "valid": "2025-01-06 09:30"}]
+        half_past = {"reading_num": 9 - number, "valid": "2025-01-06 09:30"}
+        copies = [{"reading_num": number, "tmpf": temperature}, half_past]
         pq.write_table(arrow_table("weather_feed", copies), folder / f"{number}.parquet")
         os.utime(folder / f"{number}.parquet", (datetime(2025, 1, 30 - number).timestamp(),) * 2)
     feed = stream_folder(spark, str(folder), TABLES["weather_feed"].schema, files_per_batch)

@@ -72,7 +72,7 @@ def test_the_trailing_week_is_seven_calendar_days(ask):
 
 
 def test_local_hours_skip_in_spring_and_merge_in_autumn(ask):
-    moments = [datetime(2024, 3, 10, 6, 59), datetime(2024, 3, 10, 7), datetime(2024, 11, 3, 5), datetime(2024, 11, 3, 6)]
+    moments = [datetime(2024, *moment) for moment in ((3, 10, 6, 59), (3, 10, 7), (11, 3, 5), (11, 3, 6))]
     readings = [reading(moment, avg_temperature=10 * number) for number, moment in enumerate(moments)]
     readings += [reading(january(6, 3)), reading(january(6, 3), airport_code="BBB")]
     airports = [NEW_YORK, {"airport_code": "BBB", "timezone": "\\N"}]
@@ -231,3 +231,44 @@ def test_rejects_that_a_newer_airport_list_resolves(ask):
         airport_feed=[{"line": '1,"New, Field","Town","Land","NEW"'}, {"line": "2,Long,Town,Land,LONG"}],
         airports=[NEW_YORK],
     ) == [("a.csv", 4, 1, 1, 2)]
+
+
+def test_connections_across_midnight_and_zones_at_the_edges_of_their_span(ask):
+    # The arrival leaves Chicago at 21:00 and is due in New York at 23:00 local time; it is 10 minutes late.
+    def onward(clock: str, day: int = 7, route: str = "AAA CCC", **values) -> dict:
+        return leg(clock, route, flight_date=date(2025, 1, day), **{"dep_delay": 0, **values})
+
+    flights = [
+        leg("2100", "BBB AAA", scheduled_elapsed=60, arr_delay=10),
+        *(onward("2329", 6), onward("0201"), onward("0100", route="AAA BBB"), onward("0100", carrier_code="BB")),
+        onward("0100", cancelled=True),
+        onward("0100", dep_delay=None),
+        *(onward("2330", 6), onward("2339", 6)),
+        *(onward("2330", 6, dep_delay=10), onward("2400", 6), onward("0200"), onward("0100", diverted=True)),
+    ]
+    airports = [NEW_YORK, {"airport_code": "BBB", "timezone": "America/Chicago"}]
+    assert ask("connection_reliability", flights=flights, airports=airports) == [("AAA", "AA", 8, 1, 1, 2, 4, 50.0)]
+
+
+def test_weather_is_borrowed_from_the_nearest_airport_that_reports_in_that_hour(ask):
+    # On the equator a degree is 69.098 miles. BBB and CCC lie across the date line, at the same spot.
+    longitudes = {"AAA": 179.5, "BBB": -179.5, "CCC": -179.5, "DDD": 179.0, "FAR": 178.0, "BAD": 180.1}
+    hours = {"AAA": [8], "BBB": [9, 10], "CCC": [10], "DDD": [8, 9], "FAR": [11], "BAD": [11]}
+    assert ask(
+        "borrow_nearby_weather",
+        *("flight_id", "weather_airport", "distance_miles", "temperature"),
+        airports=[{"airport_code": code, "latitude": 0, "longitude": value} for code, value in longitudes.items()],
+        weather_observations=[
+            reading(january(6, hour), airport_code=code, avg_temperature=hour) for code in hours for hour in hours[code]
+        ],
+        flights=[
+            *({"scheduled_dep": clock} for clock in ("0800", "0900", "1000", "1100", None)),
+            *({"scheduled_dep": clock, "origin_airport": "BAD"} for clock in ("1000", "1100")),
+        ],
+    ) == [
+        (0, "AAA", 0, 8),
+        (1, "DDD", pytest.approx(34.549, abs=1e-3), 9),
+        (2, "BBB", pytest.approx(69.098, abs=1e-3), 10),
+        *((flight_id, None, None, None) for flight_id in (3, 4, 5)),
+        (6, "BAD", 0, 11),
+    ]
