@@ -18,8 +18,9 @@ from skyledger.catalog import named_queries
 from skyledger.documents import DOCUMENTS
 from skyledger.models import flight_risk
 from skyledger.operators.hourly_weather import current_hourly_weather
+from skyledger.plans.backfill import backfill_weather_gaps
 from skyledger.plans.corrections import apply_flight_corrections
-from skyledger.plans.flights import reload_quarantined
+from skyledger.plans.flights import load_and_account, reload_quarantined
 from skyledger.plans.publish import export_json, monthly_totals, publish_flights
 from skyledger.plans.refresh import refresh_warehouse, stage_feeds
 from skyledger.session import build_session
@@ -81,6 +82,16 @@ def _reload(args: argparse.Namespace) -> None:
     log.info("%d flights were recovered", recovered.count())
 
 
+def _account(args: argparse.Namespace) -> None:
+    """Load the landed flight files and show what became of every file in the folder."""
+    _deliver(load_and_account(_existing(args), _landing(args)).orderBy("file_name"), args)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Load the landed readings of the stations and days on which stored flights lack weather."""
+    _deliver(backfill_weather_gaps(_existing(args), _landing(args)).orderBy("airport_code"), args)
+
+
 def _check(args: argparse.Namespace) -> None:
     """Run the quality checks."""
     enforce_quality(_existing(args))
@@ -190,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest, landing, interval).add_argument("feed", choices=_LANDING_STREAMS)
     command(_correct, landing)
     command(_reload, landing)
+    command(_account, landing, output)
+    command(_backfill, landing, output)
     command(_check)
     command(_publish, months)
     command(_compact, months).add_argument("table", choices=TABLES)
