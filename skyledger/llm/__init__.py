@@ -3,6 +3,7 @@
 They take a DataFrame with the columns ``doc_id`` and ``text``. Unless an operator says otherwise:
 
 * a null text counts as an empty one, and a null ``doc_id`` is carried like any other;
+* bytes that are not UTF-8 count as replacement characters;
 * every input row is a document, so a repeated row is answered as often as it occurs;
 * other columns are ignored whatever their names, and filters hand them on untouched;
 * texts of any length are read whole, and a table without rows gives a result without rows.

@@ -16,8 +16,8 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column without nulls."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text`` column without nulls, and with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def fold(folds: int) -> Column:

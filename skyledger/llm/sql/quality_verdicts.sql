@@ -8,7 +8,8 @@ WITH pages AS MATERIALIZED (
     WINDOW five AS (PARTITION BY page ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ), repeats AS (
     SELECT page, count(DISTINCT place + step) AS n_repeat_words
-    FROM (SELECT * FROM windows WHERE width = 5 QUALIFY count(*) OVER (PARTITION BY page, spelt) > 1), range(5) AS s(step)
+    FROM (SELECT * FROM windows WHERE width = 5 QUALIFY count(*) OVER (PARTITION BY page, spelt) > 1),
+        range(5) AS s(step)
     GROUP BY page
 ), lines AS (
     SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS normalised
@@ -18,7 +19,8 @@ WITH pages AS MATERIALIZED (
     SELECT page, count(*) - count(DISTINCT line) AS n_dup_lines,
            count(*) FILTER (holders > 5 AND 100 * holders > 5 * host_pages) AS n_removed_lines,
            sum(len(normalised)) FILTER (holders > 5 AND 100 * holders > 5 * host_pages) AS n_removed_words
-    FROM lines JOIN (SELECT host, normalised, count(DISTINCT page) AS holders FROM lines GROUP BY ALL) USING (host, normalised)
+    FROM lines JOIN (SELECT host, normalised, count(DISTINCT page) AS holders FROM lines GROUP BY ALL)
+        USING (host, normalised)
     GROUP BY page
 ), measured AS (
     SELECT host, text, len(words) AS n_words,

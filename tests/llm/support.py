@@ -42,7 +42,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, "oNE"),
-    (6, "ÉCOLE Straße İstanbul. ΟΔΟΣ é   \x1c\x00 漢字。😀 it's <|endoftext|> 12,345 a_b"),
+    (6, "ÉCOLE Straße İstanbul. ΟΔΟΣ e\u0301 \u00a0 \x1c\x00 漢字。😀 it's <|endoftext|> 12,345 a_b"),
     (7, prose(60, "repeated")),
     (7, prose(60, "repeated")),
     (8, prose(40, "first with this id")),

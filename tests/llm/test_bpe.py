@@ -25,7 +25,8 @@ from tests.llm.support import (
 )
 
 # Stretches in which a join has effects far away: periodic runs, dropped spaces, and marks that normalisation reorders.
-RUNS = ["a", "ab", "=", "'s", "'", " ", "\n", "1", "̣", "̂", "e", "각", "漢字", "😀", "<|endoftext|>"]
+RUNS = ["a", "ab", "=", "'s", "'", " ", "\n", "1", "\u0323", "\u0302", "e", "\u1100\u1161\u11a8"]
+RUNS += ["漢字", "😀", "<|endoftext|>"]
 
 
 def packed(name: str, text: str | None) -> bytes:
@@ -74,3 +75,8 @@ def test_the_digests_of_the_sample_corpus(spark, sample_root):
         digests = sha256(np.array(ids, ID_TYPE).tobytes()).hexdigest(), sha256(decoded.encode()).hexdigest()
         expected[row.doc_id, len(ids), *digests] += 1
     assert bag(bpe.query_bpe_round_trip(spark, sample_root)) == expected
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, byte_level):
+    damaged = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert bpe.round_trip(damaged, byte_level).first().decoded == "a\N{REPLACEMENT CHARACTER}b"

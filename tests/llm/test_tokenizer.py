@@ -13,7 +13,7 @@ from skyledger.llm import tokenizer as tokenizer_module
 from skyledger.llm.tokenizer import Tokenizer
 from tests.llm.support import BYTE_LEVEL, ODD_ROWS, WORD_ENDS, library_encoding
 
-AWKWARD = [*"  \n\n\t\r..,,'!_aeszZ19", *"\x1c\x85\xa0 ᠎́क़İΣ½漢😀", "'ll", "<|endoftext|>", "<|"]
+AWKWARD = [*"  \n\n\t\r..,,'!_aeszZ19", *"\x1c\x85\xa0\u2000\u180e\u0301\u0958İΣ½漢😀", "'ll", "<|endoftext|>", "<|"]
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_ENDS])
