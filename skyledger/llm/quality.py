@@ -66,8 +66,13 @@ def assess_quality(docs: DataFrame, host: str = "source", limits: Limits = Limit
     )
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
-    """The whole rows that :func:`assess_quality` keeps, with the boilerplate lines cut from ``text``."""
+def apply_quality_rules(
+    docs: DataFrame, host: str = "source", limits: Limits = Limits(), length: str | None = None
+) -> DataFrame:
+    """The whole rows that :func:`assess_quality` keeps, with the boilerplate lines cut from ``text``.
+
+    ``length`` names a column of character counts to keep in step. Rows without boilerplate are not changed.
+    """
     changes = _verdicts(docs, host, limits).where("NOT kept OR size(removed) > 0")
     changes = materialize(changes.select("host", "digest", "kept", "removed").distinct())
 
@@ -75,12 +80,16 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(left, lambda number: lines[number]), "\n")
 
-    text = F.when(F.isnull("removed"), F.col("doc.text")).otherwise(bind(F.split("doc.text", "\n"), without_removed))
+    def with_text(text: Column) -> Column:
+        doc = F.col("doc").withField("text", text)
+        return doc.withField(length, F.length(text)) if length else doc
+
+    cleaned = bind(bind(F.split("doc.text", "\n"), without_removed), with_text)
     return (
         docs.select(*_page_key(host), F.struct("*").alias("doc"))
         .join(changes, ["host", "digest"], "left")
         .where("kept IS NOT false")
-        .select(F.col("doc").withField("text", text).alias("doc"))
+        .select(F.when(F.isnull("removed"), F.col("doc")).otherwise(cleaned).alias("doc"))
         .select("doc.*")
     )
 
