@@ -8,7 +8,6 @@ repeated rows at the exact copies, and an empty corpus gives an empty result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.llm import exact_dedup, packing, quality, simhash, toxicity
 from skyledger.llm.corpus import read_documents
@@ -22,8 +21,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines and drop short, repetitive or depleted texts. ``n_chars`` is recounted."""
-    return quality.apply_quality_rules(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut each source's boilerplate lines and drop short, repetitive or depleted texts."""
+    return quality.apply_quality_rules(docs, length="n_chars")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
