@@ -8,8 +8,8 @@ Anything else is ignored. A *delivery* is a file, or a folder of parts that are
 they were one file. It is loaded once, so give it its final name only when it is whole.
 
 Spark cannot read a name that starts with ``_`` or ``.`` or holds a colon. Land such a file under its
-:func:`landing_name`, and it is known by its own name everywhere. Under the bare name it is reported as
-unreadable and stays pending.
+:func:`landing_name`, and it is known by its own name everywhere. Under the bare name a flight file is
+reported as unreadable and stays pending, and a station file raises.
 """
 
 from __future__ import annotations
