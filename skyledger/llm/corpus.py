@@ -33,7 +33,9 @@ def row_key() -> Column:
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row for each :func:`row_key` in ``keys``. The other columns' values decide among several."""
     others = F.to_json(F.col("doc").dropFields("text"))
-    once = docs.select(row_key(), F.struct("*").alias("doc")).groupBy("row_key").agg(F.min_by("doc", others))
+    # Unless the two keys have the very same type, the join casts this one and shuffles the texts a second time.
+    key = row_key().cast(keys.schema["row_key"].dataType).alias("row_key")
+    once = docs.select(key, F.struct("*").alias("doc")).groupBy("row_key").agg(F.min_by("doc", others))
     return once.toDF("row_key", "doc").join(keys, "row_key", "left_semi").select("doc.*")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import exact_dedup
 from skyledger.llm.corpus import read_documents
 from tests.llm.support import ODD_ROWS, assert_matches_sql, bag, numbered, odd_corpus, prose
-from tests.support import rows, values
+from tests.support import executed_plan, rows, settings, values
 
 pytestmark = pytest.mark.usefixtures("no_python_on_executors")
 
@@ -64,3 +64,10 @@ def test_odd_rows_leave_one_whole_row_per_text(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert exact_dedup.drop_exact_copies(numbered(spark, [])).collect() == []
+
+
+def test_the_texts_meet_their_verdicts_in_one_shuffle(spark, sample_root):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(exact_dedup.drop_exact_copies(read_documents(spark, sample_root)))
+    # The other is of the keys that stay.
+    assert plan.count("Exchange hashpartitioning(row_key") == 2 and "hashpartitioning(cast" not in plan
