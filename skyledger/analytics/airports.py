@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import mean_of_millionths, percent
@@ -49,27 +49,34 @@ def search_airports(flights: DataFrame, airports: DataFrame, terms: Sequence[str
     return ranked.select("search_term", "rank_no", *_LISTED)
 
 
-def airport_stats(flights: DataFrame) -> DataFrame:
-    """Departures, arrivals, the mean delay of each, and the cancellation rate of both, per airport.
+def _route_ends(flights: DataFrame, *keys: str) -> DataFrame:
+    """The tally of each route, once for each ``airport_code`` at which it begins or ends."""
+    routes = tally(flights, "origin_airport", "dest_airport", *keys)
+    return routes.withColumn("airport_code", F.explode(F.array_distinct(F.array("origin_airport", "dest_airport"))))
 
-    A flight that ends where it began is a departure and an arrival, but one flight for the rate.
-    """
-    ends = tally(flights, "origin_airport", "dest_airport").withColumn(
-        "airport_code", F.explode(F.array_distinct(F.array("origin_airport", "dest_airport")))
-    )
 
+def _traffic(grouped_ends: GroupedData, *also: Column) -> DataFrame:
     def at(end: str, name: str) -> Column:
         return F.expr(f"sum(if({end}_airport = airport_code, {name}, 0))")
 
-    return ends.groupBy("airport_code").agg(
+    return grouped_ends.agg(
         at("origin", "total_flights").alias("departures"),
         at("dest", "total_flights").alias("arrivals"),
         mean_of_millionths(at("origin", "dep_delay_total"), at("origin", "dep_delay_count")).alias("avg_dep_delay"),
         mean_of_millionths(at("dest", "arr_delay_total"), at("dest", "arr_delay_count")).alias("avg_arr_delay"),
         percent(F.sum("cancelled"), F.sum("total_flights"), digits=2).alias("cancel_rate"),
+        *also,
     )
 
 
+def airport_stats(flights: DataFrame) -> DataFrame:
+    """Departures, arrivals, the mean delay of each, and the cancellation rate of both, per airport.
+
+    A flight that ends where it began is a departure and an arrival, but one flight for the rate.
+    """
+    return _traffic(_route_ends(flights).groupBy("airport_code"))
+
+
 def airport_top_carriers(flights: DataFrame, carriers: DataFrame, limit: int = 5) -> DataFrame:
     """The known carriers with the most departures (``flights``) from each airport."""
     departures = flights.groupBy(F.col("origin_airport").alias("airport_code"), "carrier_code").count()
@@ -78,13 +85,29 @@ def airport_top_carriers(flights: DataFrame, carriers: DataFrame, limit: int = 5
     return ranked.selectExpr("airport_code", "rank_no", "carrier_code", "carrier_name", "count AS flights")
 
 
-def airport_profile_report(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
-    """For every known airport, its record and statistics (``profile``, rank 0) and its ``top_carriers``."""
-    profiles = airports.drop("created_at").join(airport_stats(flights), "airport_code", "left")
-    profiles = profiles.selectExpr("airport_code", "'profile' AS section", "0 AS rank_no", "* EXCEPT (airport_code)")
-    largest = airport_top_carriers(flights, carriers).join(airports, "airport_code", "left_semi")
-    largest = largest.withColumnRenamed("flights", "carrier_flights").withColumn("section", F.lit("top_carriers"))
-    return profiles.unionByName(largest, allowMissingColumns=True)
+def airport_profile_report(flights: DataFrame, airports: DataFrame, carriers: DataFrame, limit: int = 5) -> DataFrame:
+    """For every known airport, its record and statistics (``profile``, rank 0) and its ``top_carriers``.
+
+    Both sections come from one scan of the flights, as two grouping sets.
+    """
+    key = ["airport_code", "carrier_code"]
+    overall = (F.grouping("carrier_code") == 1).alias("overall")
+    traffic = _traffic(_route_ends(flights, "carrier_code").groupingSets([key[:1], key], *key), overall)
+    named = traffic.join(carriers.selectExpr("carrier_code", "carrier_name", "true AS known"), "carrier_code", "left")
+    listed = named.where("overall OR (known AND departures > 0)")
+    ranked = top_per_group(listed, ["airport_code", "overall"], [F.desc("departures"), "carrier_code"], limit)
+
+    is_profile = F.isnull("carrier_code")
+    profile = [*airports.drop("airport_code", "created_at").columns, *traffic.drop(*key, "overall").columns]
+    return airports.join(ranked, "airport_code", "left").select(
+        "airport_code",
+        F.when(is_profile, "profile").otherwise("top_carriers").alias("section"),
+        F.when(is_profile, 0).otherwise(F.col("rank_no")).alias("rank_no"),
+        *(F.when(is_profile, F.col(name)).alias(name) for name in profile),
+        "carrier_code",
+        "carrier_name",
+        F.when(~is_profile, F.col("departures")).alias("carrier_flights"),
+    )
 
 
 def airport_hourly_delays(flights: DataFrame) -> DataFrame:

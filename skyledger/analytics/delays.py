@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import mean_of_millionths, sum_millionths
 from skyledger.functions.dates import day_name, is_weekend, month_name, season
-from skyledger.operators.ranking import top
 from skyledger.operators.tallies import add_up, measures, tally
 from skyledger.schemas import DELAY_CAUSES
 from skyledger.sources.warehouse import read_table
@@ -18,35 +17,36 @@ ALL = "*"
 _PATTERN = ("total_flights", "avg_delay", "delayed_pct")
 
 
-def _by_date_part(flights: DataFrame, part: Column) -> DataFrame:
-    """Going through daily tallies lets reports on different parts of the date share one scan."""
-    return add_up(tally(flights, "flight_date").groupBy(part))
-
-
 def delays_by_weekday(flights: DataFrame) -> DataFrame:
     """Traffic, mean delay and the share of late arrivals by weekday, Monday being 0."""
-    weekdays = _by_date_part(flights, F.weekday("flight_date").alias("day_of_week"))
+    weekdays = tally(flights, F.weekday("flight_date").alias("day_of_week"))
     return weekdays.select("day_of_week", day_name(F.col("day_of_week")).alias("day_name"), *measures(*_PATTERN))
 
 
 def delays_by_month(flights: DataFrame) -> DataFrame:
     """Traffic, mean delay and the share of late arrivals by month of the year, all years pooled."""
-    months = _by_date_part(flights, F.month("flight_date").alias("month"))
+    months = tally(flights, F.month("flight_date").alias("month"))
     return months.select("month", month_name(F.col("month")).alias("month_name"), *measures(*_PATTERN))
 
 
 @cache
 def _cause_tallies() -> tuple[Column, ...]:
-    positive = {cause: F.when(F.col(cause) > 0, F.col(cause)) for cause in DELAY_CAUSES.values()}
+    late = F.col("arr_delay_15")
+    positive = {cause: F.when(late & (F.col(cause) > 0), F.col(cause)) for cause in DELAY_CAUSES.values()}
     return (
-        F.count("*").alias("delayed_flights"),
+        F.count_if(late).alias("delayed_flights"),
         *(F.count(minutes).alias(f"{cause}_count") for cause, minutes in positive.items()),
         *(sum_millionths(minutes).alias(f"{cause}_total") for cause, minutes in positive.items()),
     )
 
 
+def _cause_sums() -> list[Column]:
+    names = ["delayed_flights", *(f"{cause}_{part}" for cause in DELAY_CAUSES.values() for part in ("count", "total"))]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
 @cache
-def _one_row_per_cause() -> Column:
+def _causes() -> Column:
     causes = [
         F.struct(
             F.lit(label).alias("delay_type"),
@@ -55,7 +55,7 @@ def _one_row_per_cause() -> Column:
         )
         for label, cause in DELAY_CAUSES.items()
     ]
-    return F.inline(F.array(*causes))
+    return F.array(*causes)
 
 
 def delay_type_breakdown(flights: DataFrame) -> DataFrame:
@@ -63,29 +63,41 @@ def delay_type_breakdown(flights: DataFrame) -> DataFrame:
 
     There are always five rows. Without any late arrival both measures are null.
     """
-    return flights.where("arr_delay_15").agg(*_cause_tallies()).select(_one_row_per_cause())
+    return flights.where("arr_delay_15").agg(*_cause_tallies()).select(F.inline(_causes()))
 
 
 def delay_patterns_report(flights: DataFrame) -> DataFrame:
-    """The weekday, month and cause sections in one table, each row with a ``label`` and ``sort_order``."""
-    weekdays = delays_by_weekday(flights).selectExpr(
-        "'by_day_of_week' AS section", "day_name AS label", "day_of_week AS sort_order", *_PATTERN
+    """The weekday, month and cause sections in one table, each row with a ``label`` and ``sort_order``.
+
+    They come from one scan, as three grouping sets over daily tallies.
+    """
+    # A blank day keeps the five causes in a report on no flights.
+    blank = flights.sparkSession.range(0, 1, numPartitions=1).select()
+    days = tally(flights, "flight_date", also=_cause_tallies()).unionByName(blank, allowMissingColumns=True)
+    parts = {"day_of_week": F.weekday("flight_date"), "month": F.month("flight_date")}
+    grouped = days.withColumns(parts).groupingSets([["day_of_week"], ["month"], []], *parts)
+    section = F.element_at(F.lit(["by_day_of_week", "by_month", "delay_type_breakdown"]), F.grouping_id().cast("int"))
+    overall = F.col("section") == "delay_type_breakdown"
+    groups = add_up(grouped, section.alias("section"), *_cause_sums()).where(overall | (F.col("total_flights") > 0))
+
+    ranked = F.sort_array(F.transform(_causes(), lambda one: F.struct(-one["flights_affected"], one.alias("cause"))))
+    return groups.select("*", F.posexplode_outer(F.when(overall, ranked["cause"])).alias("place", "cause")).select(
+        "section",
+        F.coalesce("cause.delay_type", day_name(F.col("day_of_week")), month_name(F.col("month"))).alias("label"),
+        F.coalesce(F.col("place") + 1, *parts).alias("sort_order"),
+        *(F.when(~overall, measure).alias(name) for name, measure in zip(_PATTERN, measures(*_PATTERN), strict=True)),
+        "cause.flights_affected",
+        "cause.avg_minutes",
     )
-    months = delays_by_month(flights).selectExpr("'by_month'", "month_name", "month", *_PATTERN)
-    causes = top(delay_type_breakdown(flights), [F.desc("flights_affected"), "delay_type"], len(DELAY_CAUSES))
-    causes = causes.withColumnsRenamed({"delay_type": "label", "rank_no": "sort_order"})
-    causes = causes.withColumn("section", F.lit("delay_type_breakdown"))
-    return weekdays.union(months).unionByName(causes, allowMissingColumns=True)
 
 
 def delay_causes_cube(flights: DataFrame) -> DataFrame:
     """The cause breakdown overall, by carrier, by origin and by both; ``*`` marks a code left open."""
     codes = ["carrier_code", "origin_airport"]
     finest = flights.where("arr_delay_15").groupBy(*codes).agg(*_cause_tallies())
-    sums = [F.expr(f"sum({name}) AS {name}") for name in finest.columns if name not in codes]
     scope = F.get(F.lit(["carrier_origin", "carrier", "origin", "all"]), F.grouping_id().cast("int"))
-    cube = finest.cube(*codes).agg(scope.alias("scope"), *sums).fillna(ALL, codes)
-    return cube.select("*", _one_row_per_cause()).select(
+    cube = finest.cube(*codes).agg(scope.alias("scope"), *_cause_sums()).fillna(ALL, codes)
+    return cube.select("*", F.inline(_causes())).select(
         "scope", *codes, "delay_type", "delayed_flights", "flights_affected", "avg_minutes"
     )
 

@@ -26,16 +26,26 @@ _MERGE_GROUPS = 64
 def approx_delay_percentiles(flights: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The median, 90th and 99th percentile of arrival delay: overall, per carrier and per origin.
 
-    Each is a delay that occurs, whose rank is off by about ``rank_error`` of the group at most.
+    Each is a delay that occurs. With 99 percent confidence its rank is off by at most ``rank_error`` of the group;
+    within that, large groups may differ from run to run. The tasks' KLL sketches are merged in two levels, so no
+    one task merges all those of the network or of a hub.
     """
+    capacity = math.ceil(3 / rank_error)
     scoped = flights.where("arr_delay IS NOT NULL").selectExpr(
-        "stack(3, 'all', '*', 'carrier', carrier_code, 'origin', origin_airport) AS (scope, code)", "arr_delay"
+        "stack(3, 'all', '*', 'carrier', carrier_code, 'origin', origin_airport) AS (scope, code)",
+        "arr_delay",
+        f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
+    )
+    partial = scoped.groupBy("scope", "code", "merge_group").agg(
+        F.count("*").alias("flights"), F.kll_sketch_agg_double("arr_delay", capacity).alias("sketch")
     )
-    summaries = scoped.groupBy("scope", "code").agg(
-        F.count("*").alias("measured_flights"),
-        F.percentile_approx("arr_delay", [0.5, 0.9, 0.99], math.ceil(1 / rank_error)).alias("delays"),
+    merged = partial.groupBy("scope", "code").agg(
+        F.sum("flights").alias("measured_flights"), F.kll_merge_agg_double("sketch", capacity).alias("sketch")
     )
-    return summaries.selectExpr("* EXCEPT (delays)", "delays[0] AS p50", "delays[1] AS p90", "delays[2] AS p99")
+    # A sketch skips NaN, and an empty one has no quantiles.
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([0.5, 0.9, 0.99]))
+    summaries = merged.withColumn("delays", F.when(F.kll_sketch_get_n_double("sketch") > 0, quantiles))
+    return summaries.selectExpr("* EXCEPT (sketch, delays)", "delays[0] AS p50", "delays[1] AS p90", "delays[2] AS p99")
 
 
 def traffic_sketches(flights: DataFrame) -> DataFrame:

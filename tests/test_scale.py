@@ -8,7 +8,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.analytics import aircraft, carriers, delays, extracts, routes, storms, weather_extracts, weather_impact
+from skyledger.analytics import (
+    aircraft,
+    airports,
+    carriers,
+    delays,
+    extracts,
+    routes,
+    sketches,
+    storms,
+    weather_extracts,
+    weather_impact,
+)
 from skyledger.analytics.filters import FlightFilter
 from skyledger.audits import inventory, quality
 from skyledger.operators.hourly_weather import hourly_weather
@@ -51,6 +62,8 @@ def test_a_report_reads_only_the_columns_of_its_measures(spark, sample):
     [
         (delays.query_delay_type_breakdown, 1),
         (delays.query_delay_causes_cube, 1),
+        (delays.query_delay_patterns_report, 1),
+        (airports.query_airport_profile_report, 3),
         (carriers.query_rank_carriers, 2),
         (carriers.query_carrier_details_report, 2),
         (quality.query_check_delay_range, 1),
@@ -73,6 +86,21 @@ def test_storm_weather_is_chosen_before_it_is_shuffled(spark, data_dir):
     assert re.search(r"Exchange hashpartitioning.*LeftSemi.*PushedFilters: [^\n]*observation_date", plan, re.DOTALL)
 
 
+def test_percentile_sketches_are_merged_in_two_levels(spark, sample):
+    plan = executed_plan(sketches.query_approx_delay_percentiles(spark, sample))
+    assert ["merge_group" in keys for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)] == [False, True]
+
+
+def test_merged_percentile_sketches_keep_their_rank_error(spark):
+    count = 1_000_000
+    flights = spark.range(0, count, numPartitions=100).selectExpr(
+        "'C1' AS carrier_code", "if(id = 0, 'NAN', 'AAA') AS origin_airport", "if(id = 0, 'NaN'::double, id) arr_delay"
+    )
+    found = {row.code: row for row in sketches.approx_delay_percentiles(flights).collect()}
+    assert found["*"].measured_flights == count and found["NAN"].p50 is None
+    assert found["*"][3:] == pytest.approx((0.5 * count, 0.9 * count, 0.99 * count), abs=0.002 * count)
+
+
 def test_request_filters_reach_the_scan(spark, sample):
     requests = {1: FlightFilter(origin="aaa"), 2: FlightFilter(event_date=date(2024, 1, 16))}
     plan = executed_plan(extracts.filter_flights(read_table(spark, sample, "flights"), requests))
