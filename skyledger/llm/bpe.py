@@ -77,11 +77,13 @@ def _encode(
     single_leaves = texts.where(~is_long).select(
         "doc_id", per_row(lambda text: finish(tokenizer.encode(text)), fields, "text").alias("result")
     )
+    # Repeats of a row are folded only within an input partition, so that no one task has to unfold them all.
+    key = row_key().withField("partition", F.spark_partition_id()).alias("row_key")
     trees = (
         texts.where(is_long)
-        .select(row_key(), per_row(lambda text: halves(text, leaf_chars), "array<string>", "text").alias("leaves"))
+        .select(key, per_row(lambda text: halves(text, leaf_chars), "array<string>", "text").alias("leaves"))
         .select("row_key", F.posexplode("leaves").alias("leaf", "text"))
-        # This shuffle spreads the leaves of a text over the tasks, and folds repeated rows into one.
+        # This shuffle spreads the leaves of a text over the tasks.
         .groupBy("row_key", "leaf", "text")
         .count()
         .withColumn("ids", per_row(lambda text: tokenizer.encode(text).tobytes(), "binary", "text"))

@@ -13,19 +13,23 @@ from skyledger.sources.scratch import materialize
 def with_positions(rows: DataFrame, group: str, identity: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each non-null ``group`` from 0.
 
-    The order is that of the hash of ``identity``, so it is a repeatable shuffle. The leading bits of the
-    hash cut every group into slices; a task numbers a slice, and the sizes of the slices before it
-    give its offset. The result does not depend on how many slices there are. The rows are read twice.
+    The order is that of the hash of ``identity``, so it is a repeatable shuffle. It is cut into slices of about
+    equal size; a task numbers a slice, and the sizes of the slices before it give its offset. Rows of equal
+    identity are told apart by the input partition they come from, so even they are spread over many tasks.
+    The result does not depend on where the slices are cut.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.select(
+    keyed = rows.select(
         F.struct("*").alias("row"),
         F.col(group).alias("group"),
-        F.shiftright(F.xxhash64(*identity), 64 - partitions.bit_length()).alias("slice"),
-        F.struct(F.xxhash64(*identity), *identity).alias("order"),
+        F.struct(F.xxhash64(*identity), *identity, F.spark_partition_id()).alias("order"),
     )
-    up_to_here = F.sum("count").over(Window.partitionBy("group").orderBy("slice"))
-    offsets = materialize(sliced.groupBy("group", "slice").count().withColumn("before", up_to_here - F.col("count")))
-    numbered = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("group", "slice").orderBy("order")))
-    row = F.col("row").withField(name, F.col("before") + F.col("rank") - 1)
-    return numbered.join(offsets, ["group", "slice"]).select(row.alias("row")).select("row.*")
+    in_order = keyed.repartitionByRange("group", "order").sortWithinPartitions("group", "order").drop("order")
+    # The cuts come from a sample, so the slices are written down before anything is counted in them.
+    marks = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(marks))
+
+    sizes = sliced.groupBy("group", "slice").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("group").orderBy("slice")) - F.col("size")
+    shifts = materialize(sizes.select("group", "slice", (before - F.col("first")).alias("shift")))
+    row = F.col("row").withField(name, F.col("serial") + F.col("shift"))
+    return sliced.join(shifts, ["group", "slice"]).select(row.alias("row")).select("row.*")

@@ -104,7 +104,7 @@ def assign_shards(rows: DataFrame, layout: Sequence[Place], key: str = "doc_id",
     """Add ``region``, ``rack``, ``shard`` and ``slot``, the row's gapless position in a shuffle of its shard.
 
     Columns of these names are replaced and all others are kept. Rows with the same key, null included, share a
-    shard but not a slot; the ``ties`` columns order them and spread them over tasks. The rows are read twice.
+    shard but not a slot, and many tasks number them; the ``ties`` columns order them. The rows are read twice.
     """
     row = F.col("row")
     for level in ("region", "rack", "shard"):
@@ -115,7 +115,7 @@ def assign_shards(rows: DataFrame, layout: Sequence[Place], key: str = "doc_id",
 
 def write_shards(rows: DataFrame, layout: Sequence[Place], path: str, key: str = "doc_id") -> None:
     """Write a Parquet folder per shard. Many tasks share a shard, and its files hold the slots in name order."""
-    assigned = materialize(assign_shards(rows, layout, key))
+    assigned = assign_shards(rows, layout, key)
     in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
