@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import fold, read_documents, text_or_empty, training_sample
 from skyledger.llm.ngrams import Vocabulary, distinct_ngrams, word_codes
 from skyledger.llm.workers import per_block, per_row
+from skyledger.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
@@ -98,9 +99,12 @@ def fit_languages(
     nothing; if there are no others, the model knows no language.
     """
     labels = docs.select("doc_id", F.col(label).cast("string").alias("label"))
-    sample = training_sample(docs, labels, max_training_rows).where(F.col("text").rlike(_LETTER))
-    sample = sample.withColumn("order", F.xxhash64("text", "label"))
+    with scratch_scope(docs.sparkSession):
+        sample = training_sample(docs, labels, max_training_rows).where(F.col("text").rlike(_LETTER))
+        return _fit_sample(sample.withColumn("order", F.xxhash64("text", "label")), landmarks, ridge)
 
+
+def _fit_sample(sample: DataFrame, landmarks: int, ridge: float) -> LanguageModel:
     in_turns = sample.withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("order")))
     excerpt = per_row(lambda text: _excerpt(text, *_LANDMARK_CHARS), "string", "text")
     texts = sorted(text for (text,) in in_turns.orderBy("turn", "label").limit(landmarks).select(excerpt).collect())
