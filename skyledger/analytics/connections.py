@@ -1,10 +1,10 @@
 """How many scheduled connections hold, counted without ever listing them.
 
-At a hub every arrival has hundreds of onward flights. Instead of pairing them, each arrival's span of
-possible departure minutes is cut into a few aligned blocks whose lengths are powers of two, and each
-departure joins the one block of each length that holds it. A connection then lies in exactly one block,
-where counts multiply and a running sum by actual time finds those that were missed. Flights straight
-back to where the passenger came from are counted the same way and subtracted.
+At a hub every arrival has hundreds of onward flights. Instead of pairing them, arrivals and departures are
+shuffled once, by airport, carrier and slice of time. Within a slice, running sums count the departures
+scheduled up to each minute, and an arrival's connections are the count at the end of its span less the
+count before its start. Flights straight back to where the passenger came from are counted the same way
+and subtracted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from skyledger.operators.hourly_weather import airport_zones
 from skyledger.sources.warehouse import read_tables
 
 _PLACE = ["airport_code", "carrier_code"]
-_BLOCK = [*_PLACE, "only_via", "level", "block"]
+_SLICE = ["slice", *_PLACE]
+# Minutes are compared one digit of this many bits at a time. A digit costs a sort, and each of its values a sum.
+_DIGIT_BITS = 4
+# A task sorts the events of this many flights in a few hundred MB.
+_FLIGHTS_PER_TASK = 50_000
 # Actual times are whole millionths of a minute, so that fractional delays compare exactly.
 _TICKS = 1_000_000
 # No date lies this many minutes from 1970.
@@ -34,23 +38,22 @@ def connection_reliability(
     apart in true time, that does not lead back. It is ``broken`` by a cancellation or a diverted arrival,
     ``undecided`` if a delay is unknown, ``missed`` if less than ``min_minutes`` were left, and else ``made``.
     """
-    events = _block_events(_timed_legs(flights, airports), min_minutes, max_minutes)
-    # A passenger who is ready just as a flight leaves still makes it, so arrivals come first on a tie.
-    so_far = Window.partitionBy(*_BLOCK).orderBy("actual", "departs").rowsBetween(Window.unboundedPreceding, 0)
-    gone = F.expr("sum(if(departs AND actual IS NOT NULL, count, 0))").over(so_far)
-
-    def pairs(condition: str) -> str:
-        return f"sum(if(departs AND {condition}, count, 0)) * sum(if(NOT departs AND {condition}, count, 0))"
-
+    # A slice is at least as long as a span, so an arrival lies in at most two.
+    shifts = range(0, max(max_minutes - min_minutes, 1).bit_length(), _DIGIT_BITS)
+    slice_bits = len(shifts) * _DIGIT_BITS
+    events = _sliced_events(_timed_legs(flights, airports), min_minutes, max_minutes, slice_bits)
+    # Adaptive execution would size the tasks by the bytes shuffled, which are a small part of those sorted.
+    tasks = max(flights.count() // _FLIGHTS_PER_TASK + 1, flights.sparkSession.sparkContext.defaultParallelism)
+    marks = _with_gone(_marks(events.repartition(tasks, *_SLICE), slice_bits), shifts)
+
+    so_far = Window.partitionBy(*_SLICE, "only_via").orderBy("minute")
+    conditions = {"connections": F.lit(True), "operated": F.col("flown"), "timed": F.col("actual").isNotNull()}
     counts = {
-        "connections": pairs("true"),
-        "operated": pairs("flown"),
-        "timed": pairs("actual IS NOT NULL"),
-        "missed": "sum(if(NOT departs AND actual IS NOT NULL, count * gone, 0))",
-    }
-    blocks = events.withColumn("gone", gone).groupBy(*_BLOCK)
-    places = blocks.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items())).groupBy(*_PLACE)
-    totals = places.agg(*(F.expr(f"sum(if(only_via IS NULL, {name}, -{name})) AS {name}") for name in counts))
+        name: F.when(holds, F.count_if(F.col("departs") & holds).over(so_far)).otherwise(0)
+        for name, holds in conditions.items()
+    } | {"missed": F.col("gone")}
+    places = marks.withColumns(counts).groupBy(*_PLACE)
+    totals = places.agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in counts))
     return totals.where("connections > 0").selectExpr(
         *_PLACE,
         "connections",
@@ -71,8 +74,8 @@ def _timed_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return timed.withColumn("minute", F.expr("(unix_date(date(moment)) * 24L + hour(moment)) * 60 + minute(moment)"))
 
 
-def _block_events(legs: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
-    """The ``count`` of alike arrivals or departures in each block: once among all, and once ``only_via`` an airport.
+def _sliced_events(legs: DataFrame, min_minutes: int, max_minutes: int, slice_bits: int) -> DataFrame:
+    """Each arrival and departure, once for every ``slice`` of ``2 ** slice_bits`` minutes that it reaches into.
 
     An event covers the departure minutes from ``first`` up to ``end``. ``actual`` is when a flight left, or when
     its passengers were ready to.
@@ -87,19 +90,47 @@ def _block_events(legs: DataFrame, min_minutes: int, max_minutes: int) -> DataFr
         ) AS (departs, airport_code, via, first, end, flown, actual)
     """
     elapsed = F.when(F.abs("scheduled_elapsed") < _FAR_OFF, F.col("scheduled_elapsed"))
-    events = legs.withColumn("elapsed", elapsed).selectExpr("carrier_code", ends).where("first IS NOT NULL")
-    events = events.withColumn("actual", F.when(F.col("flown"), F.col("actual"))).groupBy(events.columns).count()
-
-    # At each level the span holds the whole blocks from low up to high. Those that pair up belong to the next.
-    levels = list(range(max(max_minutes - min_minutes + 1, 1).bit_length()))
-    unpaired = "array(if(low % 2 != 0 AND low < high, low, NULL), if(high % 2 != 0 AND low < high, high - 1, NULL))"
-    return (
-        events.withColumn("level", F.explode(F.lit(levels)))
-        .selectExpr("*", "shiftright(first - 1, level) + 1 AS low", "shiftright(end, level) AS high")
-        .withColumn("block", F.expr(f"explode(if(departs, array(shiftright(first, level)), {unpaired}))"))
-        .where("block IS NOT NULL")
-        .withColumn("only_via", F.expr("explode(array(NULL, via))"))
-    )
+    events = legs.withColumn("elapsed", elapsed).selectExpr("carrier_code", ends).where("first < end")
+    slices = F.sequence(F.shiftright("first", slice_bits), F.shiftright(F.col("end") - 1, slice_bits))
+    return events.withColumn("actual", F.when(F.col("flown"), F.col("actual"))).withColumn("slice", F.explode(slices))
+
+
+def _marks(events: DataFrame, slice_bits: int) -> DataFrame:
+    """The departures and the edges of the arrivals' spans: once among all, and once ``only_via`` an airport.
+
+    The departures of its slice up to and including a mark's ``minute`` count with its ``sign``.
+    """
+    edges = f"""
+        stack(2,
+            least(end, shiftleft(slice + 1, {slice_bits})) - 1, if(departs, 0, 1),
+            if(NOT departs AND first > shiftleft(slice, {slice_bits}), first - 1, NULL), -1
+        ) AS (minute, sign)
+    """
+    kept = [*_SLICE, "departs", "flown", "actual"]
+    marks = events.selectExpr(*kept, "via", edges).where("minute IS NOT NULL")
+    return marks.selectExpr(*kept, "minute", "stack(2, NULL, sign, via, -sign) AS (only_via, sign)")
+
+
+def _with_gone(marks: DataFrame, shifts: range) -> DataFrame:
+    """Add how many of the departures up to a mark's minute were ``gone`` before its actual time.
+
+    An earlier minute agrees with the mark's down to some digit, in which it is lower. So for each digit, the
+    marks that agree above it are put in order of actual time, with a running count for each of its values.
+    """
+    values = range(2**_DIGIT_BITS)
+    marks = marks.withColumn("gone", F.lit(0))
+    for shift in shifts:
+        digit = F.shiftright("minute", shift).bitwiseAND(values[-1]).cast("int")
+        left = F.when(F.col("departs") & F.col("actual").isNotNull(), digit)
+        marks = marks.withColumns({"block": F.shiftright("minute", shift + _DIGIT_BITS), "left": left})
+        # A passenger who is ready just as a flight leaves still makes it, so arrivals come first on a tie.
+        in_turn = Window.partitionBy("block", *_SLICE, "only_via").orderBy("actual", "departs")
+        so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
+        # The last digit also takes in the mark's own minute.
+        earlier = [F.col("left") < value if shift else F.col("left") <= value for value in values]
+        gone = F.array(*(F.count_if(departure).over(so_far) for departure in earlier))[digit]
+        marks = marks.withColumn("gone", F.col("gone") + gone)
+    return marks.drop("block", "left")
 
 
 def query_connection_reliability(
