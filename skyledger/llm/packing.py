@@ -17,7 +17,7 @@ from skyledger.llm.corpus import read_documents, text_or_empty
 from skyledger.llm.packing_plan import Pattern, plan_sequences
 from skyledger.llm.positions import with_positions
 from skyledger.llm.tokenizer import ID_TYPE, Tokenizer
-from skyledger.llm.workers import per_row
+from skyledger.llm.workers import per_block
 from skyledger.sources.literals import literal_table
 from skyledger.sources.scratch import materialize
 
@@ -40,14 +40,14 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY,
         raise ValueError("A sequence must hold at least one token")
     width = ID_TYPE.itemsize
 
-    def cut(text: str) -> list[tuple]:
-        ids = tokenizer.encode(text).tobytes() + end_id.to_bytes(width, "little")
+    def cut(encoded: bytes) -> list[tuple]:
+        ids = encoded + end_id.to_bytes(width, "little")
         ends = range(len(ids) // width, 0, -capacity)[::-1]
         spans = enumerate((max(end - capacity, 0), end) for end in ends)
         return [(piece, start, end - start, ids[start * width : end * width]) for piece, (start, end) in spans]
 
-    pieces = docs.select("doc_id", per_row(cut, _PIECES, text_or_empty()).alias("pieces"))
-    return pieces.select("doc_id", F.inline("pieces"))
+    pieces = per_block(lambda texts: map(cut, tokenizer.encode_all(texts)), _PIECES, text_or_empty())
+    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

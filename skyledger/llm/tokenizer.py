@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,10 @@ _LOCAL_NORMALIZERS = (
 # Cuts a text only where the word-end and byte-level patterns do: between a visible character and a space
 # or line feed, and between a small letter and a full stop or comma.
 _WORD = re.compile(r"\s*+[^\s.,]++(?:(?=[ \n])|(?<=[a-z])(?=[.,]))|\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
+# The white space beyond ASCII, in UTF-8.
+_WIDE_SPACE = re.compile(b"|".join(char.encode() for char in map(chr, range(0x80, 0x3001)) if char.isspace()))
+# How byte-level vocabularies spell a space.
+_BYTE_LEVEL_SPACE = "\u0120"
 
 _MEMO_BYTES = 100_000_000
 _MEMO_ENTRY_BYTES = 150
@@ -64,6 +70,17 @@ class Tokenizer:
         engine = self._engine
         return np.frombuffer(b"".join(map(engine.ids.__getitem__, engine.split(text))), ID_TYPE)
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as a binary value. Far faster than one by one: each distinct word is looked up once."""
+        engine = self._engine
+        if not engine.by_word:
+            return [engine.ids[text] for text in texts]
+        words = _split_all(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(engine.ids.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+
     def spans(self, text: str) -> np.ndarray:
         """A row per token of the text: its start and end in code points. Tokens may share a character."""
         words = self._engine.split(text)
@@ -78,6 +95,22 @@ class Tokenizer:
         return self._engine.library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def _split_all(texts: list[str]) -> pa.LargeListArray:
+    """The words of each text, cut at the same kinds of places as by ``_WORD`` but without a Python string each."""
+    _, offsets, data = pa.array(texts, pa.large_string()).buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    utf8 = np.frombuffer(data, np.uint8, edges[-1])
+    before, after = utf8[:-1], utf8[1:]
+    cuts = np.zeros(len(utf8) + 1, bool)
+    cuts[1:-1] = (before > ord(" ")) & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
+    cuts[[space.end() for space in _WIDE_SPACE.finditer(utf8)]] = False
+    cuts[edges] = True
+    starts = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return pa.LargeListArray.from_arrays(np.searchsorted(starts, edges), words)
+
+
 class _Memo(dict):
     """Remembers results until it is full. Frequent words come early, so nothing needs evicting."""
 
@@ -93,6 +126,18 @@ class _Memo(dict):
         return packed
 
 
+class _Letters(dict):
+    """A table for ``str.translate``: how a byte-level pre-tokenizer spells each letter, and a space for the rest."""
+
+    def __init__(self, pre_tokenizer: tokenizers.pre_tokenizers.ByteLevel) -> None:
+        self._pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        (spelt, _), *cut_off = self._pre_tokenizer.pre_tokenize_str("a" + chr(code))
+        self[code] = " " if cut_off else spelt[1:]
+        return self[code]
+
+
 class _Engine:
     """The library's tokenizer. Where it treats words independently, each distinct word is encoded once."""
 
@@ -100,13 +145,27 @@ class _Engine:
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.split = _WORD.findall if _words_are_independent(json.loads(definition)) else lambda text: [text]
-        self.ids = _Memo(lambda word: self._encode(word).ids)
+        config = json.loads(definition)
+        self.by_word = _words_are_independent(config)
+        self.split = _WORD.findall if self.by_word else lambda text: [text]
+        if self.by_word and _letters_are_only_respelt(config):
+            self._model, self._letters = self.library.model, _Letters(self.library.pre_tokenizer)
+            self.ids = _Memo(self._byte_level_ids)
+        else:
+            self.ids = _Memo(lambda word: self._encode(word).ids)
         self.spans = _Memo(lambda word: [edge for span in self._encode(word).offsets for edge in span])
 
     def _encode(self, text: str) -> tokenizers.Encoding:
         return self.library.encode(text, add_special_tokens=False)
 
+    def _byte_level_ids(self, word: str) -> list[int]:
+        """A word of letters goes straight to the library's model, for a third of the cost of a full encoding."""
+        letters = word.removeprefix(" ")
+        spelt = letters.translate(self._letters)
+        if " " in spelt:
+            return self._encode(word).ids
+        return [token.id for token in self._model.tokenize(spelt if letters == word else _BYTE_LEVEL_SPACE + spelt)]
+
 
 _engine_for = lru_cache(maxsize=1)(_Engine)
 
@@ -128,3 +187,12 @@ def _words_are_independent(config: dict) -> bool:
             for token in config.get("added_tokens", [])
         )
     )
+
+
+def _letters_are_only_respelt(config: dict) -> bool:
+    """Whether a run of letters reaches the model whole: nothing normalizes it, and no added token can lie in it."""
+    return (
+        not config.get("normalizer")
+        and config["pre_tokenizer"]["type"] == "ByteLevel"
+        and all(re.search(r"[!-@\[-`{-~]", token["content"]) for token in config.get("added_tokens", []))
+    )

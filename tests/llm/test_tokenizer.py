@@ -6,11 +6,15 @@ import json
 import os
 import pickle
 import random
+import sys
+from unittest import mock
 
+import numpy as np
 import pytest
+import tokenizers
 
 from skyledger.llm import tokenizer as tokenizer_module
-from skyledger.llm.tokenizer import Tokenizer
+from skyledger.llm.tokenizer import ID_TYPE, Tokenizer
 from tests.llm.support import BYTE_LEVEL, ODD_ROWS, WORD_ENDS, library_encoding
 
 AWKWARD = [*"  \n\n\t\r..,,'!_aeszZ19", *"\x1c\x85\xa0\u2000\u180e\u0301\u0958İΣ½漢😀", "'ll", "<|endoftext|>", "<|"]
@@ -34,6 +38,51 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_level):
     assert ids.tolist() == library_encoding(BYTE_LEVEL, " one.\ntwo, three").ids
 
 
+def encoded_together(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [np.frombuffer(ids, ID_TYPE).tolist() for ids in tokenizer.encode_all(texts)]
+
+
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_ENDS])
+def test_texts_encoded_together_get_the_librarys_ids(spark, name):
+    # Made-up texts, garbled on purpose.
+    tokenizer, chance = Tokenizer.load(spark, name), random.Random(2)
+    fuzzed = ["".join(chance.choices(AWKWARD, k=chance.randint(0, 12))) for _ in range(20_000)]
+    spaces = filter(str.isspace, map(chr, range(sys.maxunicode)))
+    spaced = [f"a{space * 2} \n{space} {space} à {space}\n\nb {space} " for space in spaces]
+    for texts in ([text or "" for _, text in ODD_ROWS] + fuzzed + spaced, [], [""], ["", "a", ""]):
+        assert encoded_together(tokenizer, texts) == [library_encoding(name, text).ids for text in texts]
+
+
+def test_a_word_is_computed_once_per_block_even_when_the_memo_is_full(byte_level, monkeypatch):
+    monkeypatch.setattr(tokenizer_module, "_MEMO_BYTES", 0)
+    compute = mock.Mock(side_effect=lambda word: [len(word)])
+    monkeypatch.setattr(byte_level._engine, "ids", tokenizer_module._Memo(compute))
+    assert encoded_together(byte_level, ["a bc bc, bc"] * 50) == [[1, 3, 3, 1, 3]] * 50
+    assert compute.call_count == 3
+
+
+def test_new_words_of_letters_need_no_full_encoding(byte_level):
+    engine = tokenizer_module._Engine(byte_level.definition)
+    with mock.patch.object(engine, "_encode", side_effect=AssertionError("A full encoding was made")):
+        for word in ["Badefi", " gohuka", " ülñe", " ΟΔΟΣ", " 漢字"]:
+            assert np.frombuffer(engine.ids[word], ID_TYPE).tolist() == library_encoding(BYTE_LEVEL, word).ids
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda library: library.add_tokens(["defi"]),
+        lambda library: setattr(library, "normalizer", tokenizers.normalizers.Lowercase()),
+        lambda library: setattr(library, "pre_tokenizer", tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True)),
+    ],
+    ids=["added word", "normalizer", "prefix space"],
+)
+def test_no_step_of_another_tokenizer_is_left_out(byte_level, change):
+    library, text = tokenizers.Tokenizer.from_str(byte_level.definition), "Badefigo Two.\nthree, badefi"
+    change(library)
+    assert encoded_together(Tokenizer(library.to_str()), [text]) == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_a_full_memo_still_answers(monkeypatch):
     monkeypatch.setattr(tokenizer_module, "_MEMO_BYTES", 1000)
     memo = tokenizer_module._Memo(lambda word: [int(word)])
