Shuffle most flights once in connection_reliability

Symptom: connection_reliability shuffled nearly three times the size of the flights table.
Evidence: A flight's departure, its arrival and the arrival's next slice of time hashed to unrelated tasks, so 2.38 million flights became 5.66 million rows and 168 of the 172 MB shuffled.
Fix: Each task takes consecutive days of a carrier, sized by a count per carrier and day, and a flight is split into its events after the shuffle. A busy day is still spread by airport and slice, so no group grows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1538 -> 1557 s, shuffle 1.78 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 738 -> 472 MB; at 6 GB of input CPU 8130 -> 7673 s, shuffle 10.82 -> 4.98 GB, spill 9.67 -> 0.00 GB, read 1.01 -> 2.01 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 1074 -> 774 MB; with hot keys, at 1 GB of input CPU 1474 -> 1573 s, shuffle 1.80 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.33 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 738 -> 472 MB.

@@ -1,24 +1,29 @@
 """How many scheduled connections hold, counted without ever listing them.
 
 At a hub every arrival has hundreds of onward flights. Instead of pairing them, arrivals and departures are
-shuffled once, by airport, carrier and slice of time. Within a slice, running sums count the departures
+grouped by airport, carrier and slice of time. Within a slice, running sums count the departures
 scheduled up to each minute, and an arrival's connections are the count at the end of its span less the
 count before its start. Flights straight back to where the passenger came from are counted the same way
 and subtracted.
+
+A task takes consecutive days of a carrier, so most flights are shuffled once, as one row for both their ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import wall_clock_time
 from skyledger.functions.text import parsed_once, to_integer
 from skyledger.operators.hourly_weather import airport_zones
+from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import read_tables
 
 _PLACE = ["airport_code", "carrier_code"]
-_SLICE = ["slice", *_PLACE]
+_LEG = "cancelled diverted minute elapsed dep_delay arr_delay carrier_code origin_airport dest_airport".split()
+# Marks are counted within these and a stretch of time. Naming the task spares the windows a shuffle of their own.
+_PEERS = [*_PLACE, "only_via", "task"]
 # Minutes are compared one digit of this many bits at a time. A digit costs a sort, and each of its values a sum.
 _DIGIT_BITS = 4
 # A task sorts the events of this many flights in a few hundred MB.
@@ -41,12 +46,12 @@ def connection_reliability(
     # A slice is at least as long as a span, so an arrival lies in at most two.
     shifts = range(0, max(max_minutes - min_minutes, 1).bit_length(), _DIGIT_BITS)
     slice_bits = len(shifts) * _DIGIT_BITS
-    events = _sliced_events(_timed_legs(flights, airports), min_minutes, max_minutes, slice_bits)
     # Adaptive execution would size the tasks by the bytes shuffled, which are a small part of those sorted.
     tasks = max(flights.count() // _FLIGHTS_PER_TASK + 1, flights.sparkSession.sparkContext.defaultParallelism)
-    marks = _with_gone(_marks(events.repartition(tasks, *_SLICE), slice_bits), shifts)
+    events = _events_by_task(_timed_legs(flights, airports), tasks, min_minutes, max_minutes, slice_bits)
+    marks = _with_gone(_marks(events, slice_bits), shifts).withColumn("block", _block(slice_bits))
 
-    so_far = Window.partitionBy(*_SLICE, "only_via").orderBy("minute")
+    so_far = Window.partitionBy("block", *_PEERS).orderBy("minute")
     conditions = {"connections": F.lit(True), "operated": F.col("flown"), "timed": F.col("actual").isNotNull()}
     counts = {
         name: F.when(holds, F.count_if(F.col("departs") & holds).over(so_far)).otherwise(0)
@@ -74,23 +79,69 @@ def _timed_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return timed.withColumn("minute", F.expr("(unix_date(date(moment)) * 24L + hour(moment)) * 60 + minute(moment)"))
 
 
+def _span(min_minutes: int, max_minutes: int) -> tuple[str, str]:
+    """SQL for the first and the last minute at which a leg's onward flights may be scheduled."""
+    return f"minute + ceil(elapsed) + {min_minutes}", f"minute + floor(elapsed) + {max_minutes}"
+
+
+def _events_by_task(legs: DataFrame, tasks: int, min_minutes: int, max_minutes: int, slice_bits: int) -> DataFrame:
+    """The :func:`_sliced_events`, shuffled so that those of one airport, carrier and slice share a ``task``.
+
+    A leg is needed where it leaves, and where its span opens and closes. It is sent once to each of those tasks,
+    which are mostly the same, and each keeps the events that are its own.
+    """
+    legs = legs.withColumn("elapsed", F.when(F.abs("scheduled_elapsed") < _FAR_OFF, F.col("scheduled_elapsed")))
+    day = F.floor(F.shiftleft("slice", slice_bits) / (24 * 60))
+    shares = _day_shares(_sliced_events(legs, min_minutes, max_minutes, slice_bits).withColumn("day", day), tasks)
+    # A day is spread over the tasks that its share lies in, and a day without a share over all.
+    fraction = F.hash("slice", *_PLACE) / 2**32 + 0.5
+    task = F.coalesce(F.col("start") + fraction * F.col("share"), fraction * tasks).cast("int")
+
+    opens, closes = _span(min_minutes, max_minutes)
+    stops = {
+        "leaves": ("origin_airport", "minute"),
+        "opens": ("dest_airport", opens),
+        "closes": ("dest_airport", closes),
+    }
+    for stop, (airport, minute) in stops.items():
+        legs = legs.withColumns({"airport_code": F.col(airport), "slice": F.shiftright(F.expr(minute), slice_bits)})
+        legs = legs.withColumn("day", day).join(F.broadcast(shares), ["carrier_code", "day"], "left")
+        legs = legs.withColumn(stop, F.when(F.col("slice").isNotNull(), task)).drop("start", "share")
+
+    copies = legs.withColumn("task", F.explode(F.array_distinct(F.array(*stops)))).where("task IS NOT NULL")
+    here = [f"{stop} = task AS {stop}_here" for stop in stops]
+    sent = copies.selectExpr("task", *here, *_LEG).repartitionById(tasks, "task")
+    is_own = f"if(departs, leaves_here, if(slice = shiftright(first, {slice_bits}), opens_here, closes_here))"
+    return _sliced_events(sent, min_minutes, max_minutes, slice_bits).where(is_own)
+
+
+def _day_shares(events: DataFrame, tasks: int) -> DataFrame:
+    """The carriers' days laid end to end over the tasks: the ``start`` of each and its ``share``, both in tasks.
+
+    Only days with departures count, so the carriers and the calendar bound the rows, however many flights there are.
+    """
+    days = events.groupBy("carrier_code", "day").agg(F.count("*").alias("events"), F.bool_or("departs").alias("flies"))
+    shares = days.where("flies").selectExpr("carrier_code", "day", f"{tasks} * events / sum(events) OVER () AS share")
+    start = F.sum("share").over(Window.orderBy("carrier_code", "day")) - F.col("share")
+    return materialize(shares.withColumn("start", start))
+
+
 def _sliced_events(legs: DataFrame, min_minutes: int, max_minutes: int, slice_bits: int) -> DataFrame:
     """Each arrival and departure, once for every ``slice`` of ``2 ** slice_bits`` minutes that it reaches into.
 
     An event covers the departure minutes from ``first`` up to ``end``. ``actual`` is when a flight left, or when
     its passengers were ready to.
     """
+    opens, closes = _span(min_minutes, max_minutes)
     ends = f"""
         stack(2,
             true, origin_airport, dest_airport, minute, minute + 1, NOT cancelled,
             minute * {_TICKS} + rint(dep_delay * {_TICKS}),
-            false, dest_airport, origin_airport, minute + ceil(elapsed) + {min_minutes},
-            minute + floor(elapsed) + {max_minutes + 1}, NOT (cancelled OR diverted),
+            false, dest_airport, origin_airport, {opens}, {closes} + 1, NOT (cancelled OR diverted),
             (minute + {min_minutes}) * {_TICKS} + rint(elapsed * {_TICKS}) + rint(arr_delay * {_TICKS})
         ) AS (departs, airport_code, via, first, end, flown, actual)
     """
-    elapsed = F.when(F.abs("scheduled_elapsed") < _FAR_OFF, F.col("scheduled_elapsed"))
-    events = legs.withColumn("elapsed", elapsed).selectExpr("carrier_code", ends).where("first < end")
+    events = legs.selectExpr("*", ends).where("first < end")
     slices = F.sequence(F.shiftright("first", slice_bits), F.shiftright(F.col("end") - 1, slice_bits))
     return events.withColumn("actual", F.when(F.col("flown"), F.col("actual"))).withColumn("slice", F.explode(slices))
 
@@ -106,11 +157,19 @@ def _marks(events: DataFrame, slice_bits: int) -> DataFrame:
             if(NOT departs AND first > shiftleft(slice, {slice_bits}), first - 1, NULL), -1
         ) AS (minute, sign)
     """
-    kept = [*_SLICE, "departs", "flown", "actual"]
+    kept = ["task", *_PLACE, "departs", "flown", "actual"]
     marks = events.selectExpr(*kept, "via", edges).where("minute IS NOT NULL")
     return marks.selectExpr(*kept, "minute", "stack(2, NULL, sign, via, -sign) AS (only_via, sign)")
 
 
+def _block(bits: int) -> Column:
+    """Numbers the blocks of ``2 ** bits`` minutes among peers.
+
+    A task holds few blocks, and a sort is slow where its first key ties, so each set of peers starts at its own number.
+    """
+    return F.hash(*_PEERS) + F.shiftright("minute", bits)
+
+
 def _with_gone(marks: DataFrame, shifts: range) -> DataFrame:
     """Add how many of the departures up to a mark's minute were ``gone`` before its actual time.
 
@@ -122,9 +181,9 @@ def _with_gone(marks: DataFrame, shifts: range) -> DataFrame:
     for shift in shifts:
         digit = F.shiftright("minute", shift).bitwiseAND(values[-1]).cast("int")
         left = F.when(F.col("departs") & F.col("actual").isNotNull(), digit)
-        marks = marks.withColumns({"block": F.shiftright("minute", shift + _DIGIT_BITS), "left": left})
+        marks = marks.withColumns({"block": _block(shift + _DIGIT_BITS), "left": left})
         # A passenger who is ready just as a flight leaves still makes it, so arrivals come first on a tie.
-        in_turn = Window.partitionBy("block", *_SLICE, "only_via").orderBy("actual", "departs")
+        in_turn = Window.partitionBy("block", *_PEERS).orderBy("actual", "departs")
         so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
         # The last digit also takes in the mark's own minute.
         earlier = [F.col("left") < value if shift else F.col("left") <= value for value in values]
