Write monthly folders without sorting in publish_flights_by_month

Symptom: publish_flights_by_month spilled to disk once a task's flights no longer fitted in memory.
Evidence: Spark sorted every full-width row by month before writing it. That was the plan's only sort, and it held up to 185 MB in a task for a table of 0.06 GB.
Fix: While publishing, a task keeps a file open per month and writes rows as they come; the session's setting is put back afterwards. A task that meets 32 months still sorts the rest of its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 630 -> 616 s, shuffle 0.03 -> 0.03 GB, spill 2.61 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 906 -> 70 MB; at 6 GB of input CPU 2211 -> 2334 s, shuffle 0.10 -> 0.10 GB, spill 11.14 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 62 -> 69 s, peak JVM execution memory of a task 906 -> 70 MB; with hot keys, at 1 GB of input CPU 579 -> 468 s, shuffle 0.03 -> 0.03 GB, spill 2.61 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 906 -> 70 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ PUBLISHED_FLIGHTS = TableSpec("published_flights", StructType([*FLIGHTS, *struct
 # Readers must be able to tell "no value" from "no such member", so nulls are written out.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# By default Spark gives a task up to 32 small files, so it may read days of as many months.
+_MAX_OPEN_FILES = 32
+
 
 def publish_flights(warehouse: Warehouse, months: Collection[str] | None = None) -> DataFrame:
     """Publish all flights, or those of some ``yyyy-MM`` months, with four-digit clocks; return them.
@@ -29,7 +34,23 @@ def publish_flights(warehouse: Warehouse, months: Collection[str] | None = None)
     A month that is published again is replaced as a whole. The other months are not touched.
     """
     flights = warehouse.table("flights").read(months).withColumn("flight_month", year_month("flight_date"))
-    return warehouse.table(PUBLISHED_FLIGHTS).replace(with_uniform_clocks(flights), rebalance=False)
+    with _writing_unsorted(warehouse.spark):
+        return warehouse.table(PUBLISHED_FLIGHTS).replace(with_uniform_clocks(flights), rebalance=False)
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task keeps a file open for each folder and writes its rows as they come.
+
+    Otherwise Spark first sorts them by folder, which holds them all at many times their stored size. A task
+    that reaches the limit of open files, the session's own if it has one, sorts the rest of its rows.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
 def monthly_totals(published: DataFrame) -> DataFrame:
