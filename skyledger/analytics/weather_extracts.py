Join both ends after one shuffle in flights_with_weather

Symptom: flights_with_weather shuffled 121 MB for 0.08 GB of input.
Evidence: The origin and destination joins each shuffled both sides: the flights took 32 MB and then 44 MB with the origin's weather attached, and the hourly weather went twice.
Fix: Flights and hourly weather are partitioned once, by departure hour, and both joins run there, in as many tasks as the two tables need. An hour with over a task's share of flights keeps the joins that Spark can split, and weather under the broadcast threshold is still broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 329 s, shuffle 1.10 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 277 -> 84 MB; at 6 GB of input CPU 1277 -> 1063 s, shuffle 5.92 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.63 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 487 -> 336 MB; with hot keys, at 1 GB of input CPU 379 -> 344 s, shuffle 1.03 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 243 -> 84 MB.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import wall_clock_time
+from skyledger.functions.dates import hour_number
 from skyledger.functions.text import to_integer
 from skyledger.functions.weather import TEMPERATURE_BANDS, VISIBILITY_BANDS, WIND_BANDS, reading_conditions
 from skyledger.operators.hourly_weather import (
@@ -19,18 +21,21 @@ from skyledger.operators.hourly_weather import (
 )
 from skyledger.operators.ordered_groups import MAX_GROUP_ROWS, OrderedGroups
 from skyledger.schemas import HOUR_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import fits_broadcast, materialize
 from skyledger.sources.warehouse import Warehouse, read_table, read_tables
 
 _LEG = ["flight_id", "flight_date", "origin_airport", "dest_airport", "dep_hour"]
 _READING = ["observation_time", "avg_temperature", "avg_wind_speed", "avg_visibility", "precipitation"]
 _BANDS = {"temp_range": TEMPERATURE_BANDS, "visibility_range": VISIBILITY_BANDS, "wind_range": WIND_BANDS}
 _PERIOD_DAYS = 16
+# A task holds its weather in memory, about 10 MB for each end. Its flights only pass through.
+_WEATHER_ROWS_PER_TASK = 50_000
+_FLIGHTS_PER_TASK = 500_000
 
 
 def _hour_lookup(hourly: DataFrame) -> DataFrame:
     """Written down so that it is computed once, and so that a hub's busiest hours can be split."""
-    return materialize(hourly.select(*HOUR_KEY, *HOURLY_MEASURES, "readings"))
+    return materialize(hourly.select(*HOUR_KEY, *HOURLY_MEASURES))
 
 
 def _measures_at(end: str) -> list[str]:
@@ -43,11 +48,47 @@ def flights_with_origin_weather(flights: DataFrame, hourly: DataFrame) -> DataFr
 
 
 def flights_with_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
-    """:func:`flights_with_origin_weather` plus, where there is any, the destination's in the same hour."""
+    """:func:`flights_with_origin_weather` plus, where there is any, the destination's in the same hour.
+
+    Both ends are looked up in the same hour, so one shuffle by hour serves both joins. An hour with too many
+    flights for one task is joined airport by airport instead, where adaptive execution can split it.
+    """
     lookup = _hour_lookup(hourly)
-    at_origin = with_weather(flights, lookup, "origin", HOURLY_MEASURES)
-    return with_weather(at_origin, lookup, "dest", [*HOURLY_MEASURES, "readings"], "left").selectExpr(
-        *_LEG, *_measures_at("origin"), "dest_readings IS NOT NULL AS has_dest_weather", *_measures_at("dest")
+    if fits_broadcast(lookup):
+        return _at_both_ends(flights, lookup)
+
+    legs = flights.select(*_LEG, hour_number("flight_date", F.col("dep_hour")).alias("hour_number"))
+    lookup = lookup.withColumn("hour_number", hour_number("observation_date", F.col("hour")))
+    tasks, crowded_hours = _tasks_and_crowded_hours(legs, lookup)
+    is_crowded = F.col("hour_number").isin(crowded_hours)
+
+    def by_hour(rows: DataFrame) -> DataFrame:
+        # For a key that might be null, the joins would add a filter that works out the hour again.
+        task = F.coalesce(F.pmod(F.hash("hour_number"), tasks), F.lit(0))
+        # A join keeps a partitioning by id on one of its keys, whereas it would redo one by hash.
+        return rows.where(~is_crowded).withColumn("task", task).repartitionById(tasks, "task")
+
+    matched = _at_both_ends(by_hour(legs), by_hour(lookup).hint("shuffle_hash"), within=["task"])
+    if crowded_hours:
+        matched = matched.union(_at_both_ends(legs.where(is_crowded), lookup.where(is_crowded)))
+    return matched
+
+
+def _tasks_and_crowded_hours(legs: DataFrame, lookup: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks to join in, and the hours with over a task's share of the flights: fewer hours than tasks."""
+    hours = materialize(legs.groupBy("hour_number").count()).dropna()
+    flights = hours.agg(F.sum("count")).first()[0] or 0
+    full_tasks = max(flights // _FLIGHTS_PER_TASK, lookup.count() // _WEATHER_ROWS_PER_TASK)
+    tasks = max(full_tasks + 1, legs.sparkSession.sparkContext.defaultParallelism)
+    return tasks, [row.hour_number for row in hours.where(F.col("count") > flights / tasks).collect()]
+
+
+def _at_both_ends(legs: DataFrame, lookup: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Both joins read the same columns of the lookup, so they share its shuffle or broadcast."""
+    at_origin = with_weather(legs, lookup, "origin", HOURLY_MEASURES, within=within)
+    marked = lookup.withColumn("found", F.lit(True))
+    return with_weather(at_origin, marked, "dest", [*HOURLY_MEASURES, "found"], "left", within).selectExpr(
+        *_LEG, *_measures_at("origin"), "dest_found IS NOT NULL AS has_dest_weather", *_measures_at("dest")
     )
 
 

@@ -109,14 +109,15 @@ def read_flights_and_weather(spark: SparkSession, root: str) -> tuple[DataFrame,
 
 
 def with_weather(
-    rows: DataFrame, hourly: DataFrame, end: str, columns: Sequence[str], how: str = "inner"
+    rows: DataFrame, hourly: DataFrame, end: str, columns: Sequence[str], how: str = "inner", within: Sequence[str] = ()
 ) -> DataFrame:
     """Add hourly ``columns`` at the flight's ``end`` ('origin' or 'dest'), named ``<end>_<column>``.
 
     Both ends are looked up at the date and hour of scheduled *departure*. Rows never multiply.
+    ``within`` names further columns that must be equal, such as one by which both sides are already partitioned.
     """
-    key = [f"{end}_airport", "flight_date", "dep_hour"]
-    weather = hourly.select(*HOUR_KEY, *columns).toDF(*key, *(f"{end}_{name}" for name in columns))
+    key = [f"{end}_airport", "flight_date", "dep_hour", *within]
+    weather = hourly.select(*HOUR_KEY, *within, *columns).toDF(*key, *(f"{end}_{name}" for name in columns))
     return rows.join(weather, key, how)
 
 

@@ -69,3 +69,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def fits_broadcast(materialized: DataFrame) -> bool:
+    """Whether the rows are under the session's size threshold, so that a join would broadcast them."""
+    size = materialized._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= materialized.sparkSession._jconf.autoBroadcastJoinThreshold()
